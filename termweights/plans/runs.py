@@ -269,3 +269,163 @@ def featurize_pdf_corpus_without_synonyms(spark: SparkSession, folder: str) -> D
 def vocabulary_of_pdf_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Terms kept in at least one PDF document."""
     return _featurize(spark, folder).select("term").distinct()
+
+
+# ---- reports ------------------------------------------------------------------------------------
+
+from termweights.plans import reports as RP  # noqa: E402
+
+
+def top_terms_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best terms by TF-IDF of each document of ``count_lines``."""
+    return RP.top_terms(SJ.corpus_tfidf_job(_lines(spark, folder)))
+
+
+def corpus_term_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """DF, total count and TF / TF-IDF ranges of every kept term."""
+    return RP.term_statistics(SJ.corpus_tfidf_job(_lines(spark, folder)))
+
+
+def term_query_ranking(spark: SparkSession, folder: str, query_terms: list[str] | None = None) -> DataFrame:
+    """Top 20 documents for a list of query terms by summed TF-IDF.
+
+    Without a list, the query is the three terms found in the most documents (ties by term).
+    """
+    scores = SJ.corpus_tfidf_job(_lines(spark, folder))
+    if query_terms is None:
+        q = scores.select("term", "df").distinct().orderBy(F.col("df").desc(), F.col("term")).limit(3).select("term")
+    else:
+        q = spark.createDataFrame([(t,) for t in query_terms], "term string")
+    return RP.rank_by_query(scores, q)
+
+
+def rejected_records_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, rejects and rejected bytes per collection folder of the PDF corpus."""
+    return RP.rejected_by_collection(extract_pdf_records(_t(spark, folder, "pdf_files"), None, (DOC, "length")))
+
+
+def document_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, accepted records, bytes, time range, terms and length per PDF document name."""
+    pdf, stop, tags, lex = _pdf_inputs(spark, folder)
+    run = P.FeatureRun(spark, new_run_dir(spark, "overview"))
+    run.run(pdf, stop, tags, lex, stop_after="counts")
+    return RP.document_overview(run.output("records"), run.output("counts"))
+
+
+def stop_word_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens removed by each stop-list entry over the accepted PDF texts."""
+    accepted, _ = split_records(extract_pdf_records(_t(spark, folder, "pdf_files"), None, (DOC,)))
+    return RP.stop_word_hits(TX.tokenize(accepted, DOC), TX.stopword_table(_t(spark, folder, "stop_words")))
+
+
+def term_trends_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and occurrences per term and month of file modification."""
+    pdf, stop, tags, lex = _pdf_inputs(spark, folder)
+    accepted, _ = split_records(extract_pdf_records(pdf, None, (DOC, "modified_at")))
+    occ = P.pdf_terms(accepted, stop, tags, lex, keep=("modified_at",))
+    return RP.term_trends_by_month(occ)
+
+
+# ---- lexicon enrichment of the vocabulary -------------------------------------------------------
+
+from termweights.operators import relations as RL  # noqa: E402
+
+
+def _matched(spark, folder):
+    lex = Lexicon.from_folder(spark, folder)
+    return lex, RL.match_lexicon(SJ.vocabulary_job(_lines(spark, folder)), lex.senses)
+
+
+def _senses(spark, folder):
+    lex, m = _matched(spark, folder)
+    return lex, RL.attach_senses(m, lex.senses, lex.synsets)
+
+
+def match_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary terms matched to lexicon lemmas through five spellings."""
+    return _matched(spark, folder)[1].select("term", "lemma", "known", "poses")
+
+
+def attach_senses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sense of each known vocabulary term."""
+    return _senses(spark, folder)[1].select("term", "pos", "sense_no", "synset_id", "category", "words", "gloss")
+
+
+def expand_relation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hypernyms (instance links included) one hop from each sense."""
+    lex, s = _senses(spark, folder)
+    return RL.expand_relation(s, lex.relations, lex.synsets)
+
+
+def related_terms_one_hop(spark: SparkSession, folder: str) -> DataFrame:
+    """Synsets one pointer away from each sense, every relation type."""
+    lex, s = _senses(spark, folder)
+    return RL.related_terms_one_hop(s, lex.relations, lex.synsets)
+
+
+def relation_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """All hypernym ancestors of each known term at their least depth."""
+    lex, s = _senses(spark, folder)
+    return RL.relation_closure(s, lex.relations, lex.synsets)
+
+
+def coordinate_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Children of each direct hypernym of each sense."""
+    lex, s = _senses(spark, folder)
+    return RL.coordinate_terms(s, lex.relations, lex.synsets)
+
+
+def inherited_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitive parts of noun senses, also inherited from hypernyms."""
+    lex, s = _senses(spark, folder)
+    return RL.inherited_parts(s, lex.relations, lex.synsets)
+
+
+def transitive_wholes(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitive wholes of noun senses per kind with their least depth."""
+    lex, s = _senses(spark, folder)
+    return RL.transitive_wholes(s, lex.relations, lex.synsets)
+
+
+def antonym_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Antonyms of adjective senses, through cluster heads for satellites."""
+    lex, s = _senses(spark, folder)
+    return RL.antonym_lookup(s, lex.relations, lex.synsets)
+
+
+def polysemy_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Sense counts and familiarity bands per vocabulary term and pos."""
+    lex, m = _matched(spark, folder)
+    return RL.polysemy_bands(m, lex.senses)
+
+
+def find_compounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexicon lemmas that start or end with a vocabulary term or hold it between separators."""
+    lex = Lexicon.from_folder(spark, folder)
+    return RL.find_compounds(SJ.vocabulary_job(_lines(spark, folder)), lex.senses)
+
+
+def synonym_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected sets of lemmas sharing synsets."""
+    return RL.synonym_components(_t(spark, folder, "lexicon_senses"))
+
+
+def unknown_terms_by_df(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary terms unknown to the lexicon with their document frequency."""
+    lex, m = _matched(spark, folder)
+    dfs = W.document_frequency(SJ.document_cut_job(_lines(spark, folder)), DOC)
+    return m.where(~F.col("known")).select("term").join(dfs, "term")
+
+
+def concept_rollup_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept counts rolled up to every concept (sense synsets and their ancestors) of the terms."""
+    lex, s = _senses(spark, folder)
+    concepts = RL.concept_terms(s, RL.relation_closure(s, lex.relations, lex.synsets))
+    return RP.concept_rollup(SJ.document_cut_job(_lines(spark, folder)), concepts)
+
+
+def category_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF per document and lexicon category of the terms' first sense."""
+    lex = Lexicon.from_folder(spark, folder)
+    cats = RL.first_sense_category(lex.senses, lex.synsets)
+    return RP.category_profiles(SJ.corpus_tfidf_job(_lines(spark, folder)), cats)
