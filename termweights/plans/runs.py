@@ -429,3 +429,60 @@ def category_profiles(spark: SparkSession, folder: str) -> DataFrame:
     lex = Lexicon.from_folder(spark, folder)
     cats = RL.first_sense_category(lex.senses, lex.synsets)
     return RP.category_profiles(SJ.corpus_tfidf_job(_lines(spark, folder)), cats)
+
+
+# ---- estimates, similarity, clusters, classifier ------------------------------------------------
+
+from termweights.operators import classify as CL  # noqa: E402
+from termweights.operators import similarity as SM  # noqa: E402
+from termweights.operators import sketches as SK  # noqa: E402
+
+
+def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Document frequency per vocabulary term with fixed state per term."""
+    return SK.approx_document_frequency(SJ.document_cut_job(_lines(spark, folder)))
+
+
+def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct kept terms."""
+    return SK.approx_vocabulary_size(SJ.document_cut_job(_lines(spark, folder)))
+
+
+def approx_top_terms_by_df(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred terms found in the most documents."""
+    return SK.approx_top_terms_by_df(SJ.document_cut_job(_lines(spark, folder)))
+
+
+def approx_document_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of document length."""
+    lens = SJ.document_lengths_job(_lines(spark, folder)).select(DOC, "doc_len").distinct()
+    return SK.approx_length_quantiles(lens)
+
+
+def document_similarity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Document pairs with TF-IDF cosine of at least one half."""
+    return SM.cosine_pairs(SJ.corpus_tfidf_job(_lines(spark, folder)), 0.5)
+
+
+def similar_documents_top5(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar other documents of every document."""
+    return SM.nearest_neighbours(SJ.corpus_tfidf_job(_lines(spark, folder)), 5)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Document pairs of ``documents`` whose term sets nearly coincide."""
+    scores = P.featurize_text_table(_t(spark, folder, "documents"))
+    return SM.minhash_near_duplicates(scores.select("doc_id", "term"))
+
+
+def kmeans_document_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty clusters of unit TF-IDF vectors, run to a fixed point."""
+    return SM.kmeans(SJ.corpus_tfidf_job(_lines(spark, folder)), 20)
+
+
+def quality_classifier_on_tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality label predicted from TF-IDF features of ``documents``, for every document."""
+    scores = P.featurize_text_table(_t(spark, folder, "documents"))
+    feats = CL.hashed_features(scores, "doc_id")
+    out, _ = CL.train_and_score(feats, _t(spark, folder, "labels"))
+    return out
