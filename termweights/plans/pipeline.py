@@ -127,7 +127,7 @@ class FeatureRun:
         records = spark.read.parquet(self.complete_path("records"))
         accepted, rejected = split_records(records)
         if not self.complete_path("rejects"):
-            rejected.select(DOC, "length", "modified_at", "reason").write.parquet(self.new_path("rejects"))
+            rejected.select(*[c for c in (DOC, "length", "modified_at", "reason") if c in rejected.columns]).write.parquet(self.new_path("rejects"))
         if stop_after == "records":
             return None
 

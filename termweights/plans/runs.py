@@ -486,3 +486,61 @@ def quality_classifier_on_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     feats = CL.hashed_features(scores, "doc_id")
     out, _ = CL.train_and_score(feats, _t(spark, folder, "labels"))
     return out
+
+
+# ---- outputs, stores and restarts ---------------------------------------------------------------
+
+from termweights.plans import stores as ST  # noqa: E402
+from termweights.sources import outputs as OUT  # noqa: E402
+from termweights.sources.stage_text import read_stage_text  # noqa: E402
+
+
+def write_stage_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of ``count_lines`` written in the scores layout; returns the written lines."""
+    path = new_run_dir(spark, "stage-text")
+    from termweights.sources.stage_text import write_stage_text as _write
+    _write(SJ.corpus_tfidf_job(_lines(spark, folder)), path, "scores")
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def write_feature_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Both maps of ``count_lines`` scores written as two outputs and read back."""
+    path = new_run_dir(spark, "maps")
+    OUT.write_feature_maps(W.feature_maps(SJ.corpus_tfidf_job(_lines(spark, folder)), DOC), path)
+    return OUT.read_feature_maps(spark, path)
+
+
+def write_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary of ``count_lines`` written one term per line and read back."""
+    path = new_run_dir(spark, "vocabulary")
+    OUT.write_vocabulary(SJ.vocabulary_job(_lines(spark, folder)), path)
+    return OUT.read_vocabulary(spark, path)
+
+
+def write_feature_maps_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Both maps of the PDF scores written as sequence files and read back."""
+    path = new_run_dir(spark, "maps-seq")
+    OUT.write_maps_sequence(W.feature_maps(_featurize(spark, folder), DOC), path)
+    return OUT.read_maps_sequence(spark, path).select(DOC, "tfidf_map", "tf_map")
+
+
+def upsert_document_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``count_lines`` as the stored counts, updated with the counts of the PDF corpus."""
+    pdf, stop, tags, lex = _pdf_inputs(spark, folder)
+    new = P.pdf_word_counts(pdf, stop, tags, lex)
+    return ST.upsert_document_counts(spark, new_run_dir(spark, "counts-store"), new, _lines(spark, folder))
+
+
+def merge_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary of ``count_lines`` merged with the vocabulary of the PDF corpus."""
+    stored = SJ.vocabulary_job(_lines(spark, folder))
+    new = _featurize(spark, folder).select("term").distinct()
+    return ST.merge_vocabulary(spark, new_run_dir(spark, "vocab-store"), new, stored)
+
+
+def resume_featurize_after_stop(spark: SparkSession, folder: str, stop_after: str = "kept") -> DataFrame:
+    """Run the PDF feature job, stop it after a stage, and finish it with a resumed run."""
+    pdf, stop, tags, lex = _pdf_inputs(spark, folder)
+    out = new_run_dir(spark, "resume")
+    P.FeatureRun(spark, out).run(pdf, stop, tags, lex, stop_after=stop_after)
+    return P.FeatureRun(spark, out, mode="resume").run(pdf, stop, tags, lex)
