@@ -544,3 +544,67 @@ def resume_featurize_after_stop(spark: SparkSession, folder: str, stop_after: st
     out = new_run_dir(spark, "resume")
     P.FeatureRun(spark, out).run(pdf, stop, tags, lex, stop_after=stop_after)
     return P.FeatureRun(spark, out, mode="resume").run(pdf, stop, tags, lex)
+
+
+# ---- streams over the PDF records ---------------------------------------------------------------
+
+from termweights.streaming import streams as SS  # noqa: E402
+
+
+def _stream(spark, folder):
+    schema = _t(spark, folder, "pdf_files").schema
+    return SS.read_pdf_stream(spark, folder, schema, glob="pdf_files.parquet")
+
+
+def stream_records_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingestion per hour of modification time, kept current as records arrive."""
+    out = new_run_dir(spark, "stream-hours")
+    log = SS.Changelog(spark, f"{out}/rows", ["hour_start"])
+    SS.run_to_end(SS.records_by_hour(_stream(spark, folder)), log, f"{out}/checkpoint")
+    return log.latest().select("hour_start", "records", "accepted", "rejected", "bytes")
+
+
+def stream_dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct records passed on once; returns one row per distinct record with its copies."""
+    out = new_run_dir(spark, "stream-dedupe")
+    SS.append_to_end(SS.distinct_records(_stream(spark, folder)), f"{out}/distinct", f"{out}/checkpoint-distinct")
+    log = SS.Changelog(spark, f"{out}/rows", [DOC, "digest"])
+    SS.run_to_end(SS.duplicate_stats(_stream(spark, folder)), log, f"{out}/checkpoint-stats")
+    return log.latest().select(DOC, "length", "first_modified_at", "copies")
+
+
+def stream_pdf_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-document term counts of arriving PDF records; rejects go to a quarantine folder."""
+    _, stop, tags, lex = _pdf_inputs(spark, folder)
+    out = new_run_dir(spark, "stream-counts")
+    terms, rejected = SS.term_counts_stream(_stream(spark, folder), stop, tags, lex)
+    SS.append_to_end(rejected, f"{out}/quarantine", f"{out}/checkpoint-quarantine")
+    log = SS.Changelog(spark, f"{out}/rows", [DOC, "term"])
+    SS.run_to_end(terms.groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n")), log, f"{out}/checkpoint-counts")
+    return log.latest().select(DOC, "term", "n")
+
+
+def stream_new_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms first seen on each day (by the earliest modification time of a record yielding them)."""
+    _, stop, tags, lex = _pdf_inputs(spark, folder)
+    out = new_run_dir(spark, "stream-new-terms")
+    terms, _ = SS.term_counts_stream(_stream(spark, folder), stop, tags, lex, keep=("modified_at",))
+    log = SS.Changelog(spark, f"{out}/rows", ["term"])
+    SS.run_to_end(terms.groupBy("term").agg(F.min("modified_at").alias("first_seen")), log, f"{out}/checkpoint")
+    firsts = log.latest()
+    return firsts.groupBy(F.to_date("first_seen").alias("day")).agg(F.count(F.lit(1)).alias("new_terms"))
+
+
+def stream_incremental_tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF of the whole corpus kept current from streamed counts and the document count so far."""
+    _, stop, tags, lex = _pdf_inputs(spark, folder)
+    out = new_run_dir(spark, "stream-tfidf")
+    stream = _stream(spark, folder)
+    terms, _ = SS.term_counts_stream(stream, stop, tags, lex)
+    counts = SS.Changelog(spark, f"{out}/counts", [DOC, "term"])
+    names = SS.Changelog(spark, f"{out}/names", [DOC])
+    SS.run_to_end(terms.groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n")), counts, f"{out}/checkpoint-counts")
+    SS.run_to_end(stream.groupBy(DOC).agg(F.count(F.lit(1)).alias("records")), names, f"{out}/checkpoint-names")
+    current = counts.latest()
+    return W.score_corpus(current, DOC, 0.04, None, names.latest()).select(
+        DOC, "term", "n", "doc_len", "df", "tf", "idf", "tfidf")
