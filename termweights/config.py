@@ -73,3 +73,11 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition before heavy per-row work, only when the input has fewer partitions
+    than the session's parallelism (a large input already arrives in enough splits, and is left
+    alone, so no extra shuffle happens at scale)."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.config import broadcast_if_small, is_complete, list_dir
+from termweights.config import broadcast_if_small, is_complete, list_dir, spread
 from termweights.operators import weights as W
 from termweights.operators.lexicon import expand_synonyms, first_sense_synonyms, lemmatize
 from termweights.operators.tagging import coarse_pos, filter_pos, tag_tokens
@@ -193,7 +193,8 @@ def featurize_text_table(docs: DataFrame, min_len: int = 4, id_col: str = "doc_i
     Terms are lower-cased letter-run tokens in the 32..122 range of at least ``min_len`` characters;
     ``n_docs`` is the number of rows of ``docs``, empty and null texts included.
     """
-    toks = surface_filters(tokenize(docs, id_col, text_col), stopword_table(stopwords) if stopwords is not None else None, min_len)
+    toks = surface_filters(tokenize(spread(docs.select(id_col, text_col)), id_col, text_col),
+                           stopword_table(stopwords) if stopwords is not None else None, min_len)
     counts = W.term_counts(toks.select(id_col, F.lower("token").alias("term")), id_col)
     return W.score_corpus(counts, id_col, cut_percent, None, docs)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termweights.config import spread
 from termweights.functions import pdfparse
 
 # The parser travels with the task (pickled by value), so executors need no installed copy of
@@ -43,7 +44,8 @@ def extract_pdf_records(pdf_files: DataFrame, extractor=None, keep: tuple[str, .
     """
     cols = [c for c in keep if c in pdf_files.columns]
     x = _make_udf(extractor)(F.col("content"), F.col("length")).alias("x")
-    return pdf_files.select(*cols, x).select(*cols, "x.text", "x.reason")
+    src = pdf_files if pdf_files.isStreaming else spread(pdf_files.select(*cols, "content"))
+    return src.select(*cols, x).select(*cols, "x.text", "x.reason")
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -27,10 +27,6 @@ SCORES_LINE = r"^" + _KEY + _NUMBER + ";" + _NUMBER + r"\z"
 LAYOUTS = ("counts", "kept", "scores")
 
 
-def _group(line: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(line, pattern, i)
-
-
 def parse_stage_lines(lines: DataFrame, layout: str, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """Parse stage lines into typed rows; returns ``(valid, rejected)``.
 
@@ -42,18 +38,23 @@ def parse_stage_lines(lines: DataFrame, layout: str, line_col: str = "line") ->
     line = F.col(line_col)
     pattern = {"counts": COUNTS_LINE, "kept": KEPT_LINE, "scores": SCORES_LINE}[layout]
     ok = F.coalesce(line.rlike(pattern), F.lit(False))
-    cols = [_group(line, pattern, 2).alias("doc_name"), _group(line, pattern, 1).alias("term")]
+    # The anchored pattern has validated the shape (one tab, an @ before it), so plain string
+    # functions cut the fields exactly without evaluating the pattern again.
+    term = F.substring_index(line, "@", 1)
+    value = F.substring_index(line, "\t", -1)
+    doc = F.expr(f"substring(substring_index({line_col}, '\\t', 1), length(substring_index({line_col}, '@', 1)) + 2)")
+    cols = [doc.alias("doc_name"), term.alias("term")]
     if layout == "scores":
-        cols += [_group(line, pattern, 3).try_cast("double").alias("tfidf"),
-                 _group(line, pattern, 4).try_cast("double").alias("tf")]
+        cols += [F.trim(F.substring_index(value, ";", 1)).try_cast("double").alias("tfidf"),
+                 F.trim(F.substring_index(value, ";", -1)).try_cast("double").alias("tf")]
         typed_ok = F.col("tfidf").isNotNull() & F.col("tf").isNotNull() & ~F.isnan("tfidf") & ~F.isnan("tf") \
             & (F.abs("tfidf") != float("inf")) & (F.abs("tf") != float("inf"))
     elif layout == "kept":
-        cols += [_group(line, pattern, 3).try_cast("bigint").alias("n"),
-                 _group(line, pattern, 4).try_cast("bigint").alias("doc_len")]
+        cols += [F.substring_index(value, "/", 1).try_cast("bigint").alias("n"),
+                 F.substring_index(value, "/", -1).try_cast("bigint").alias("doc_len")]
         typed_ok = F.col("n").isNotNull() & F.col("doc_len").isNotNull()
     else:
-        cols += [_group(line, pattern, 3).try_cast("bigint").alias("n")]
+        cols += [value.try_cast("bigint").alias("n")]
         typed_ok = F.col("n").isNotNull()
     parsed = lines.select(line.alias("line"), ok.alias("_ok"), *cols)
     parsed = parsed.withColumn("_ok", F.col("_ok") & F.coalesce(typed_ok, F.lit(False)))
