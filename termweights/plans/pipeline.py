@@ -91,9 +91,13 @@ class FeatureRun:
         self.spark, self.out, self.mode = spark, out_dir.rstrip("/"), mode
         self.attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         self._fresh: set[str] = set()
-        if mode == "errorifexists" and any(self.complete_path(s) for s in STAGES):
+        if mode == "errorifexists" and any(self._any_complete(s) for s in STAGES):
             raise FileExistsError(f"{self.out} already holds output; use mode='overwrite' or 'resume'")
 
+    def _any_complete(self, stage: str) -> bool:
+        base = f"{self.out}/{stage}"
+        return any(is_complete(self.spark, f"{base}/{n}") for n in list_dir(self.spark, base))
+
     def complete_path(self, stage: str) -> str | None:
         """Folder of the newest complete attempt of ``stage`` (this run's only, unless resuming)."""
         base = f"{self.out}/{stage}"
