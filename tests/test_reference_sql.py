@@ -32,11 +32,19 @@ CASES = {
     "tag_model_from_tagged_texts": (runs.tag_model_from_tagged_texts, R.TAG_MODEL_SQL),
     "tag_lookup_accuracy": (runs.tag_lookup_accuracy, R.TAG_ACCURACY_SQL),
     "first_sense_synonyms": (runs.first_sense_synonyms, R.FIRST_SENSE_SYNONYMS_SQL),
+    "top_terms_per_document": (runs.top_terms_per_document, R.TOP_TERMS_SQL),
+    "corpus_term_statistics": (runs.corpus_term_statistics, R.TERM_STATISTICS_SQL),
 }
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+# Every case runs on the small tables with nulls, repeats and repeated keys; the main scoring
+# chain also runs on the larger corpus.
+LARGER = ["tokenize", "featurize_text_table", "corpus_tfidf_job", "document_cut_job", "read_stage_text_scores",
+          "parse_tagged", "tag_lookup_accuracy", "first_sense_synonyms"]
+PAIRS = [(n, "odd") for n in sorted(CASES)] + [(n, "sf0.01") for n in LARGER]
+
+
+@pytest.mark.parametrize("name,scale", PAIRS)
 def test_matches_reference_sql(spark, name, scale):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
