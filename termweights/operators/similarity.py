@@ -47,16 +47,40 @@ def cosine_pairs(scores: DataFrame, threshold: float = 0.5, doc_col: str = "doc_
     return _exact_cosine(cand, vec, doc_col).where(F.col("cosine") >= threshold - 1e-12)
 
 
-def nearest_neighbours(scores: DataFrame, k: int = 5, doc_col: str = "doc_name") -> DataFrame:
+def nearest_neighbours(scores: DataFrame, k: int = 5, doc_col: str = "doc_name",
+                       thresholds: tuple[float, ...] = (0.5, 0.2, 0.05)) -> DataFrame:
     """``doc, rank, neighbor, cosine``: each document's ``k`` most similar others (ties by name),
-    padded with cosine-0 documents in name order when fewer than ``k`` share a weighted term."""
-    vec = unit_vectors(scores, doc_col)
-    l = vec.select(F.col(doc_col).alias("doc_a"), "term", F.col("w").alias("wa"))
+    padded with cosine-0 documents in name order when fewer than ``k`` share a weighted term.
+
+    Exact, by rounds of prefix filtering with falling thresholds: a round at threshold ``t`` finds
+    every pair with cosine at least ``t``, so a document with ``k`` such neighbours is final. Only
+    documents still open after the last threshold take part in a join over all their terms.
+    """
+    vec = unit_vectors(scores, doc_col).checkpoint()
+    open_docs = vec.select(F.col(doc_col).alias("doc_a")).distinct().checkpoint()
+    rw = Window.partitionBy("doc_a").orderBy(F.col("cosine").desc(), F.col("doc_b").asc())
+    done = []
+    for t in thresholds:
+        pre = _prefix(vec, t, doc_col).select(doc_col, "term")
+        l = pre.select(F.col(doc_col).alias("doc_a"), "term").join(open_docs, "doc_a", "left_semi")
+        r = pre.select(F.col(doc_col).alias("doc_b"), "term")
+        cand = l.join(r, "term").where(F.col("doc_a") != F.col("doc_b")).select("doc_a", "doc_b").distinct()
+        hits = _exact_cosine(cand, vec, doc_col).where(F.col("cosine") >= t - 1e-12)
+        counts = hits.groupBy("doc_a").agg(F.count(F.lit(1)).alias("c"))
+        closed = counts.where(F.col("c") >= k).select("doc_a").checkpoint()
+        done.append(hits.join(closed, "doc_a", "left_semi").withColumn("rank", F.row_number().over(rw))
+                    .where(F.col("rank") <= k).checkpoint())
+        open_docs = open_docs.join(closed, "doc_a", "left_anti").checkpoint()
+        if open_docs.isEmpty():
+            break
+    l = vec.select(F.col(doc_col).alias("doc_a"), "term", F.col("w").alias("wa")).join(open_docs, "doc_a", "left_semi")
     r = vec.select(F.col(doc_col).alias("doc_b"), "term", F.col("w").alias("wb"))
     dots = l.join(r, "term").where(F.col("doc_a") != F.col("doc_b")).groupBy("doc_a", "doc_b").agg(
         F.sum(F.col("wa") * F.col("wb")).alias("cosine")).where(F.col("cosine") > 0)
-    rw = Window.partitionBy("doc_a").orderBy(F.col("cosine").desc(), F.col("doc_b").asc())
-    top = dots.withColumn("rank", F.row_number().over(rw)).where(F.col("rank") <= k)
+    rest = dots.withColumn("rank", F.row_number().over(rw)).where(F.col("rank") <= k)
+    top = rest
+    for d in done:
+        top = top.unionByName(d)
     per = top.groupBy("doc_a").agg(F.array_sort(F.collect_list(F.struct("rank", "doc_b", "cosine"))).alias("pos"))
     docs = vec.select(F.col(doc_col).alias("doc_a")).distinct()
     # At most 2k+1 names (bounded by k, not by the corpus) are needed to pad any document.
