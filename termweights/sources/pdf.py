@@ -44,7 +44,8 @@ def extract_pdf_records(pdf_files: DataFrame, extractor=None, keep: tuple[str, .
     """
     cols = [c for c in keep if c in pdf_files.columns]
     x = _make_udf(extractor)(F.col("content"), F.col("length")).alias("x")
-    src = pdf_files if pdf_files.isStreaming else spread(pdf_files.select(*cols, "content"))
+    needed = cols + [c for c in ("content", "length") if c not in cols]
+    src = pdf_files if pdf_files.isStreaming else spread(pdf_files.select(*needed))
     return src.select(*cols, x).select(*cols, "x.text", "x.reason")
 
 
