@@ -28,7 +28,7 @@ def rule_forms(senses: DataFrame) -> DataFrame:
     for p, rules in MORPH_RULES.items():
         for prio, (ending, repl) in enumerate(rules):
             stem = F.expr(f"substring(lemma, 1, length(lemma) - {len(repl)})") if repl else lemma
-            cond = (pos == p) & (lemma.endswith(repl) if repl else F.lit(True)) & (F.length(lemma) > len(repl))
+            cond = (pos == p) & (lemma.endswith(repl) if repl else F.lit(True))
             cands.append(F.when(cond, F.struct(F.concat(stem, F.lit(ending)).alias("form"), F.lit(prio).alias("prio"))))
     exploded = lemmas.select("lemma", "pos", F.explode(F.filter(F.array(*cands), lambda c: c.isNotNull())).alias("c"))
     return (exploded.groupBy(F.col("c.form").alias("form"), "pos")
