@@ -163,3 +163,208 @@ SELECT lemma, pos,
        list_filter(list_transform(coalesce(words[1:3], []), lambda x: lower(regexp_replace(x, '\([a-z]+\)$', ''))),
                    lambda x: x <> lemma AND length(x) >= 4) AS synonyms
 FROM j"""
+
+# ---- tagged text: lemmas, synonyms, counts, scores --------------------------------------------
+
+_RULES = r"""
+rules(pos, prio, x, y) AS (VALUES
+  ('n', 0, 's', ''), ('n', 1, 'ses', 's'), ('n', 2, 'xes', 'x'), ('n', 3, 'zes', 'z'), ('n', 4, 'ches', 'ch'),
+  ('n', 5, 'shes', 'sh'), ('n', 6, 'men', 'man'), ('n', 7, 'ies', 'y'),
+  ('v', 0, 's', ''), ('v', 1, 'ies', 'y'), ('v', 2, 'es', 'e'), ('v', 3, 'es', ''), ('v', 4, 'ed', 'e'),
+  ('v', 5, 'ed', ''), ('v', 6, 'ing', 'e'), ('v', 7, 'ing', ''),
+  ('a', 0, 'er', ''), ('a', 1, 'est', ''), ('a', 2, 'er', 'e'), ('a', 3, 'est', 'e'))
+"""
+
+_LEMMAS = _KEPT_ITEMS + "," + _RULES + r""",
+pairs AS (SELECT DISTINCT token, pos FROM coarse),
+w AS (
+  SELECT token, pos, lower(token) AS w,
+         CASE WHEN pos = 'n' AND suffix(lower(token), 'ful') THEN left(lower(token), length(lower(token)) - 3) ELSE lower(token) END AS stem,
+         (pos = 'n' AND suffix(lower(token), 'ful')) AS ful,
+         (pos = 'n' AND NOT suffix(lower(token), 'ful') AND (suffix(lower(token), 'ss') OR length(lower(token)) <= 2)) AS skip
+  FROM pairs
+),
+lem AS (SELECT DISTINCT lemma, pos FROM lexicon_senses),
+cand AS (
+  SELECT w.token, w.pos, r.prio, left(w.stem, length(w.stem) - length(r.x)) || r.y AS base
+  FROM w JOIN rules r ON r.pos = w.pos AND suffix(w.stem, r.x) AND NOT w.skip
+),
+hit AS (SELECT c.token, c.pos, arg_min(c.base, c.prio) AS base FROM cand c JOIN lem l ON l.lemma = c.base AND l.pos = c.pos GROUP BY ALL),
+irr AS (SELECT form, pos, arg_min(base, rank) AS base FROM irregular_forms GROUP BY ALL),
+lemmas AS (
+  SELECT w.token, w.pos,
+         coalesce(i.base, CASE WHEN h.base IS NOT NULL THEN h.base || CASE WHEN w.ful THEN 'ful' ELSE '' END END, w.w) AS term
+  FROM w LEFT JOIN hit h ON h.token = w.token AND h.pos = w.pos LEFT JOIN irr i ON i.form = w.w AND i.pos = w.pos
+),
+keys AS (SELECT DISTINCT lemma, pos FROM lexicon_senses),
+first AS (SELECT lemma, pos, synset_id FROM lexicon_senses WHERE sense_no = 1),
+syn AS (
+  SELECT k.lemma, k.pos,
+         list_filter(list_transform(coalesce(s.words[1:3], []), lambda x: lower(regexp_replace(x, '\([a-z]+\)$', ''))),
+                     lambda x: x <> k.lemma AND length(x) >= 4) AS synonyms
+  FROM keys k LEFT JOIN first f USING (lemma, pos) LEFT JOIN lexicon_synsets s USING (synset_id)
+),
+occ AS (
+  SELECT c.doc_id, c.position, l.term, [l.term] || coalesce(s.synonyms, []) AS seq
+  FROM coarse c JOIN lemmas l ON l.token = c.token AND l.pos = c.pos
+  LEFT JOIN syn s ON s.lemma = l.term AND s.pos = c.pos
+),
+expanded AS (
+  SELECT doc_id, position, CAST(generate_subscripts(seq, 1) - 1 AS INTEGER) AS syn_rank, unnest(seq) AS term FROM occ
+),
+tcounts AS (SELECT doc_id, term, CAST(count(*) AS BIGINT) AS n FROM expanded GROUP BY ALL),
+tlens AS (SELECT *, CAST(sum(n) OVER (PARTITION BY doc_id) AS BIGINT) AS doc_len FROM tcounts),
+tkept AS (SELECT * FROM tlens WHERE n >= floor(CAST(0.04 AS DOUBLE) * CAST(doc_len AS DOUBLE) / 100.0 + 0.5)),
+tdf AS (SELECT term, CAST(count(*) AS BIGINT) AS df FROM tkept GROUP BY term)
+"""
+
+LEMMAS_SQL = "WITH" + _LEMMAS + "SELECT token, pos, term FROM lemmas"
+
+EXPANDED_OCCURRENCES_SQL = "WITH" + _LEMMAS + "SELECT doc_id, position, syn_rank, term FROM expanded"
+
+TAGGED_TERM_COUNTS_SQL = "WITH" + _LEMMAS + "SELECT doc_id, term, n FROM tcounts"
+
+TAGGED_SCORES_SQL = "WITH" + _LEMMAS + r"""
+SELECT k.doc_id, k.term, k.n, k.doc_len, d.df, CAST(k.n AS DOUBLE) / k.doc_len AS tf,
+       CAST(k.n AS DOUBLE) / k.doc_len * log10((SELECT CAST(count(*) AS DOUBLE) FROM tagged_texts) / CAST(d.df AS DOUBLE)) AS tfidf
+FROM tkept k JOIN tdf d USING (term)"""
+
+# ---- lexicon enrichment of the vocabulary of the counts folder ----------------------------------
+
+_MATCHED = _KEPT + r""",
+vocab AS (SELECT DISTINCT term FROM kept),
+idx AS (SELECT lemma, list_sort(list_distinct(list(pos))) AS poses FROM lexicon_senses GROUP BY lemma),
+spell AS (
+  SELECT term,
+         unnest([lower(term), replace(lower(term), '_', '-'), replace(lower(term), '-', '_'),
+                 replace(replace(lower(term), '_', ''), '-', ''), replace(lower(term), '.', '')]) AS s,
+         unnest([1, 2, 3, 4, 5]) AS i
+  FROM vocab
+),
+hits AS (SELECT sp.term, arg_min(sp.s, sp.i) AS lemma FROM spell sp JOIN idx ON idx.lemma = sp.s GROUP BY sp.term),
+matched AS (
+  SELECT v.term, h.lemma, h.lemma IS NOT NULL AS known, coalesce(idx.poses, []::VARCHAR[]) AS poses
+  FROM vocab v LEFT JOIN hits h USING (term) LEFT JOIN idx ON idx.lemma = h.lemma
+),
+senses AS (
+  SELECT m.term, m.lemma, s.pos, s.sense_no, s.synset_id, y.category, y.words, y.gloss, y.pos AS synset_pos,
+         coalesce(list_position(list_transform(y.words, lambda x: lower(regexp_replace(x, '\([a-z]+\)$', ''))), m.lemma), 0) AS word_no
+  FROM matched m JOIN lexicon_senses s ON s.lemma = m.lemma LEFT JOIN lexicon_synsets y ON y.synset_id = s.synset_id
+  WHERE m.known
+),
+rels AS (
+  SELECT DISTINCT r.* FROM lexicon_relations r WHERE r.dst IN (SELECT synset_id FROM lexicon_synsets)
+)
+"""
+
+MATCHED_TERMS_SQL = "WITH" + _MATCHED + "SELECT term, lemma, known, poses FROM matched"
+
+TERM_SENSES_SQL = "WITH" + _MATCHED + "SELECT term, pos, sense_no, synset_id, category, words, gloss FROM senses"
+
+HYPERNYM_HOP_SQL = "WITH" + _MATCHED + r"""
+SELECT DISTINCT s.term, s.synset_id, r.rel, r.dst AS target
+FROM senses s JOIN rels r ON r.src = s.synset_id
+WHERE r.rel IN ('hypernym', 'instance_hypernym') AND (r.src_word = 0 OR r.src_word = s.word_no)"""
+
+ONE_HOP_SQL = "WITH" + _MATCHED + r"""
+SELECT DISTINCT s.term, s.synset_id, r.rel, r.dst AS target,
+       CASE WHEN r.dst_word = 0 THEN NULL
+            ELSE list_transform(t.words, lambda x: lower(regexp_replace(x, '\([a-z]+\)$', '')))[r.dst_word] END AS target_word
+FROM senses s JOIN rels r ON r.src = s.synset_id JOIN lexicon_synsets t ON t.synset_id = r.dst
+WHERE r.src_word = 0 OR r.src_word = s.word_no OR r.rel IN ('domain_topic', 'domain_member_topic')"""
+
+COORDINATE_TERMS_SQL = "WITH" + _MATCHED + r"""
+SELECT DISTINCT s.term, s.synset_id, p.dst AS parent, c.src AS coordinate
+FROM senses s JOIN rels p ON p.src = s.synset_id AND p.rel = 'hypernym' AND (p.src_word = 0 OR p.src_word = s.word_no)
+JOIN rels c ON c.dst = p.dst AND c.rel = 'hypernym' AND c.src_word = 0
+WHERE c.src IN (SELECT synset_id FROM lexicon_synsets)"""
+
+ANTONYMS_SQL = "WITH" + _MATCHED + r"""
+SELECT DISTINCT s.term, s.synset_id, r.dst AS antonym, 'direct' AS via
+FROM senses s JOIN rels r ON r.src = s.synset_id AND r.rel = 'antonym' AND (r.src_word = 0 OR r.src_word = s.word_no)
+WHERE s.pos = 'a' AND s.synset_pos = 'a'
+UNION
+SELECT DISTINCT s.term, s.synset_id, a.dst AS antonym, 'head' AS via
+FROM senses s JOIN rels h ON h.src = s.synset_id AND h.rel = 'similar'
+JOIN rels a ON a.src = h.dst AND a.rel = 'antonym'
+WHERE s.pos = 'a' AND s.synset_pos = 's'"""
+
+POLYSEMY_SQL = "WITH" + _MATCHED + r""",
+cnt AS (SELECT lemma, pos, count(*) AS c FROM lexicon_senses GROUP BY ALL),
+rows AS (SELECT m.term, m.lemma, p.pos FROM matched m, (VALUES ('n'), ('v'), ('a'), ('r')) p(pos)),
+j AS (SELECT r.term, r.pos, CAST(coalesce(c.c, 0) AS BIGINT) AS senses FROM rows r LEFT JOIN cnt c ON c.lemma = r.lemma AND c.pos = r.pos)
+SELECT term, pos, senses,
+       CASE WHEN senses = 0 THEN '0' WHEN senses = 1 THEN '1' WHEN senses = 2 THEN '2' WHEN senses <= 4 THEN '3-4'
+            WHEN senses <= 8 THEN '5-8' WHEN senses <= 16 THEN '9-16' WHEN senses <= 32 THEN '17-32' ELSE 'over 32' END AS band
+FROM j"""
+
+COMPOUNDS_SQL = "WITH" + _KEPT + r""",
+terms AS (SELECT DISTINCT lower(term) AS term FROM kept),
+lemmas AS (SELECT DISTINCT lemma FROM lexicon_senses)
+SELECT DISTINCT t.term, l.lemma FROM terms t JOIN lemmas l
+ON starts_with(l.lemma, t.term) OR suffix(l.lemma, t.term)
+   OR regexp_matches(l.lemma, '[-_]' || regexp_escape(t.term) || '[-_]')"""
+
+UNKNOWN_TERMS_SQL = "WITH" + _MATCHED + "SELECT m.term, d.df FROM matched m JOIN dfs d USING (term) WHERE NOT m.known"
+
+CATEGORY_PROFILES_SQL = "WITH" + _KEPT + r""",
+firsts AS (
+  SELECT s.lemma, arg_min(y.category, CASE s.pos WHEN 'n' THEN 0 WHEN 'v' THEN 1 WHEN 'a' THEN 2 ELSE 3 END) AS category
+  FROM lexicon_senses s JOIN lexicon_synsets y USING (synset_id)
+  WHERE s.sense_no = 1 AND s.pos IN ('n', 'v', 'a', 'r') GROUP BY s.lemma
+)
+SELECT sc.doc_name, f.category, sum(sc.tf * sc.idf) AS weight, CAST(count(*) AS BIGINT) AS terms
+FROM scores sc JOIN firsts f ON f.lemma = sc.term GROUP BY ALL"""
+
+CLOSURE_SQL = "WITH RECURSIVE" + _MATCHED + r""",
+hyper AS (SELECT * FROM rels WHERE rel IN ('hypernym', 'instance_hypernym')),
+first_hop AS (
+  SELECT DISTINCT s.term, r.dst AS node FROM senses s JOIN hyper r ON r.src = s.synset_id
+  WHERE r.src_word = 0 OR r.src_word = s.word_no
+),
+walk(term, node, depth) AS (
+  SELECT term, node, 1 FROM first_hop
+  UNION
+  SELECT w.term, r.dst, w.depth + 1 FROM walk w JOIN hyper r ON r.src = w.node AND r.src_word = 0 WHERE w.depth < 20
+)
+SELECT term, node AS ancestor, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY ALL"""
+
+WHOLES_SQL = "WITH RECURSIVE" + _MATCHED + r""",
+hol AS (SELECT src, dst, replace(rel, '_holonym', '') AS kind FROM rels WHERE rel IN ('part_holonym', 'member_holonym', 'substance_holonym')),
+starts AS (SELECT DISTINCT term, synset_id AS node FROM senses WHERE synset_pos = 'n'),
+walk(term, kind, node, depth) AS (
+  SELECT s.term, h.kind, h.dst, 1 FROM starts s JOIN hol h ON h.src = s.node
+  UNION
+  SELECT w.term, w.kind, h.dst, w.depth + 1 FROM walk w JOIN hol h ON h.src = w.node AND h.kind = w.kind WHERE w.depth < 20
+)
+SELECT term, kind, node AS whole, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY ALL"""
+
+# ---- similarity over the scores of the counts folder --------------------------------------------
+
+_VECTORS = _KEPT + r""",
+vec AS (SELECT doc_name, term, tf * idf AS x FROM scores WHERE tf * idf <> 0),
+norms AS (SELECT doc_name, sqrt(sum(x * x)) AS nrm FROM vec GROUP BY doc_name HAVING sqrt(sum(x * x)) > 0),
+dots AS (
+  SELECT a.doc_name AS doc_a, b.doc_name AS doc_b, sum(a.x * b.x) AS dot
+  FROM vec a JOIN vec b ON a.term = b.term AND a.doc_name <> b.doc_name GROUP BY ALL
+),
+cos AS (
+  SELECT d.doc_a, d.doc_b, d.dot / (na.nrm * nb.nrm) AS cosine
+  FROM dots d JOIN norms na ON na.doc_name = d.doc_a JOIN norms nb ON nb.doc_name = d.doc_b
+)
+"""
+
+COSINE_PAIRS_SQL = "WITH" + _VECTORS + "SELECT doc_a, doc_b, cosine FROM cos WHERE doc_a < doc_b AND cosine >= 0.5"
+
+NEIGHBOURS_SQL = "WITH" + _VECTORS + r""",
+allpairs AS (
+  SELECT a.doc_name AS doc_a, b.doc_name AS doc_b, coalesce(c.cosine, 0.0) AS cosine
+  FROM norms a JOIN norms b ON a.doc_name <> b.doc_name
+  LEFT JOIN cos c ON c.doc_a = a.doc_name AND c.doc_b = b.doc_name
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_a ORDER BY cosine DESC, doc_b) AS rk FROM allpairs)
+SELECT doc_a AS doc_name, CAST(rk AS INTEGER) AS rank, doc_b AS neighbor, cosine FROM ranked WHERE rk <= 5"""
+
+DOCUMENT_FREQUENCY_ESTIMATE_SQL = "WITH" + _KEPT + "SELECT term, df AS df_est FROM dfs"
+
+TOP_TERMS_BY_DF_SQL = "WITH" + _KEPT + "SELECT term, df AS df_est FROM dfs ORDER BY df DESC, term LIMIT 100"

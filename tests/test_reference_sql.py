@@ -33,6 +33,26 @@ CASES = {
     "tag_lookup_accuracy": (runs.tag_lookup_accuracy, R.TAG_ACCURACY_SQL),
     "first_sense_synonyms": (runs.first_sense_synonyms, R.FIRST_SENSE_SYNONYMS_SQL),
     "top_terms_per_document": (runs.top_terms_per_document, R.TOP_TERMS_SQL),
+    "lemmatize": (runs.lemmatize, R.LEMMAS_SQL),
+    "expand_synonyms": (runs.expand_synonyms, R.EXPANDED_OCCURRENCES_SQL),
+    "term_counts": (runs.term_counts, R.TAGGED_TERM_COUNTS_SQL),
+    "featurize_tagged_texts": (runs.featurize_tagged_texts, R.TAGGED_SCORES_SQL),
+    "match_lexicon": (runs.match_lexicon, R.MATCHED_TERMS_SQL),
+    "attach_senses": (runs.attach_senses, R.TERM_SENSES_SQL),
+    "expand_relation": (runs.expand_relation, R.HYPERNYM_HOP_SQL),
+    "related_terms_one_hop": (runs.related_terms_one_hop, R.ONE_HOP_SQL),
+    "coordinate_terms": (runs.coordinate_terms, R.COORDINATE_TERMS_SQL),
+    "antonym_lookup": (runs.antonym_lookup, R.ANTONYMS_SQL),
+    "polysemy_bands": (runs.polysemy_bands, R.POLYSEMY_SQL),
+    "find_compounds": (runs.find_compounds, R.COMPOUNDS_SQL),
+    "unknown_terms_by_df": (runs.unknown_terms_by_df, R.UNKNOWN_TERMS_SQL),
+    "category_profiles": (runs.category_profiles, R.CATEGORY_PROFILES_SQL),
+    "relation_closure": (runs.relation_closure, R.CLOSURE_SQL),
+    "transitive_wholes": (runs.transitive_wholes, R.WHOLES_SQL),
+    "document_similarity_pairs": (runs.document_similarity_pairs, R.COSINE_PAIRS_SQL),
+    "similar_documents_top5": (runs.similar_documents_top5, R.NEIGHBOURS_SQL),
+    "approx_document_frequency": (runs.approx_document_frequency, R.DOCUMENT_FREQUENCY_ESTIMATE_SQL),
+    "approx_top_terms_by_df": (runs.approx_top_terms_by_df, R.TOP_TERMS_BY_DF_SQL),
     "corpus_term_statistics": (runs.corpus_term_statistics, R.TERM_STATISTICS_SQL),
 }
 
@@ -40,7 +60,8 @@ CASES = {
 # Every case runs on the small tables with nulls, repeats and repeated keys; the main scoring
 # chain also runs on the larger corpus.
 LARGER = ["tokenize", "featurize_text_table", "corpus_tfidf_job", "document_cut_job", "read_stage_text_scores",
-          "parse_tagged", "tag_lookup_accuracy", "first_sense_synonyms"]
+          "parse_tagged", "tag_lookup_accuracy", "first_sense_synonyms", "featurize_tagged_texts", "lemmatize",
+          "relation_closure", "similar_documents_top5", "related_terms_one_hop"]
 PAIRS = [(n, "odd") for n in sorted(CASES)] + [(n, "sf0.01") for n in LARGER]
 
 
