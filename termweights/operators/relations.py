@@ -111,27 +111,30 @@ def walk(starts: DataFrame, edges: DataFrame, max_depth: int | None = 20, keys:
     """
     key_cols = list(keys)
     e = edges.select("src", "dst", *match).distinct()
-    frontier = starts.select(*key_cols, *[c for c in match if c not in key_cols], "node").distinct()
-    frontier = frontier.checkpoint()
-    reached = None
+    frontier = starts.select(*key_cols, *[c for c in match if c not in key_cols], "node").distinct().checkpoint()
+    layers: list[DataFrame] = []
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
         cond = [frontier["node"] == e["src"]] + [frontier[c] == e[c] for c in match]
         nxt = frontier.join(e, cond).select(*[frontier[c] for c in key_cols], *[frontier[c] for c in match if c not in key_cols],
                                             e["dst"].alias("node")).distinct()
-        if reached is not None:
-            nxt = nxt.join(reached.select(*key_cols, "node"), key_cols + ["node"], "left_anti")
+        if layers:
+            seen = layers[0].select(*key_cols, "node")
+            for layer in layers[1:]:
+                seen = seen.unionByName(layer.select(*key_cols, "node"))
+            nxt = nxt.join(seen, key_cols + ["node"], "left_anti")
         nxt = nxt.checkpoint()
         if nxt.isEmpty():
             break
-        layer = nxt.select(*key_cols, "node", F.lit(depth).alias("depth"))
-        reached = layer if reached is None else reached.unionByName(layer)
-        reached = reached.checkpoint()
+        layers.append(nxt.withColumn("depth", F.lit(depth)))
         frontier = nxt
-    if reached is None:
+    if not layers:
         return starts.select(*key_cols, "node").limit(0).withColumn("depth", F.lit(0))
-    return reached
+    out = layers[0].select(*key_cols, "node", "depth")
+    for layer in layers[1:]:
+        out = out.unionByName(layer.select(*key_cols, "node", "depth"))
+    return out
 
 
 def relation_closure(senses: DataFrame, relations: DataFrame, synsets: DataFrame, max_depth: int = 20) -> DataFrame:

@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.config import broadcast_if_small, is_complete, list_dir, spread
+from termweights.config import is_complete, list_dir, spread
 from termweights.operators import weights as W
 from termweights.operators.lexicon import expand_synonyms, first_sense_synonyms, lemmatize
 from termweights.operators.tagging import coarse_pos, filter_pos, tag_tokens
@@ -211,4 +211,4 @@ def featurize_tagged(items: DataFrame, lexicon: Lexicon, corpus: DataFrame, id_c
 
 
 __all__ = ["FeatureRun", "featurize_pdf_corpus", "featurize_text_table", "featurize_tagged", "pdf_terms",
-           "pdf_word_counts", "tagged_terms", "broadcast_if_small"]
+           "pdf_word_counts", "tagged_terms"]

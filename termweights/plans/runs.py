@@ -20,8 +20,16 @@ from termweights.operators.tagging import parse_tagged as _parse_tagged, tag_acc
 from termweights.plans import pipeline as P
 from termweights.plans import stage_jobs as SJ
 from termweights.sources.pdf import extract_pdf_records, extract_pdf_text, quarantine_rejected, split_records
-from termweights.sources.stage_text import format_stage_lines, parse_stage_lines
+from termweights.sources.stage_text import parse_stage_lines
 from termweights.sources.tables import Lexicon, read_table
+from termweights.plans import reports as RP
+from termweights.operators import relations as RL
+from termweights.operators import classify as CL
+from termweights.operators import similarity as SM
+from termweights.operators import sketches as SK
+from termweights.plans import stores as ST
+from termweights.sources import outputs as OUT
+from termweights.streaming import streams as SS
 
 DOC = "doc_name"
 
@@ -273,7 +281,6 @@ def vocabulary_of_pdf_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- reports ------------------------------------------------------------------------------------
 
-from termweights.plans import reports as RP  # noqa: E402
 
 
 def top_terms_per_document(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,7 +335,6 @@ def term_trends_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- lexicon enrichment of the vocabulary -------------------------------------------------------
 
-from termweights.operators import relations as RL  # noqa: E402
 
 
 def _matched(spark, folder):
@@ -433,9 +439,6 @@ def category_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- estimates, similarity, clusters, classifier ------------------------------------------------
 
-from termweights.operators import classify as CL  # noqa: E402
-from termweights.operators import similarity as SM  # noqa: E402
-from termweights.operators import sketches as SK  # noqa: E402
 
 
 def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,9 +493,6 @@ def quality_classifier_on_tfidf(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- outputs, stores and restarts ---------------------------------------------------------------
 
-from termweights.plans import stores as ST  # noqa: E402
-from termweights.sources import outputs as OUT  # noqa: E402
-from termweights.sources.stage_text import read_stage_text  # noqa: E402
 
 
 def write_stage_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -548,7 +548,6 @@ def resume_featurize_after_stop(spark: SparkSession, folder: str, stop_after: st
 
 # ---- streams over the PDF records ---------------------------------------------------------------
 
-from termweights.streaming import streams as SS  # noqa: E402
 
 
 def _stream(spark, folder):

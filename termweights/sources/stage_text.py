@@ -59,7 +59,9 @@ def parse_stage_lines(lines: DataFrame, layout: str, line_col: str = "line") ->
     parsed = lines.select(line.alias("line"), ok.alias("_ok"), *cols)
     parsed = parsed.withColumn("_ok", F.col("_ok") & F.coalesce(typed_ok, F.lit(False)))
     fields = [c for c in parsed.columns if c not in ("line", "_ok")]
-    valid = parsed.where("_ok").select(*fields)
+    # Stating every field non-null here keeps later joins from adding different inferred filters to
+    # different branches, so branches that reuse these rows stay identical and share one exchange.
+    valid = parsed.where(F.col("_ok") & F.col("doc_name").isNotNull() & F.col("term").isNotNull()).select(*fields)
     rejected = parsed.where(~F.col("_ok")).select("line")
     return valid, rejected
 
