@@ -48,7 +48,7 @@ def cosine_pairs(scores: DataFrame, threshold: float = 0.5, doc_col: str = "doc_
 
 
 def nearest_neighbours(scores: DataFrame, k: int = 5, doc_col: str = "doc_name",
-                       thresholds: tuple[float, ...] = (0.5, 0.2, 0.05)) -> DataFrame:
+                       thresholds: tuple[float, ...] = (0.5, 0.2)) -> DataFrame:
     """``doc, rank, neighbor, cosine``: each document's ``k`` most similar others (ties by name),
     padded with cosine-0 documents in name order when fewer than ``k`` share a weighted term.
 
@@ -65,11 +65,10 @@ def nearest_neighbours(scores: DataFrame, k: int = 5, doc_col: str = "doc_name",
         l = pre.select(F.col(doc_col).alias("doc_a"), "term").join(open_docs, "doc_a", "left_semi")
         r = pre.select(F.col(doc_col).alias("doc_b"), "term")
         cand = l.join(r, "term").where(F.col("doc_a") != F.col("doc_b")).select("doc_a", "doc_b").distinct()
-        hits = _exact_cosine(cand, vec, doc_col).where(F.col("cosine") >= t - 1e-12)
-        counts = hits.groupBy("doc_a").agg(F.count(F.lit(1)).alias("c"))
-        closed = counts.where(F.col("c") >= k).select("doc_a").checkpoint()
+        hits = _exact_cosine(cand, vec, doc_col).where(F.col("cosine") >= t - 1e-12).checkpoint()
+        closed = hits.groupBy("doc_a").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= k).select("doc_a")
         done.append(hits.join(closed, "doc_a", "left_semi").withColumn("rank", F.row_number().over(rw))
-                    .where(F.col("rank") <= k).checkpoint())
+                    .where(F.col("rank") <= k))
         open_docs = open_docs.join(closed, "doc_a", "left_anti").checkpoint()
         if open_docs.isEmpty():
             break
