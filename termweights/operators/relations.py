@@ -2,9 +2,9 @@
 
 Corpus terms (any number) are matched against the lexicon with size-checked broadcast joins, so a
 large vocabulary is never shuffled for a lookup. Graph walks (ancestors, parts, wholes) run over the
-lexicon graph, whose size is fixed, as breadth-first rounds of joins: each round joins the frontier
-to the edges, removes already reached nodes with an anti join and checkpoints the result, so cycles
-end the walk and every reached node is kept once at its least depth.
+lexicon graph, whose size is fixed, by min-plus path doubling: each round joins the table of least
+hop counts with itself, so cycles end the walk, every reached node is kept once at its least depth,
+and twenty hops take five rounds.
 """
 
 from __future__ import annotations
@@ -100,41 +100,51 @@ def related_terms_one_hop(senses: DataFrame, relations: DataFrame, synsets: Data
     return j.select("term", "synset_id", "rel", "target", target_word.alias("target_word")).distinct()
 
 
+def hop_distances(edges: DataFrame, max_depth: int | None = 20, match: tuple[str, ...] = ()) -> DataFrame:
+    """``match..., src, dst, depth``: least number of hops (1..max_depth) between every pair of
+    lexicon nodes joined by a path, by min-plus path doubling.
+
+    Round r composes the table with itself, so after r rounds every path of up to 2**r hops is
+    covered with its least length: 20 hops take five rounds instead of twenty. ``max_depth=None``
+    doubles until the table stops changing. The graph is the fixed lexicon, so the table is bounded
+    by the lexicon's size times its depth; each round is checkpointed to the shared folder.
+    """
+    m = list(match)
+    d = edges.select(*m, "src", "dst").distinct().withColumn("depth", F.lit(1)).checkpoint()
+    span = 1
+    while max_depth is None or span < max_depth:
+        a, b = d.alias("a"), d.alias("b")
+        cond = [F.col("a.dst") == F.col("b.src")] + [F.col(f"a.{c}") == F.col(f"b.{c}") for c in m]
+        comp = a.join(b, cond).select(*[F.col(f"a.{c}").alias(c) for c in m], F.col("a.src").alias("src"),
+                                      F.col("b.dst").alias("dst"), (F.col("a.depth") + F.col("b.depth")).alias("depth"))
+        if max_depth is not None:
+            comp = comp.where(F.col("depth") <= max_depth)
+        new = d.unionByName(comp).groupBy(*m, "src", "dst").agg(F.min("depth").alias("depth")).checkpoint()
+        span *= 2
+        changed = max_depth is not None or new.join(d, [*m, "src", "dst", "depth"], "left_anti").limit(1).count() > 0
+        d = new
+        if not changed:
+            break
+    return d
+
+
 def walk(starts: DataFrame, edges: DataFrame, max_depth: int | None = 20, keys: tuple[str, ...] = ("start",),
          match: tuple[str, ...] = ()) -> DataFrame:
-    """Breadth-first walk: ``keys..., node, depth`` for every node reachable in 1..max_depth hops.
+    """``keys..., node, depth`` for every node reachable in 1..max_depth hops from a start node.
 
     ``starts`` has ``keys`` and ``node``; ``edges`` has ``src``, ``dst`` and the ``match`` columns,
     which must equal the same columns of ``starts`` (for example the kind of part). Each node appears
     once per key at its least depth; a start node on a cycle can reach itself. ``max_depth=None``
-    walks until no new node is reached. Each round is checkpointed to the shared folder.
+    follows paths of any length.
     """
     key_cols = list(keys)
-    e = edges.select("src", "dst", *match).distinct()
-    frontier = starts.select(*key_cols, *[c for c in match if c not in key_cols], "node").distinct().checkpoint()
-    layers: list[DataFrame] = []
-    depth = 0
-    while max_depth is None or depth < max_depth:
-        depth += 1
-        cond = [frontier["node"] == e["src"]] + [frontier[c] == e[c] for c in match]
-        nxt = frontier.join(e, cond).select(*[frontier[c] for c in key_cols], *[frontier[c] for c in match if c not in key_cols],
-                                            e["dst"].alias("node")).distinct()
-        if layers:
-            seen = layers[0].select(*key_cols, "node")
-            for layer in layers[1:]:
-                seen = seen.unionByName(layer.select(*key_cols, "node"))
-            nxt = nxt.join(seen, key_cols + ["node"], "left_anti")
-        nxt = nxt.checkpoint()
-        if nxt.isEmpty():
-            break
-        layers.append(nxt.withColumn("depth", F.lit(depth)))
-        frontier = nxt
-    if not layers:
-        return starts.select(*key_cols, "node").limit(0).withColumn("depth", F.lit(0))
-    out = layers[0].select(*key_cols, "node", "depth")
-    for layer in layers[1:]:
-        out = out.unionByName(layer.select(*key_cols, "node", "depth"))
-    return out
+    dist = hop_distances(edges, max_depth, match).select(
+        *[F.col(c).alias(f"_m_{c}") for c in match], F.col("src").alias("_src"), F.col("dst").alias("node"),
+        F.col("depth").alias("_depth"))
+    s = starts.select(*key_cols, *[c for c in match if c not in key_cols], F.col("node").alias("_from")).distinct()
+    cond = [F.col("_from") == F.col("_src")] + [F.col(c) == F.col(f"_m_{c}") for c in match]
+    j = s.join(dist, cond).select(*key_cols, "node", "_depth")
+    return j.groupBy(*key_cols, "node").agg(F.min("_depth").cast("int").alias("depth"))
 
 
 def relation_closure(senses: DataFrame, relations: DataFrame, synsets: DataFrame, max_depth: int = 20) -> DataFrame:
