@@ -41,3 +41,8 @@ def in_ascii_range(token: Column) -> Column:
 def strip_marker(word: Column) -> Column:
     """Lower-case a lexicon member and remove a trailing adjective marker."""
     return F.lower(F.regexp_replace(word, ADJECTIVE_MARKER, ""))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweights.config import new_run_dir
+from termweights.functions.text import utc_date
 from termweights.operators import text as TX
 from termweights.operators import weights as W
 from termweights.operators.lexicon import first_sense_synonyms as _first_sense, lemmatize as _lemmatize
@@ -591,7 +592,7 @@ def stream_new_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:
     log = SS.Changelog(spark, f"{out}/rows", ["term"])
     SS.run_to_end(terms.groupBy("term").agg(F.min("modified_at").alias("first_seen")), log, f"{out}/checkpoint")
     firsts = log.latest()
-    return firsts.groupBy(F.to_date("first_seen").alias("day")).agg(F.count(F.lit(1)).alias("new_terms"))
+    return firsts.groupBy(utc_date(F.col("first_seen")).alias("day")).agg(F.count(F.lit(1)).alias("new_terms"))
 
 
 def stream_incremental_tfidf(spark: SparkSession, folder: str) -> DataFrame:
