@@ -74,3 +74,32 @@ def test_streams_across_restart_equal_batch(spark, scratch):
     want = pdf.groupBy(F.window("modified_at", "1 hour").start.alias("h")).agg(F.count(F.lit(1)).alias("c"), F.sum("length").alias("b"))
     assert got_hours == {r.h: (r.c, r.b) for r in want.collect()}
     assert W is not None
+
+
+def test_dedupe_and_new_terms_streams_match_batch(spark, scratch):
+    import hashlib
+    from collections import defaultdict
+    import pyarrow.parquet as pq
+    from termweights.plans import runs
+    folder = _folder()
+    rows = pq.read_table(os.path.join(folder, "pdf_files.parquet")).to_pylist()
+    want = defaultdict(list)
+    for r in rows:
+        want[(r["doc_name"], hashlib.sha256(bytes(r["content"][: r["length"]])).hexdigest())].append(r)
+    got = runs.stream_dedupe_records(spark, folder).collect()
+    assert len(got) == len(want)
+    by = {(r.doc_name, r.length, r.first_modified_at, r.copies) for r in got}
+    import datetime as dt
+
+    def naive(t):
+        return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+    assert by == {(k[0], v[0]["length"], naive(min(x["modified_at"] for x in v)), len(v)) for k, v in want.items()}
+    pdf = read_table(spark, folder, "pdf_files")
+    stop, tags, lex = read_table(spark, folder, "stop_words"), read_table(spark, folder, "word_tags"), Lexicon.from_folder(spark, folder)
+    from termweights.sources.pdf import extract_pdf_records, split_records
+    from termweights.functions.text import utc_date
+    acc, _ = split_records(extract_pdf_records(pdf, None, ("doc_name", "modified_at")))
+    firsts = P.pdf_terms(acc, stop, tags, lex, keep=("modified_at",)).groupBy("term").agg(F.min("modified_at").alias("f"))
+    batch = firsts.groupBy(utc_date(F.col("f")).alias("day")).agg(F.count(F.lit(1)).alias("new_terms"))
+    assert sorted(map(tuple, runs.stream_new_terms_by_day(spark, folder).collect())) == sorted(map(tuple, batch.collect()))
