@@ -7,6 +7,7 @@ is a map-side join with no shuffle of the tokens.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def tag_tokens(tokens: DataFrame, word_tags: DataFrame, token_col: str = "token"
     return out.withColumn("tag", F.coalesce("_t1", "_t2", F.lit(DEFAULT_TAG))).drop("_w1", "_t1", "_w2", "_t2")
 
 
+def tag_tokens_with(tokens: DataFrame, tagger, token_col: str = "token") -> DataFrame:
+    """Add ``tag`` from a caller's model: ``tagger`` maps a pandas Series of tokens to a Series of
+    tags. It runs as an Arrow-batched pandas UDF, once per batch, never once per row."""
+    @F.pandas_udf("string")
+    def _tag(col: pd.Series) -> pd.Series:
+        return pd.Series(tagger(col), index=col.index).astype("object")
+
+    return tokens.withColumn("tag", _tag(F.col(token_col)))
+
+
 def tag_pos(tokens: DataFrame, word_tags: DataFrame, token_col: str = "token") -> DataFrame:
     """``token, tag`` for every distinct token value."""
     distinct = tokens.select(F.col(token_col).alias("token")).distinct()

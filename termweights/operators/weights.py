@@ -46,6 +46,11 @@ def document_frequency(kept: DataFrame, doc_col: str = "doc_id") -> DataFrame:
     return kept.where(F.col("n") > 0).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
+def term_frequency(kept: DataFrame) -> DataFrame:
+    """Add ``tf = n / doc_len`` in doubles."""
+    return kept.withColumn("tf", F.col("n").cast("double") / F.col("doc_len").cast("double"))
+
+
 def check_n_docs(n_docs) -> None:
     if n_docs is not None and not isinstance(n_docs, Column):
         if isinstance(n_docs, bool) or int(n_docs) != n_docs or n_docs < 1:

@@ -55,3 +55,15 @@ def test_tag_lookup_exact_then_lower_then_default(spark):
     got = {r.token: r.tag for r in tag_tokens(toks, tags).collect()}
     assert got == {"Rome": "NNP", "ROME": "NN", "Run": "NN", "zzz": "NN"}
     assert {r.word: r.tag for r in best_tags(tags).collect()}["run"] == "NN"
+
+
+def test_stopword_file_and_caller_tagger(spark, scratch):
+    from termweights.operators.tagging import tag_tokens_with
+    from termweights.sources.stopwords import read_stopwords
+    path = f"{scratch}/stop.txt"
+    with open(path, "w") as f:
+        f.write("The\nthe\n\nabout \n")
+    assert sorted(r.word for r in read_stopwords(spark, path).collect()) == ["about ", "the"]
+    toks = spark.createDataFrame([("Spark",), ("runs",)], "token string")
+    got = {r.token: r.tag for r in tag_tokens_with(toks, lambda s: s.str.endswith("s").map({True: "VBZ", False: "NNP"})).collect()}
+    assert got == {"Spark": "NNP", "runs": "VBZ"}
