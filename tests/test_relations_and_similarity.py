@@ -132,3 +132,31 @@ def test_estimates_within_bounds(spark):
     for r in SK.approx_length_quantiles(kept.select("doc_name", "doc_len").distinct()).collect():
         ranks = [i for i, v in enumerate(lens) if v == r.value_est]
         assert ranks and min(abs(i - r.q * len(lens)) for i in ranks) <= 0.01 * len(lens) + 1
+
+
+def test_synonym_components_match_union_find(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    senses = read_table(spark, folder, "lexicon_senses")
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_synset = defaultdict(list)
+    for r in senses.collect():
+        find(r.lemma)
+        by_synset[r.synset_id].append(r.lemma)
+    for lemmas in by_synset.values():
+        for other in lemmas[1:]:
+            a, b = find(lemmas[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = defaultdict(list)
+    for x in parent:
+        groups[find(x)].append(x)
+    want = {x: (min(g), len(g)) for g in groups.values() for x in g}
+    got = {r.lemma: (r.component, r.size) for r in RL.synonym_components(senses).collect()}
+    assert got == want
