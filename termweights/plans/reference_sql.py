@@ -368,3 +368,31 @@ SELECT doc_a AS doc_name, CAST(rk AS INTEGER) AS rank, doc_b AS neighbor, cosine
 DOCUMENT_FREQUENCY_ESTIMATE_SQL = "WITH" + _KEPT + "SELECT term, df AS df_est FROM dfs"
 
 TOP_TERMS_BY_DF_SQL = "WITH" + _KEPT + "SELECT term, df AS df_est FROM dfs ORDER BY df DESC, term LIMIT 100"
+
+CONCEPT_ROLLUP_SQL = "WITH RECURSIVE" + _MATCHED + r""",
+hyper AS (SELECT * FROM rels WHERE rel IN ('hypernym', 'instance_hypernym')),
+first_hop AS (
+  SELECT DISTINCT s.term, r.dst AS node FROM senses s JOIN hyper r ON r.src = s.synset_id
+  WHERE r.src_word = 0 OR r.src_word = s.word_no
+),
+walk(term, node, depth) AS (
+  SELECT term, node, 1 FROM first_hop
+  UNION
+  SELECT w.term, r.dst, w.depth + 1 FROM walk w JOIN hyper r ON r.src = w.node AND r.src_word = 0 WHERE w.depth < 20
+),
+concepts AS (SELECT term, synset_id AS concept FROM senses UNION SELECT term, node FROM walk)
+SELECT k.doc_name, c.concept, CAST(sum(k.n) AS BIGINT) AS n, CAST(count(*) AS BIGINT) AS terms
+FROM kept k JOIN concepts c USING (term) GROUP BY ALL"""
+
+INHERITED_PARTS_SQL = "WITH RECURSIVE" + _MATCHED + r""",
+hyp AS (SELECT src, dst FROM rels WHERE rel = 'hypernym'),
+nstart AS (SELECT DISTINCT term, synset_id AS node FROM senses WHERE synset_pos = 'n'),
+anc(term, node) AS (SELECT term, node FROM nstart UNION SELECT a.term, h.dst FROM anc a JOIN hyp h ON h.src = a.node),
+mer AS (SELECT src, dst, replace(rel, '_meronym', '') AS kind FROM rels
+        WHERE rel IN ('part_meronym', 'member_meronym', 'substance_meronym')),
+parts(term, kind, node, depth) AS (
+  SELECT a.term, m.kind, m.dst, 1 FROM anc a JOIN mer m ON m.src = a.node
+  UNION
+  SELECT p.term, p.kind, m.dst, p.depth + 1 FROM parts p JOIN mer m ON m.src = p.node AND m.kind = p.kind WHERE p.depth < 20
+)
+SELECT DISTINCT term, kind, node AS part FROM parts"""

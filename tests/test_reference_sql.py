@@ -49,6 +49,8 @@ CASES = {
     "category_profiles": (runs.category_profiles, R.CATEGORY_PROFILES_SQL),
     "relation_closure": (runs.relation_closure, R.CLOSURE_SQL),
     "transitive_wholes": (runs.transitive_wholes, R.WHOLES_SQL),
+    "concept_rollup_counts": (runs.concept_rollup_counts, R.CONCEPT_ROLLUP_SQL),
+    "inherited_parts": (runs.inherited_parts, R.INHERITED_PARTS_SQL),
     "document_similarity_pairs": (runs.document_similarity_pairs, R.COSINE_PAIRS_SQL),
     "similar_documents_top5": (runs.similar_documents_top5, R.NEIGHBOURS_SQL),
     "approx_document_frequency": (runs.approx_document_frequency, R.DOCUMENT_FREQUENCY_ESTIMATE_SQL),
