@@ -596,15 +596,9 @@ def stream_new_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_incremental_tfidf(spark: SparkSession, folder: str) -> DataFrame:
-    """TF-IDF of the whole corpus kept current from streamed counts and the document count so far."""
+    """TF-IDF of the whole corpus, rewritten after every micro-batch of arriving PDF records."""
     _, stop, tags, lex = _pdf_inputs(spark, folder)
     out = new_run_dir(spark, "stream-tfidf")
-    stream = _stream(spark, folder)
-    terms, _ = SS.term_counts_stream(stream, stop, tags, lex)
-    counts = SS.Changelog(spark, f"{out}/counts", [DOC, "term"])
-    names = SS.Changelog(spark, f"{out}/names", [DOC])
-    SS.run_to_end(terms.groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n")), counts, f"{out}/checkpoint-counts")
-    SS.run_to_end(stream.groupBy(DOC).agg(F.count(F.lit(1)).alias("records")), names, f"{out}/checkpoint-names")
-    current = counts.latest()
-    return W.score_corpus(current, DOC, 0.04, None, names.latest()).select(
-        DOC, "term", "n", "doc_len", "df", "tf", "idf", "tfidf")
+    job = SS.IncrementalScores(spark, out, stop, tags, lex)
+    job.run(_stream(spark, folder), f"{out}/checkpoint")
+    return job.current().select(DOC, "term", "n", "doc_len", "df", "tf", "idf", "tfidf")

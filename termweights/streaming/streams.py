@@ -116,3 +116,48 @@ def term_counts_stream(stream: DataFrame, stopwords, word_tags, lexicon, keep: t
     """``(terms, rejected)``: term occurrences of accepted records and the rejected records."""
     accepted, rejected = split_records(_records(stream))
     return pdf_terms(accepted, stopwords, word_tags, lexicon, keep=keep), rejected.select(DOC, "length", "modified_at", "reason")
+
+
+class IncrementalScores:
+    """TF-IDF of everything streamed so far, rewritten after every micro-batch.
+
+    Each micro-batch's records are parsed once; its term counts and its document names are written
+    as deltas of that epoch (one attempt folder per execution, so a replay never double counts).
+    The current counts are the sum of the newest complete attempt of every epoch; from them and the
+    number of distinct names so far, the batch writes a complete scores snapshot. A new document
+    changes ``n_docs`` and so every score, which is why the snapshot is rewritten whole.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon, cut_percent: float = 0.04):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.stop, self.tags, self.lex, self.cut = stopwords, word_tags, lexicon, cut_percent
+        self.deltas = Changelog(spark, f"{self.root}/deltas", [DOC, "term"])
+        self.scores = Changelog(spark, f"{self.root}/scores", [DOC, "term"])
+
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        from termweights.operators import weights as W
+
+        recs = extract_pdf_records(batch, None, (DOC,)).persist()
+        accepted, _ = split_records(recs)
+        counts = pdf_terms(accepted, self.stop, self.tags, self.lex).groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n"))
+        names = recs.groupBy(DOC).agg(F.count(F.lit(1)).alias("n")).withColumn("term", F.lit(None).cast("string"))
+        self.deltas.write_batch(counts.unionByName(names.select(DOC, "term", "n")), epoch_id)
+        recs.unpersist()
+        rows = self.spark.read.parquet(*self.deltas.complete_paths())
+        current = rows.where(F.col("term").isNotNull()).groupBy(DOC, "term").agg(F.sum("n").alias("n"))
+        corpus = rows.select(DOC)
+        scores = W.score_corpus(current, DOC, self.cut, None, corpus)
+        self.scores.write_batch(scores.select(DOC, "term", "n", "doc_len", "df", "tf", "idf", "tfidf"), epoch_id)
+
+    def run(self, stream: DataFrame, checkpoint: str):
+        q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        return q
+
+    def current(self) -> DataFrame:
+        """The newest complete scores snapshot."""
+        paths = self.scores.complete_paths()
+        if not paths:
+            raise FileNotFoundError(f"{self.root} holds no scores yet")
+        return self.spark.read.parquet(paths[-1]).drop("_epoch")

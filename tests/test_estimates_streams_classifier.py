@@ -103,3 +103,23 @@ def test_dedupe_and_new_terms_streams_match_batch(spark, scratch):
     firsts = P.pdf_terms(acc, stop, tags, lex, keep=("modified_at",)).groupBy("term").agg(F.min("modified_at").alias("f"))
     batch = firsts.groupBy(utc_date(F.col("f")).alias("day")).agg(F.count(F.lit(1)).alias("new_terms"))
     assert sorted(map(tuple, runs.stream_new_terms_by_day(spark, folder).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_incremental_scores_equal_batch_after_every_file(spark, scratch):
+    folder = _folder()
+    pdf = read_table(spark, folder, "pdf_files")
+    stop, tags, lex = read_table(spark, folder, "stop_words"), read_table(spark, folder, "word_tags"), Lexicon.from_folder(spark, folder)
+    landing = f"{scratch}/landing"
+    parts = pdf.withColumn("_part", F.pmod(F.xxhash64("doc_name", "modified_at"), F.lit(3)))
+    for i in range(3):
+        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{landing}/part={i}")
+    job = SS.IncrementalScores(spark, f"{scratch}/scores", stop, tags, lex)
+    job.run(SS.read_pdf_stream(spark, f"{landing}/part=*", pdf.schema, max_files_per_trigger=1), f"{scratch}/ck")
+    assert len(job.scores.complete_paths()) == 3
+    want, _ = P.featurize_pdf_corpus(spark, pdf, stop, tags, lex, f"{scratch}/batch")
+    cols = ["doc_name", "term", "n", "doc_len", "df", "tf", "idf", "tfidf"]
+    got = sorted(map(tuple, job.current().select(*cols).collect()))
+    exp = sorted(map(tuple, want.select(*cols).collect()))
+    assert len(got) == len(exp)
+    for a, b in zip(got, exp):
+        assert a[:5] == b[:5] and all(abs(x - y) < 1e-12 for x, y in zip(a[5:], b[5:]))
