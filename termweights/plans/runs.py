@@ -577,11 +577,9 @@ def stream_pdf_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-document term counts of arriving PDF records; rejects go to a quarantine folder."""
     _, stop, tags, lex = _pdf_inputs(spark, folder)
     out = new_run_dir(spark, "stream-counts")
-    terms, rejected = SS.term_counts_stream(_stream(spark, folder), stop, tags, lex)
-    SS.append_to_end(rejected, f"{out}/quarantine", f"{out}/checkpoint-quarantine")
-    log = SS.Changelog(spark, f"{out}/rows", [DOC, "term"])
-    SS.run_to_end(terms.groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n")), log, f"{out}/checkpoint-counts")
-    return log.latest().select(DOC, "term", "n")
+    job = SS.IncrementalCounts(spark, out, stop, tags, lex)
+    job.run(_stream(spark, folder), f"{out}/checkpoint")
+    return job.current().select(DOC, "term", "n")
 
 
 def stream_new_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:

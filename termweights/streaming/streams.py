@@ -161,3 +161,41 @@ class IncrementalScores:
         if not paths:
             raise FileNotFoundError(f"{self.root} holds no scores yet")
         return self.spark.read.parquet(paths[-1]).drop("_epoch")
+
+
+class IncrementalCounts:
+    """Per-document term counts of streamed PDF records, with rejected records quarantined.
+
+    Each micro-batch is parsed once: its rejects and its term-count deltas are written as attempts
+    of that epoch, so a replayed epoch never double counts, and the current counts are the sum of
+    the newest complete attempt of every epoch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.stop, self.tags, self.lex = stopwords, word_tags, lexicon
+        self.deltas = Changelog(spark, f"{self.root}/deltas", [DOC, "term"])
+        self.quarantine = Changelog(spark, f"{self.root}/quarantine", [DOC])
+
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        recs = extract_pdf_records(batch, None, (DOC, "length", "modified_at")).persist()
+        accepted, rejected = split_records(recs)
+        self.quarantine.write_batch(rejected.select(DOC, "length", "modified_at", "reason"), epoch_id)
+        counts = pdf_terms(accepted, self.stop, self.tags, self.lex).groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n"))
+        self.deltas.write_batch(counts, epoch_id)
+        recs.unpersist()
+
+    def run(self, stream: DataFrame, checkpoint: str):
+        q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        return q
+
+    def current(self) -> DataFrame:
+        paths = self.deltas.complete_paths()
+        if not paths:
+            return self.spark.createDataFrame([], f"{DOC} string, term string, n bigint")
+        return self.spark.read.parquet(*paths).groupBy(DOC, "term").agg(F.sum("n").alias("n"))
+
+    def rejected(self) -> DataFrame:
+        return self.spark.read.parquet(*self.quarantine.complete_paths()).drop("_epoch")

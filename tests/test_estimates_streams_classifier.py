@@ -123,3 +123,18 @@ def test_incremental_scores_equal_batch_after_every_file(spark, scratch):
     assert len(got) == len(exp)
     for a, b in zip(got, exp):
         assert a[:5] == b[:5] and all(abs(x - y) < 1e-12 for x, y in zip(a[5:], b[5:]))
+
+
+def test_incremental_counts_with_quarantine_equal_batch(spark, scratch):
+    folder = _folder()
+    pdf = read_table(spark, folder, "pdf_files")
+    stop, tags, lex = read_table(spark, folder, "stop_words"), read_table(spark, folder, "word_tags"), Lexicon.from_folder(spark, folder)
+    landing = f"{scratch}/landing"
+    parts = pdf.withColumn("_part", F.pmod(F.xxhash64("doc_name", "modified_at"), F.lit(3)))
+    for i in range(3):
+        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{landing}/part={i}")
+    job = SS.IncrementalCounts(spark, f"{scratch}/counts", stop, tags, lex)
+    job.run(SS.read_pdf_stream(spark, f"{landing}/part=*", pdf.schema, max_files_per_trigger=1), f"{scratch}/ck")
+    assert sorted(map(tuple, job.current().collect())) == sorted(map(tuple, P.pdf_word_counts(pdf, stop, tags, lex).collect()))
+    from termweights.sources.pdf import quarantine_rejected
+    assert job.rejected().count() == quarantine_rejected(pdf).count()
