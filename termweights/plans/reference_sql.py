@@ -396,3 +396,12 @@ parts(term, kind, node, depth) AS (
   SELECT p.term, p.kind, m.dst, p.depth + 1 FROM parts p JOIN mer m ON m.src = p.node AND m.kind = p.kind WHERE p.depth < 20
 )
 SELECT DISTINCT term, kind, node AS part FROM parts"""
+
+MALFORMED_COUNT_LINES_SQL = r"""
+SELECT line FROM count_lines
+WHERE line IS NULL OR NOT regexp_full_match(line, '([^\t@]+)@([^\t]+)\t([0-9]+)')
+   OR TRY_CAST(regexp_extract(line, '\t([0-9]+)$', 1) AS BIGINT) IS NULL"""
+
+MALFORMED_SCORE_LINES_SQL = r"""
+SELECT line FROM score_lines
+WHERE line IS NULL OR NOT regexp_full_match(line, '([^\t@]+)@([^\t]+)\t *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *; *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *')"""

@@ -600,3 +600,13 @@ def stream_incremental_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     job = SS.IncrementalScores(spark, out, stop, tags, lex)
     job.run(_stream(spark, folder), f"{out}/checkpoint")
     return job.current().select(DOC, "term", "n", "doc_len", "df", "tf", "idf", "tfidf")
+
+
+def malformed_count_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the counts folder that the parser rejects, as they are, for repair or reprocessing."""
+    return parse_stage_lines(_lines(spark, folder), "counts")[1]
+
+
+def malformed_score_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the scores folder that the parser rejects, as they are."""
+    return parse_stage_lines(_lines(spark, folder, "score_lines"), "scores")[1]

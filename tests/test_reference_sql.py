@@ -34,6 +34,8 @@ CASES = {
     "first_sense_synonyms": (runs.first_sense_synonyms, R.FIRST_SENSE_SYNONYMS_SQL),
     "top_terms_per_document": (runs.top_terms_per_document, R.TOP_TERMS_SQL),
     "lemmatize": (runs.lemmatize, R.LEMMAS_SQL),
+    "malformed_count_lines": (runs.malformed_count_lines, R.MALFORMED_COUNT_LINES_SQL),
+    "malformed_score_lines": (runs.malformed_score_lines, R.MALFORMED_SCORE_LINES_SQL),
     "expand_synonyms": (runs.expand_synonyms, R.EXPANDED_OCCURRENCES_SQL),
     "term_counts": (runs.term_counts, R.TAGGED_TERM_COUNTS_SQL),
     "featurize_tagged_texts": (runs.featurize_tagged_texts, R.TAGGED_SCORES_SQL),
