@@ -43,16 +43,37 @@ class Changelog:
         path = f"{self.root}/epoch={epoch_id:012d}/attempt-{uuid.uuid4().hex[:12]}"
         batch.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.parquet(path)
 
+    def _newest_complete(self, folder: str) -> str | None:
+        done = [a for a in list_dir(self.spark, folder) if is_complete(self.spark, f"{folder}/{a}")]
+        return f"{folder}/{done[-1]}" if done else None
+
     def complete_paths(self) -> list[str]:
-        paths = []
-        for ep in list_dir(self.spark, self.root):
-            if not ep.startswith("epoch="):
-                continue
-            done = [a for a in list_dir(self.spark, f"{self.root}/{ep}") if is_complete(self.spark, f"{self.root}/{ep}/{a}")]
-            if done:
-                paths.append(f"{self.root}/{ep}/{done[-1]}")
+        """Newest complete base (if any), then the newest complete attempt of every later epoch."""
+        names = list_dir(self.spark, self.root)
+        paths, start = [], -1
+        for b in reversed([n for n in names if n.startswith("base=")]):
+            found = self._newest_complete(f"{self.root}/{b}")
+            if found:
+                paths, start = [found], int(b.split("=")[1])
+                break
+        for ep in names:
+            if ep.startswith("epoch=") and int(ep.split("=")[1]) > start:
+                found = self._newest_complete(f"{self.root}/{ep}")
+                if found:
+                    paths.append(found)
         return paths
 
+    def compact(self, combine) -> None:
+        """Fold every complete epoch into a new base version: ``combine`` reduces the rows (for
+        example a sum per key). Earlier folders stay; readers start from the newest base."""
+        paths = self.complete_paths()
+        if len(paths) < 2:
+            return
+        rows = self.spark.read.parquet(*paths)
+        last = rows.agg(F.max("_epoch")).collect()[0][0]
+        folded = combine(rows.drop("_epoch")).withColumn("_epoch", F.lit(last).cast("long"))
+        folded.write.parquet(f"{self.root}/base={last:012d}/attempt-{uuid.uuid4().hex[:12]}")
+
     def latest(self, schema: str | None = None) -> DataFrame:
         paths = self.complete_paths()
         if not paths:
@@ -128,8 +149,9 @@ class IncrementalScores:
     changes ``n_docs`` and so every score, which is why the snapshot is rewritten whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon, cut_percent: float = 0.04):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon, cut_percent: float = 0.04,
+                 compact_every: int = 10):
+        self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
         self.stop, self.tags, self.lex, self.cut = stopwords, word_tags, lexicon, cut_percent
         self.deltas = Changelog(spark, f"{self.root}/deltas", [DOC, "term"])
         self.scores = Changelog(spark, f"{self.root}/scores", [DOC, "term"])
@@ -143,6 +165,8 @@ class IncrementalScores:
         names = recs.groupBy(DOC).agg(F.count(F.lit(1)).alias("n")).withColumn("term", F.lit(None).cast("string"))
         self.deltas.write_batch(counts.unionByName(names.select(DOC, "term", "n")), epoch_id)
         recs.unpersist()
+        if epoch_id and epoch_id % self.compact_every == 0:
+            self.deltas.compact(lambda r: r.groupBy(DOC, "term").agg(F.sum("n").alias("n")))
         rows = self.spark.read.parquet(*self.deltas.complete_paths())
         current = rows.where(F.col("term").isNotNull()).groupBy(DOC, "term").agg(F.sum("n").alias("n"))
         corpus = rows.select(DOC)
@@ -171,8 +195,8 @@ class IncrementalCounts:
     the newest complete attempt of every epoch.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon, compact_every: int = 10):
+        self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
         self.stop, self.tags, self.lex = stopwords, word_tags, lexicon
         self.deltas = Changelog(spark, f"{self.root}/deltas", [DOC, "term"])
         self.quarantine = Changelog(spark, f"{self.root}/quarantine", [DOC])
@@ -184,6 +208,8 @@ class IncrementalCounts:
         counts = pdf_terms(accepted, self.stop, self.tags, self.lex).groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n"))
         self.deltas.write_batch(counts, epoch_id)
         recs.unpersist()
+        if epoch_id and epoch_id % self.compact_every == 0:
+            self.deltas.compact(lambda r: r.groupBy(DOC, "term").agg(F.sum("n").alias("n")))
 
     def run(self, stream: DataFrame, checkpoint: str):
         q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)

@@ -133,8 +133,9 @@ def test_incremental_counts_with_quarantine_equal_batch(spark, scratch):
     parts = pdf.withColumn("_part", F.pmod(F.xxhash64("doc_name", "modified_at"), F.lit(3)))
     for i in range(3):
         parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{landing}/part={i}")
-    job = SS.IncrementalCounts(spark, f"{scratch}/counts", stop, tags, lex)
+    job = SS.IncrementalCounts(spark, f"{scratch}/counts", stop, tags, lex, compact_every=2)
     job.run(SS.read_pdf_stream(spark, f"{landing}/part=*", pdf.schema, max_files_per_trigger=1), f"{scratch}/ck")
     assert sorted(map(tuple, job.current().collect())) == sorted(map(tuple, P.pdf_word_counts(pdf, stop, tags, lex).collect()))
+    assert len(job.deltas.complete_paths()) == 1  # epochs 0..2 folded into one base at epoch 2
     from termweights.sources.pdf import quarantine_rejected
     assert job.rejected().count() == quarantine_rejected(pdf).count()
