@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm import (byte_bpe, exact_dedup, inner_product_search, mixing, passage_dedup, quality_model, secret_scan,
-                              token_count)
+from termweights.llm import (byte_bpe, exact_dedup, inner_product_search, line_dedup, mixing, near_duplicates, passage_dedup,
+                             quality_model, secret_scan, token_count)
 from termweights.llm.shared import stored
 from termweights.sources.tables import read_table
 
@@ -32,6 +32,20 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to, and which document stays."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    return near_duplicates.near_duplicates(docs).select(
+        F.col("id").alias("doc_id"), "class_id", "class_size", "kept")
+
+
+def line_dedup_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document nearly repeat earlier ones, and a digest of what stays."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    return line_dedup.remove_copied_lines(docs).select(
+        F.col("id").alias("doc_id"), "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the sources takes from each document."""
     docs = read_table(spark, folder, "documents")

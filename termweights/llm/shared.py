@@ -69,6 +69,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def long_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Lists of 64-bit numbers that lie one behind the other in ``values``."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.ascontiguousarray(values).view(np.int64)))
+
+
+def text_mark(column: str) -> F.Column:
+    """A hash of a text; with the id it names a row even where ids are null or repeat."""
+    return F.xxhash64(F.coalesce(column, F.lit("")))
+
+
 def nulls_last(column: str) -> F.Column:
     """Sort key that puts null ids behind all others."""
     return F.coalesce(F.col(column), F.lit(2**63 - 1))
