@@ -2,8 +2,8 @@
 
 Sets that share a band value are candidates. A group of near copies shares many values, so candidates
 are not paired all with all: first every set meets one set in the middle of each band value, and the
-links found so far are joined to components. Only sets of different components are paired after that,
-and only where their sizes and the elements that no other set has leave room for the similarity.
+links found so far are joined to components. Only sets of different components are compared after that,
+in chunks, and only where their sizes and the elements that no other set has leave room for the similarity.
 """
 
 from __future__ import annotations
@@ -17,19 +17,42 @@ from termweights.llm.components import connected
 from termweights.llm.shared import small_side, stored
 
 
+#: Sets that lie side by side in one row while others are compared with them.
+CHUNK = 64
+
+
+def _similar(common: F.Column, sizes: F.Column, least: float) -> F.Column:
+    """Whether sets with so many common elements and such a sum of sizes reach the similarity."""
+    return common * (1 + least) >= sizes * least - 1e-6
+
+
 def _links(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose sets have a Jaccard similarity of ``least`` or more."""
     one = sets.select(F.col("key").alias("a"), F.col("elements").alias("left"))
     two = sets.select(F.col("key").alias("b"), F.col("elements").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(one, "a").join(two, "b")
-            .where(both >= least * (F.size("left") + F.size("right") - both)).select("a", "b"))
+    return pairs.join(one, "a").join(two, "b").where(_similar(both, F.size("left") + F.size("right"), least)).select("a", "b")
+
+
+def _links_between_parts(rest: DataFrame, least: float) -> DataFrame:
+    """Links between sets of one band but different parts.
+
+    The sets of a band are laid into chunks, and each set is compared with whole chunks, so no row is
+    made for a pair unless it is a link. ``rest`` has band, size (sets of the band), key, root, n,
+    common and elements.
+    """
+    chunk = F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / CHUNK))
+    chunks = stored(rest.groupBy("band", chunk.alias("chunk")).agg(F.collect_list(
+        F.struct("key", "root", "n", "common", "elements")).alias("others")).select("band", "others"), "band-chunks")
 
+    def linked(other: F.Column) -> F.Column:
+        sizes = F.col("n") + other["n"]
+        return ((F.col("key") < other["key"]) & (F.col("root") != other["root"])
+                & _similar(F.least("common", other["common"]), sizes, least)
+                & _similar(F.size(F.array_intersect("elements", other["elements"])), sizes, least))
 
-def _roomy(a: str, b: str, least: float) -> F.Column:
-    """Whether two sets can be similar, by their sizes and the elements that others share."""
-    most = F.least(F.col(f"{a}.common"), F.col(f"{b}.common"))
-    return most * (1 + least) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * least - 1e-6
+    found = F.transform(F.filter("others", linked), lambda other: other["key"])
+    return rest.join(chunks, "band").select(F.col("key").alias("a"), F.explode(found).alias("b"))
 
 
 def similar_classes(banded: DataFrame, sets_of: Callable[[DataFrame], DataFrame], least: float = 0.8) -> DataFrame:
@@ -56,21 +79,19 @@ def similar_classes(banded: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
         (-F.col("common") / F.col("n")).alias("rank"), "key", "n", "common")).alias("m"), F.count(F.lit(1)).alias("size"))
     middle = stored(middle.where("size > 1"), "band-middles")
     tested = members.alias("s").join(small_side(middle).alias("c"), "band").where(
-        (F.col("s.key") != F.col("m.key")) & _roomy("s", "m", least))
+        (F.col("s.key") != F.col("m.key"))
+        & _similar(F.least("s.common", "m.common"), F.col("s.n") + F.col("m.n"), least))
     tested = stored(tested.select(F.least("s.key", "m.key").alias("a"), F.greatest("s.key", "m.key").alias("b")).distinct(),
                     "first-pairs")
     links = stored(_links(tested, sets, least), "first-links")
     parts = connected(links)
 
-    grouped = stored(members.join(middle.where("size > 2").select("band"), "band").join(
+    grouped = stored(members.join(middle.where("size > 2").select("band", "size"), "band").join(
         parts.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")), "band-parts")
     open_ = stored(grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                    .where("low < high").select("band"), "open-bands")
-    rest = stored(grouped.join(small_side(open_), "band"), "open-parts")
-    pairs = rest.alias("x").join(rest.alias("y"), "band").where(
-        (F.col("x.key") < F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & _roomy("x", "y", least))
-    pairs = pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
-    more = stored(_links(stored(pairs, "other-pairs"), sets, least), "other-links")
+    rest = stored(grouped.join(small_side(open_), "band").join(sets, "key"), "open-parts")
+    more = stored(_links_between_parts(rest, least), "other-links")
     if more.isEmpty():
         return parts
     return connected(more.unionByName(parts.select(F.col("node").alias("a"), F.col("root").alias("b"))))
