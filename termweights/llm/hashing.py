@@ -87,3 +87,13 @@ def window_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.nd
     row = np.repeat(np.arange(len(counts)), counts)
     first = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(rows[:-1], counts)
     return range_hashes(words, first, first + size), row, first
+
+
+def distinct_elements(row: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes of every row, cut to their upper 40 bits: row, hash and count, in order."""
+    # One sort of whole numbers: the row in the upper bits, the hash in the others.
+    bits = np.uint64(64 - max(1, rows.bit_length()))
+    keys = np.sort((row.astype(np.uint64) << bits) | (hashes >> (np.uint64(64) - bits)))
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    row, elements = (keys[new] >> bits).astype(np.int64), keys[new] & ((np.uint64(1) << bits) - np.uint64(1))
+    return row, elements >> (bits - np.uint64(40)), np.diff(np.append(new, len(keys)))

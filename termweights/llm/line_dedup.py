@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from termweights.llm.hashing import BASE, BASE_INVERSE, IS_SPACE, mix, powers
+from termweights.llm.hashing import BASE, IS_SPACE, distinct_elements, range_hashes
 from termweights.llm.near_duplicates import band_values
 from termweights.llm.shared import long_lists, nulls_last, small_side, stored, text_mark, text_pieces, utf8
 from termweights.llm.similar_sets import similar_classes
 
 SHINGLE = 5
-BANDS, BAND_ROWS = 10, 4
+#: Texts are read in pieces of so many bytes, whose arrays fit a processor's cache.
+PIECE_BYTES = 1 << 18
+BANDS, BAND_ROWS = 16, 6
 REGISTERS = BANDS * BAND_ROWS
 EMPTY = np.uint64(2**64 - 1)
 
@@ -47,24 +49,42 @@ class TextLines:
         solid = np.concatenate([[0], np.cumsum((codes > 32) | ~IS_SPACE[np.minimum(codes, 255)])])
         some = solid[end] > solid[start]
         self.start, self.end, self.row, self.at = start[some], end[some], row[some], at[some]
-        values = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+        values = codes.astype(np.uint64)
+        values += np.uint64(1)
+        values *= np.uint64(0xD6E8FEB86659FD93)
         values ^= values >> np.uint64(32)
-        self.sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(values * powers(BASE, len(codes)), out=self.sums[1:])
-        self.scale = powers(BASE_INVERSE, len(codes) + 1)
+        self.values = values
 
     def keys(self) -> np.ndarray:
         """One hash of each whole line."""
-        return mix((self.sums[self.end] - self.sums[self.start]) * self.scale[self.start])
+        return range_hashes(self.values, self.start, self.end)
 
     def shingles(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in ``lines`` and hash of every shingle; a shorter line is one shingle."""
+        n = len(self.values)
+        hashes = np.zeros(n, np.uint64)
+        some = hashes[:max(0, n - SHINGLE + 1)]
+        for i in range(SHINGLE if len(some) else 0):
+            some *= np.uint64(BASE)
+            some += self.values[i:i + len(some)]
+        _stir(hashes)
         size = self.end[lines] - self.start[lines]
-        counts = np.maximum(size - SHINGLE + 1, 1)
-        of = np.repeat(np.arange(len(lines)), counts)
-        first = np.arange(len(of)) + np.repeat(self.start[lines] - np.cumsum(counts) + counts, counts)
-        last = np.minimum(first + SHINGLE, np.repeat(self.end[lines], counts))
-        return of, mix((self.sums[last] - self.sums[first]) * self.scale[first])
+        short = size < SHINGLE
+        hashes[self.start[lines[short]]] = _stir(range_hashes(self.values, self.start[lines[short]], self.end[lines[short]]))
+        counts = np.where(short, 1, size - SHINGLE + 1)
+        # Lines are in order, so their shingles are too, with gaps at their ends and at other lines.
+        cover = np.zeros(n + 1, np.int8)
+        cover[self.start[lines]] += 1
+        cover[self.start[lines] + counts] -= 1
+        return np.repeat(np.arange(len(lines)), counts), hashes[np.cumsum(cover[:-1], dtype=np.int8).view(bool)]
+
+
+def _stir(hashes: np.ndarray) -> np.ndarray:
+    """Spread the bits of hashes, in place."""
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
 
 
 def line_signatures(of: np.ndarray, hashes: np.ndarray, lines: int) -> np.ndarray:
@@ -88,7 +108,7 @@ def sign_lines(docs: DataFrame) -> DataFrame:
     """All lines of ``docs`` (id, mark, text) but blank ones: id, mark, at (number in the text, from 0),
     key (equal for equal lines) and bands, which only one of several equal lines in a batch has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
+        for piece in text_pieces(batches, max_bytes=PIECE_BYTES):
             lines = TextLines(*utf8(piece.column("text")))
             if not len(lines.row):
                 continue
@@ -107,22 +127,11 @@ def sign_lines(docs: DataFrame) -> DataFrame:
         run, docs.select("id", "mark").schema.add("at", "integer").add("key", "long").add("bands", ArrayType(LongType())))
 
 
-def _line_sets(found: DataFrame) -> DataFrame:
-    """Distinct shingles of chosen lines: ``found`` has text and lines, a list of line numbers."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            lines, wanted = TextLines(*utf8(piece.column("text"))), piece.column("lines")
-            places = np.asarray(wanted.flatten()) + (np.repeat(np.arange(len(wanted)), np.diff(np.asarray(wanted.offsets))) << 32)
-            chosen = np.flatnonzero(np.isin((lines.row << 32) + lines.at, places))
-            of, hashes = lines.shingles(chosen)
-            order = np.lexsort((hashes, of))
-            of, hashes = of[order], hashes[order]
-            new = np.concatenate([[True], (of[1:] != of[:-1]) | (hashes[1:] != hashes[:-1])])[:len(of)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(lines.keys()[chosen].view(np.int64)),
-                 long_lists(hashes[new], np.bincount(of[new], minlength=len(chosen)))], ["key", "elements"])
-
-    return found.select("text", "lines").mapInArrow(run, "key long, elements array<long>")
+def line_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of the distinct shingles of a batch of single lines."""
+    lines = TextLines(data, offsets)
+    of, hashes = lines.shingles(np.arange(len(lines.row)))
+    return distinct_elements(lines.row[of], hashes, len(offsets) - 1)[:2]
 
 
 def remove_copied_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -140,13 +149,16 @@ def remove_copied_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     place = F.struct(nulls_last("id").alias("id"), "mark", "at")
     firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "distinct-lines")
 
-    def sets_of(keys: DataFrame) -> DataFrame:
-        asked = firsts.join(small_side(stored(keys, "candidate-lines")), "key").select("first.*")
-        asked = asked.groupBy("id", "mark").agg(F.collect_list("at").alias("lines")).withColumnRenamed("id", "place")
-        texts = docs.select(nulls_last("id").alias("place"), "mark", "text")
-        return _line_sets(texts.join(small_side(stored(asked, "candidate-places")), ["place", "mark"]))
+    def texts_of(keys: DataFrame) -> DataFrame:
+        asked = firsts.join(small_side(keys), "key").select("first.*", "key")
+        asked = asked.groupBy(F.col("id").alias("place"), "mark").agg(F.collect_list(F.struct("at", "key")).alias("asked"))
+        asked = small_side(stored(asked, "candidate-places"))
+        split = docs.select(nulls_last("id").alias("place"), "mark", F.split("text", "\n").alias("lines"))
+        found = split.join(asked, ["place", "mark"])
+        return found.select(F.explode(F.transform("asked", lambda a: F.struct(
+            a["key"].alias("key"), F.col("lines")[a["at"]].alias("text")))).alias("line")).select("line.*")
 
-    classes = similar_classes(lines.where(F.size("bands") > 0).select("key", "bands"), sets_of, least)
+    classes = similar_classes(lines.where(F.size("bands") > 0).select("key", "bands"), texts_of, line_shingles, least)
     named = stored(firsts.join(small_side(classes.withColumnRenamed("node", "key")), "key", "left")
                    .select("key", "first", "n", F.coalesce("root", "key").alias("root")), "named-lines")
     kept = named.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1").select("root", "keep")
@@ -157,7 +169,7 @@ def remove_copied_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.size(split) - 1)
     left = F.array_join(F.transform(F.array_except(numbers, F.col("gone")), lambda i: split[i]), "\n")
     joined = docs.join(stored(gone, "removed-lines"), (nulls_last("id") == F.col("gone_id")) & (docs.mark == F.col("gone_mark")), "left")
-    solid = F.size(F.filter(F.coalesce(split, F.array().cast("array<string>")), lambda x: x.rlike("[^\\x20\\x09-\\x0D]")))
+    solid = F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D][^\\n]*")), F.lit(0))
     return joined.select(*[F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else docs[c]
                            for c in docs.columns if c != "mark"],
                          solid.cast("long").alias("n_lines"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from termweights.llm.hashing import mix, range_hashes, window_hashes, word_hashes
+from termweights.llm.hashing import distinct_elements, mix, range_hashes, window_hashes, word_hashes
 from termweights.llm.shared import long_lists, nulls_last, small_side, stored, text_mark, text_pieces, utf8
 from termweights.llm.similar_sets import similar_classes
 
@@ -41,13 +41,12 @@ def shingle_counts(words: np.ndarray, rows: np.ndarray, size: int = SHINGLE) ->
     short = np.flatnonzero((n > 0) & (n < size))
     hashes = np.concatenate([hashes, range_hashes(words, rows[short], rows[short + 1])])
     row = np.concatenate([row, short])
-    # One sort of whole numbers: the text's number in the upper bits, the hash in the others.
-    bits = np.uint64(64 - max(1, len(n).bit_length()))
-    keys = np.sort((row.astype(np.uint64) << bits) | (hashes >> (np.uint64(64) - bits)))
-    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-    row, hashes = (keys[new] >> bits).astype(np.int64), keys[new] & ((np.uint64(1) << bits) - np.uint64(1))
-    # Batches differ in the number of texts, so all hashes keep the same upper 40 bits.
-    return row, hashes >> (bits - np.uint64(40)), np.diff(np.append(new, len(keys)))
+    return distinct_elements(row, hashes, len(n))
+
+
+def text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of the distinct shingles of a batch of texts."""
+    return shingle_counts(*word_hashes(data, offsets))[:2]
 
 
 def signatures(row: np.ndarray, elements: np.ndarray, weights: np.ndarray, texts: int,
@@ -107,20 +106,6 @@ def sign_texts(docs: DataFrame) -> DataFrame:
         run, docs.select("id", "mark").schema.add("key", "long").add("bands", ArrayType(LongType())))
 
 
-def _shingle_sets(wanted: DataFrame) -> DataFrame:
-    """Distinct shingles of texts (text, key); rows whose text has another key are left out."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            words, rows = word_hashes(*utf8(piece.column("text")))
-            keys = text_keys(words, rows).view(np.int64)
-            row, elements, _ = shingle_counts(words, rows)
-            sizes = np.bincount(row, minlength=len(keys))
-            mine = pa.array(keys == np.asarray(piece.column("key")))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), long_lists(elements, sizes)], ["key", "elements"]).filter(mine)
-
-    return wanted.select("text", "key").mapInArrow(run, "key long, elements array<long>")
-
-
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Classes of near-duplicate texts.
 
@@ -134,14 +119,13 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     docs = docs.select("id", text_mark("text").alias("mark"), "text")
     signed = stored(sign_texts(docs), "text-signatures")
 
-    def sets_of(keys: DataFrame) -> DataFrame:
-        asked = signed.join(small_side(stored(keys, "candidate-keys")), "key").groupBy("key").agg(
+    def texts_of(keys: DataFrame) -> DataFrame:
+        asked = signed.join(small_side(keys), "key").groupBy("key").agg(
             F.min(F.struct(nulls_last("id").alias("at"), "mark")).alias("row")).select("row.*", "key")
         asked = small_side(stored(asked, "candidate-texts"))
-        found = docs.withColumn("at", nulls_last("id")).join(asked, ["at", "mark"]).select("text", "key")
-        return _shingle_sets(found)
+        return docs.withColumn("at", nulls_last("id")).join(asked, ["at", "mark"]).select("key", "text")
 
-    classes = stored(similar_classes(signed.select("key", "bands"), sets_of, least), "text-classes")
+    classes = stored(similar_classes(signed.select("key", "bands"), texts_of, text_shingles, least), "text-classes")
     rows = signed.join(small_side(classes.withColumnRenamed("node", "key")), "key", "left").select(
         "id", "mark", F.coalesce("root", "key").alias("root"))
     rows = stored(rows, "class-rows")

@@ -27,12 +27,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """``df``, marked for broadcast only when it has at most ``BROADCAST_ROWS`` rows.
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, marked for broadcast only when it has at most ``rows`` rows.
 
-    Meant for stored tables, which are cheap to count.
+    Meant for stored tables, which are cheap to count. Tables of a single number may have more rows.
     """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if df.count() <= rows else df
 
 
 def text_pieces(batches: Iterator[pa.RecordBatch], column: str = "text",

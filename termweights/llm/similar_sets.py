@@ -1,23 +1,29 @@
 """Classes of similar sets, from band values of their signatures to verified links.
 
 Sets that share a band value are candidates. A group of near copies shares many values, so candidates
-are not paired all with all: first every set meets one set in the middle of each band value, and the
-links found so far are joined to components. Only sets of different components are compared after that,
-in chunks, and only where their sizes and the elements that no other set has leave room for the similarity.
+are not paired all with all: first every set meets one other set of each band value, and the
+links found so far are joined to components. Only sets of different components are compared after that;
+large groups in chunks, and only where the elements that no other set has leave room for the similarity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweights.llm.components import connected
-from termweights.llm.shared import small_side, stored
+from termweights.llm.shared import BROADCAST_ROWS, long_lists, small_side, stored, text_pieces, utf8
 
+#: Gives the text number and hash (40 bits) of all distinct elements of a batch of texts.
+Elements = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-#: Sets that lie side by side in one row while others are compared with them.
+
+#: Up to so many sets of one band are paired one by one; of more, so many lie side by side in a row
+#: while others are compared with them.
 CHUNK = 64
 
 
@@ -26,12 +32,38 @@ def _similar(common: F.Column, sizes: F.Column, least: float) -> F.Column:
     return common * (1 + least) >= sizes * least - 1e-6
 
 
-def _links(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+def _compared(elements_of: Elements, least: float):
+    """Keep pairs of texts (a, b, left, right) whose sets are similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for part in text_pieces([whole], "left"):
+                for piece in text_pieces([part], "right"):
+                    sides = [elements_of(*utf8(piece.column(c))) for c in ("left", "right")]
+                    keys = np.sort(np.concatenate([(row.astype(np.uint64) << np.uint64(40)) | e for row, e in sides]))
+                    n = piece.num_rows
+                    both = np.bincount((keys[1:][keys[1:] == keys[:-1]] >> np.uint64(40)).astype(np.int64), minlength=n)
+                    sizes = sum(np.bincount(row, minlength=n) for row, _ in sides)
+                    similar = (both * (1 + least) >= sizes * least - 1e-6) & (both > 0)
+                    yield piece.select(["a", "b"]).filter(pa.array(similar))
+    return run
+
+
+def _links(pairs: DataFrame, texts: DataFrame, elements_of: Elements, least: float) -> DataFrame:
     """The pairs (a, b) whose sets have a Jaccard similarity of ``least`` or more."""
-    one = sets.select(F.col("key").alias("a"), F.col("elements").alias("left"))
-    two = sets.select(F.col("key").alias("b"), F.col("elements").alias("right"))
-    both = F.size(F.array_intersect("left", "right"))
-    return pairs.join(one, "a").join(two, "b").where(_similar(both, F.size("left") + F.size("right"), least)).select("a", "b")
+    one, two = (texts.select(F.col("key").alias(k), F.col("text").alias(t)) for k, t in (("a", "left"), ("b", "right")))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right").mapInArrow(
+        _compared(elements_of, least), "a long, b long")
+
+
+def _sets(texts: DataFrame, elements_of: Elements) -> DataFrame:
+    """Texts (key, text) as sets: key and elements."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches):
+            row, elements = elements_of(*utf8(piece.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("key"), long_lists(elements, np.bincount(row, minlength=piece.num_rows))], ["key", "elements"])
+
+    return texts.select("key", "text").mapInArrow(run, "key long, elements array<long>")
 
 
 def _links_between_parts(rest: DataFrame, least: float) -> DataFrame:
@@ -55,43 +87,47 @@ def _links_between_parts(rest: DataFrame, least: float) -> DataFrame:
     return rest.join(chunks, "band").select(F.col("key").alias("a"), F.explode(found).alias("b"))
 
 
-def similar_classes(banded: DataFrame, sets_of: Callable[[DataFrame], DataFrame], least: float = 0.8) -> DataFrame:
-    """Join sets to classes through links of similarity ``least`` or more.
+def similar_classes(banded: DataFrame, texts_of: Callable[[DataFrame], DataFrame], elements_of: Elements,
+                    least: float = 0.8) -> DataFrame:
+    """Join texts to classes through links between sets of elements with similarity ``least`` or more.
 
-    ``banded`` has key and bands, the band values of a set's signature; rows may repeat, as long as
-    equal keys mean equal sets. ``sets_of`` returns key and elements (distinct whole numbers) for a
-    table of keys. Result: node and root for every key that is linked to a smaller one.
+    ``banded`` has key and bands, the band values of a text's signature; rows may repeat, as long as
+    equal keys mean equal texts. ``texts_of`` returns key and text for a table of keys, and
+    ``elements_of`` the text number and hash of all distinct elements of a batch of texts. Result:
+    node and root for every key that is linked to a smaller one.
     """
     single = banded.select("key", F.explode("bands").alias("band"))
     shared = stored(single.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                     .where("low < high").select("band"), "shared-bands")
-    members = stored(single.join(small_side(shared), "band").distinct(), "band-members")
-    sets = stored(sets_of(members.select("key").distinct()), "candidate-sets")
-    alone = (sets.select("key", F.explode("elements").alias("element")).groupBy("element")
-             .agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("n")).where("n = 1")
-             .groupBy("key").agg(F.count(F.lit(1)).alias("alone")))
-    facts = (sets.select("key", F.size("elements").alias("n")).join(alone, "key", "left")
-             .select("key", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
-             .where(F.col("common") >= F.col("n") * least - 1e-6))
-    members = stored(members.join(stored(facts, "set-sizes"), "key"), "open-members")
-
-    middle = members.groupBy("band").agg(F.min(F.struct(
-        (-F.col("common") / F.col("n")).alias("rank"), "key", "n", "common")).alias("m"), F.count(F.lit(1)).alias("size"))
-    middle = stored(middle.where("size > 1"), "band-middles")
-    tested = members.alias("s").join(small_side(middle).alias("c"), "band").where(
-        (F.col("s.key") != F.col("m.key"))
-        & _similar(F.least("s.common", "m.common"), F.col("s.n") + F.col("m.n"), least))
-    tested = stored(tested.select(F.least("s.key", "m.key").alias("a"), F.greatest("s.key", "m.key").alias("b")).distinct(),
-                    "first-pairs")
-    links = stored(_links(tested, sets, least), "first-links")
+    members = stored(single.join(small_side(shared, 4 * BROADCAST_ROWS), "band").distinct(), "band-members")
+    texts = stored(texts_of(stored(members.select("key").distinct(), "candidate-keys")), "candidate-texts")
+
+    # The smallest key of a band value is as good as a random one.
+    middle = stored(members.groupBy("band").agg(F.min("key").alias("middle"), F.count(F.lit(1)).alias("size")), "band-middles")
+    pairs = members.join(small_side(middle), "band").where("key <> middle").select(F.col("middle").alias("a"), F.col("key").alias("b"))
+    pairs = stored(pairs.distinct(), "first-pairs")
+    links = stored(_links(pairs, texts, elements_of, least), "first-links")
     parts = connected(links)
 
     grouped = stored(members.join(middle.where("size > 2").select("band", "size"), "band").join(
         parts.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")), "band-parts")
     open_ = stored(grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                    .where("low < high").select("band"), "open-bands")
-    rest = stored(grouped.join(small_side(open_), "band").join(sets, "key"), "open-parts")
-    more = stored(_links_between_parts(rest, least), "other-links")
+    rest = stored(grouped.join(small_side(open_), "band"), "open-parts")
+    few = rest.where(F.col("size") <= CHUNK)
+    pairs_left = few.alias("x").join(few.alias("y"), "band").where("x.key < y.key and x.root <> y.root").select(
+        F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    more = _links(stored(pairs_left, "other-pairs"), texts, elements_of, least)
+
+    rest = rest.where(F.col("size") > CHUNK)
+    sets = stored(_sets(texts.join(small_side(stored(rest.select("key").distinct(), "open-keys")), "key"), elements_of), "open-sets")
+    alone = (sets.select("key", F.explode("elements").alias("element")).groupBy("element")
+             .agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("n")).where("n = 1")
+             .groupBy("key").agg(F.count(F.lit(1)).alias("alone")))
+    sets = sets.join(alone, "key", "left").select(
+        "key", "elements", F.size("elements").alias("n"), (F.size("elements") - F.coalesce("alone", F.lit(0))).alias("common"))
+    sets = stored(sets.where(_similar(F.col("common"), F.col("n") + F.col("common"), least)), "linkable-sets")
+    more = stored(more.unionByName(_links_between_parts(stored(rest.join(sets, "key"), "open-members"), least)), "other-links")
     if more.isEmpty():
         return parts
     return connected(more.unionByName(parts.select(F.col("node").alias("a"), F.col("root").alias("b"))))
