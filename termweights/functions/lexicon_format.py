@@ -7,6 +7,7 @@ POINTER_SYMBOLS = {
     "#m": "member_holonym", "#s": "substance_holonym", "#p": "part_holonym",
     "%m": "member_meronym", "%s": "substance_meronym", "%p": "part_meronym",
     "=": "attribute", "+": "derivation", ";c": "domain_topic", "-c": "domain_member_topic",
+    ";u": "domain_usage", "-u": "domain_member_usage", ";r": "domain_region", "-r": "domain_member_region", "<": "participle",
     "*": "entailment", ">": "cause", "^": "also", "$": "verb_group", "&": "similar", "\\": "pertainym",
 }
 

@@ -30,6 +30,8 @@ class Rejected(Exception):
 _WS = b" \t\r\n\f\x00"
 _OBJ_HDR = re.compile(rb"(\d+)\s+(\d+)\s+obj\b")
 _LENGTH = re.compile(rb"/Length\s+(\d+)(?!\s+\d+\s+R)")
+_LENGTH_REF = re.compile(rb"/Length\s+(\d+)\s+\d+\s+R")
+_NUMBER_OBJ = re.compile(rb"(\d+)\s+\d+\s+obj\s*(\d+)\s*endobj")
 _REF = re.compile(rb"(\d+)\s+\d+\s+R")
 _KIDS = re.compile(rb"/Kids\s*\[([^\]]*)\]")
 _CONTENTS_ARR = re.compile(rb"/Contents\s*\[([^\]]*)\]")
@@ -46,17 +48,31 @@ _LIT_SPECIAL = re.compile(rb"[()\\]")
 _ESCAPES = {ord("n"): 10, ord("r"): 13, ord("t"): 9, ord("b"): 8, ord("f"): 12}
 
 
+def _type(head: bytes) -> bytes:
+    """The type of a dictionary itself, whatever dictionaries it holds."""
+    own, depth, last = bytearray(), 0, 0
+    for m in re.finditer(rb"<<|>>", head):
+        if depth == 1:
+            own += head[last:m.start()]
+        depth += 1 if m.group() == b"<<" else -1
+        last = m.end()
+    found = _TYPE.search(bytes(own))
+    return found.group(1) if found else b""
+
+
 def _objects(buf: bytes) -> dict[int, tuple[bytes, bytes | None]]:
     """Map object number to (dictionary bytes, raw stream bytes or None)."""
     objs: dict[int, tuple[bytes, bytes | None]] = {}
-    pos = 0
+    numbers: dict[int, int] | None = None
+    pos, s = 0, buf.find(b"stream")
     while True:
         m = _OBJ_HDR.search(buf, pos)
         if not m:
             return objs
         num, start = int(m.group(1)), m.end()
         end = buf.find(b"endobj", start)
-        s = buf.find(b"stream", start)
+        if -1 < s < start:
+            s = buf.find(b"stream", start)
         if s != -1 and (end == -1 or s < end):
             head = buf[start:s]
             data_start = s + 6
@@ -65,16 +81,20 @@ def _objects(buf: bytes) -> dict[int, tuple[bytes, bytes | None]]:
             elif buf[data_start:data_start + 1] in (b"\n", b"\r"):
                 data_start += 1
             data = None
-            lm = _LENGTH.search(head)
-            if lm:
-                stop = data_start + int(lm.group(1))
+            lm, ref = _LENGTH.search(head), _LENGTH_REF.search(head)
+            if ref and numbers is None:
+                numbers = {int(a): int(b) for a, b in _NUMBER_OBJ.findall(buf)}
+            size = numbers.get(int(ref.group(1))) if ref else int(lm.group(1)) if lm else None
+            if size is not None:
+                stop = data_start + size
                 if buf[stop:stop + 12].lstrip(_WS).startswith(b"endstream"):
                     data = buf[data_start:stop]
             es = buf.find(b"endstream", data_start)
             if es == -1:
                 raise Rejected(TRUNCATED)
             if data is None:
-                data = buf[data_start:es].rstrip(b"\r\n")
+                # One line end before the keyword is not part of the data.
+                data = re.sub(rb"(\r\n|\r|\n)\Z", b"", buf[data_start:es])
             objs[num] = (head, data)
             end = buf.find(b"endobj", es)
             pos = es + 9 if end == -1 else end + 6
@@ -86,7 +106,7 @@ def _objects(buf: bytes) -> dict[int, tuple[bytes, bytes | None]]:
 
 
 def _page_order(objs) -> list[int]:
-    catalog = next((h for h, d in objs.values() if d is None and _TYPE.search(h) and _TYPE.search(h).group(1) == b"Catalog"), None)
+    catalog = next((h for h, d in objs.values() if d is None and _type(h) == b"Catalog"), None)
     pages: list[int] = []
     if catalog is not None and _PAGES_REF.search(catalog):
         stack, seen = [int(_PAGES_REF.search(catalog).group(1))], set()
@@ -96,8 +116,7 @@ def _page_order(objs) -> list[int]:
                 continue
             seen.add(n)
             head = objs[n][0]
-            t = _TYPE.search(head)
-            kind = t.group(1) if t else b""
+            kind = _type(head)
             if kind == b"Pages":
                 kids = _KIDS.search(head)
                 refs = [int(r) for r in _REF.findall(kids.group(1))] if kids else []
@@ -106,7 +125,7 @@ def _page_order(objs) -> list[int]:
                 pages.append(n)
         if pages:
             return pages
-    return [n for n, (h, d) in sorted(objs.items()) if d is None and _TYPE.search(h) and _TYPE.search(h).group(1) == b"Page"]
+    return [n for n, (h, d) in sorted(objs.items()) if d is None and _type(h) == b"Page"]
 
 
 def _decode(head: bytes, data: bytes) -> bytes:

@@ -13,13 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hashed_features(scores: DataFrame, doc_col: str = "doc_id", num_features: int = 1 << 18) -> DataFrame:
-    """``doc, features``: TF-IDF per term hashed into ``num_features`` slots, scaled to unit length."""
+def hashed_features(scores: DataFrame, doc_col: str = "doc_id", docs: DataFrame | None = None,
+                    num_features: int = 1 << 18) -> DataFrame:
+    """``doc, features``: TF-IDF per term hashed into ``num_features`` slots, scaled to unit length.
+
+    With ``docs``, documents without terms get a vector of zeros.
+    """
     idx = F.pmod(F.xxhash64("term"), F.lit(num_features)).cast("int")
     slots = scores.groupBy(doc_col, idx.alias("i")).agg(F.sum("tfidf").alias("v"))
     per = slots.groupBy(doc_col).agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("e"),
                                      F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))
 
+    if docs is not None:
+        none = F.array().cast("array<struct<i:int,v:double>>")
+        per = docs.select(doc_col).join(per, doc_col, "left").withColumn("e", F.coalesce("e", none))
+
     @F.udf(VectorUDT())
     def to_vector(ids, vals, norm):
         scale = norm if norm else 1.0

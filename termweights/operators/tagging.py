@@ -64,12 +64,10 @@ def parse_tagged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tagge
                     F.split_part("item", F.lit("_"), F.lit(2)).alias("tag")))
 
 
-def rejected_tagged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tagged") -> DataFrame:
-    """Documents with at least one malformed item, with the first such item."""
-    with_items = docs.select(F.col(id_col), _items(text_col).alias("items"))
-    bad = F.filter("items", lambda x: ~x.rlike(TAGGED_ITEM))
-    return with_items.select(id_col, bad.alias("bad")).where(F.size("bad") > 0).select(
-        id_col, F.col("bad")[0].alias("first_bad_item"))
+def rejected_tagged(docs: DataFrame, text_col: str = "tagged") -> DataFrame:
+    """Documents with at least one malformed item, unchanged, with those items in ``malformed``."""
+    bad = F.filter(_items(text_col), lambda x: ~x.rlike(TAGGED_ITEM))
+    return docs.withColumn("malformed", bad).where(F.size("malformed") > 0)
 
 
 def filter_pos(tagged: DataFrame) -> DataFrame:

@@ -47,8 +47,9 @@ def document_frequency(kept: DataFrame, doc_col: str = "doc_id") -> DataFrame:
 
 
 def term_frequency(kept: DataFrame) -> DataFrame:
-    """Add ``tf = n / doc_len`` in doubles."""
-    return kept.withColumn("tf", F.col("n").cast("double") / F.col("doc_len").cast("double"))
+    """Add ``tf = n / doc_len`` in doubles; 0 for a document whose counts are all 0."""
+    return kept.withColumn("tf", F.when(F.col("doc_len") == 0, 0.0).otherwise(
+        F.col("n").cast("double") / F.nullif(F.col("doc_len"), F.lit(0)).cast("double")))
 
 
 def check_n_docs(n_docs) -> None:
@@ -77,14 +78,14 @@ def inverse_document_frequency(df_table: DataFrame, n_docs) -> DataFrame:
 def tfidf(kept: DataFrame, n_docs, doc_col: str = "doc_id") -> DataFrame:
     """Score kept counts: ``doc, term, n, doc_len, df, tf, idf, tfidf``, one row per kept pair.
 
-    ``n_docs`` is an integer or a scalar column; zero and negative scores stay.
+    ``n_docs`` is an integer or a scalar column; zero and negative scores stay. A term kept only with
+    ``n = 0`` has ``df = 0`` and is scored as if one document held it.
     """
     check_n_docs(n_docs)
     dfs = document_frequency(kept, doc_col)
-    tf = (F.col("n").cast("double") / F.col("doc_len").cast("double"))
+    scored = term_frequency(kept.join(dfs, "term", "left").withColumn("df", F.coalesce("df", F.lit(0))))
     return (
-        kept.join(dfs, "term")
-        .select(doc_col, "term", "n", "doc_len", "df", tf.alias("tf"), idf_column(n_docs, F.col("df")).alias("idf"))
+        scored.select(doc_col, "term", "n", "doc_len", "df", "tf", idf_column(n_docs, F.col("df")).alias("idf"))
         .withColumn("tfidf", F.col("tf") * F.col("idf"))
     )
 

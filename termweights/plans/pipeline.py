@@ -5,7 +5,7 @@ Plan shape (one lazy plan per stage, each stage written before the next reads it
 1. records  - PDF records parsed once (Arrow UDF), kept as Parquet: the only Python step.
 2. counts   - letter runs, stop list, character and length filters, tag lookup, block list,
               lemma and synonym lookups (all broadcast, no shuffle), then one partial+final
-              aggregate on (document, term). Written as ``term@doc<TAB>n`` lines.
+              aggregate on (document, term). Also written as ``term@doc<TAB>n`` lines.
 3. kept     - document lengths by aggregate-and-join, the frequency cut. ``term@doc<TAB>n/N``.
 4. scores   - document frequency by aggregate-and-join, TF and TF-IDF. ``term@doc<TAB>tfidf;tf``.
 5. maps     - one aggregate per document giving both maps, written as two Parquet outputs.
@@ -18,8 +18,9 @@ attempts are ignored, never deleted.
 
 from __future__ import annotations
 
+import hashlib
 import time
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from termweights.operators.lexicon import expand_synonyms, first_sense_synonyms,
 from termweights.operators.tagging import coarse_pos, filter_pos, tag_tokens
 from termweights.operators.text import stopword_table, surface_filters, tokenize
 from termweights.sources.pdf import extract_pdf_records, split_records
-from termweights.sources.stage_text import format_stage_lines, parse_stage_lines
+from termweights.sources.stage_text import format_stage_lines
 from termweights.sources.tables import Lexicon
 
 DOC = "doc_name"
@@ -81,37 +82,55 @@ def pdf_word_counts(pdf_files: DataFrame, stopwords: DataFrame, word_tags: DataF
 class FeatureRun:
     """A feature job over PDF records, writing every stage below ``out_dir``.
 
+    Stages pass typed Parquet rows on, so every document name survives. The text layouts of counts,
+    kept counts and scores are written beside them (``counts_text`` ...), and rows that a line cannot
+    hold go to ``counts_refused`` ... .
+
     ``mode``: ``errorifexists`` refuses a folder that already holds a complete stage, ``overwrite``
-    computes every stage again (new attempts win over old ones), ``resume`` reuses complete stages.
+    computes every stage again, ``resume`` goes on with the newest run, whatever older runs have
+    completed. A resumed run with other parameters than the newest one starts anew.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, mode: str = "errorifexists"):
         if mode not in ("errorifexists", "overwrite", "resume"):
             raise ValueError("mode must be errorifexists, overwrite or resume")
         self.spark, self.out, self.mode = spark, out_dir.rstrip("/"), mode
-        self.attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        self._fresh: set[str] = set()
-        if mode == "errorifexists" and any(self._any_complete(s) for s in STAGES):
+        names = [n for s in STAGES for n in list_dir(spark, f"{self.out}/{s}")]
+        if mode == "errorifexists" and any(self._complete(s, "") for s in STAGES):
             raise FileExistsError(f"{self.out} already holds output; use mode='overwrite' or 'resume'")
+        # Attempts are named run-parameters-time; all stages of one run share the first two parts.
+        newest = max((n.rsplit("-", 1)[0] for n in names), default="")
+        self.run_name = newest if mode == "resume" else ""
 
-    def _any_complete(self, stage: str) -> bool:
-        base = f"{self.out}/{stage}"
-        return any(is_complete(self.spark, f"{base}/{n}") for n in list_dir(self.spark, base))
-
-    def complete_path(self, stage: str) -> str | None:
-        """Folder of the newest complete attempt of ``stage`` (this run's only, unless resuming)."""
+    def _complete(self, stage: str, run_name: str) -> str | None:
         base = f"{self.out}/{stage}"
-        for name in reversed(list_dir(self.spark, base)):
-            if (self.mode != "resume" or self._fresh) and name != self.attempt:
-                continue
-            if is_complete(self.spark, f"{base}/{name}"):
+        for name in sorted(list_dir(self.spark, base), reverse=True):
+            if name.startswith(run_name) and is_complete(self.spark, f"{base}/{name}"):
                 return f"{base}/{name}"
         return None
 
+    def complete_path(self, stage: str) -> str | None:
+        """Folder of the newest complete attempt of ``stage`` in this run."""
+        return self._complete(stage, self.run_name) if self.run_name else None
+
     def new_path(self, stage: str) -> str:
-        if stage != "rejects":
-            self._fresh.add(stage)
-        return f"{self.out}/{stage}/{self.attempt}"
+        return f"{self.out}/{stage}/{self.run_name}-{time.time_ns():020d}"
+
+    def _start(self, parameters: tuple) -> None:
+        digest = hashlib.sha256(repr(parameters).encode()).hexdigest()[:8]
+        if not self.run_name.endswith(f"-{digest}"):
+            self.run_name = f"{time.time_ns():020d}-{digest}"
+
+    def _stage(self, stage: str, rows: Callable[[], DataFrame], layout: bool = False) -> DataFrame:
+        """The stored rows of a stage, written first unless this run already has them."""
+        if not self.complete_path(stage):
+            rows().write.parquet(self.new_path(stage))
+        stored = self.spark.read.parquet(self.complete_path(stage))
+        if layout and not self.complete_path(f"{stage}_text"):
+            lines, refused = format_stage_lines(stored, stage)
+            refused.write.parquet(self.new_path(f"{stage}_refused"))
+            lines.write.text(self.new_path(f"{stage}_text"))
+        return stored
 
     def run(self, pdf_files: DataFrame, stopwords: DataFrame, word_tags: DataFrame, lexicon: Lexicon,
             n_docs=None, cut_percent: float = 0.04, synonyms: bool = True, extractor=None,
@@ -121,47 +140,32 @@ class FeatureRun:
         W.check_n_docs(n_docs)
         if stopwords is None or lexicon is None:
             raise ValueError("a stop list and a lexicon are required")
-        spark = self.spark
-        if n_docs is None:
-            n_docs = W.corpus_size(pdf_files, DOC)
-
-        if not self.complete_path("records"):
-            recs = extract_pdf_records(pdf_files, extractor, (DOC, "length", "modified_at"))
-            recs.write.parquet(self.new_path("records"))
-        records = spark.read.parquet(self.complete_path("records"))
+        self._start((None if n_docs is None else str(n_docs), float(cut_percent), synonyms,
+                     getattr(extractor, "__qualname__", None)))
+
+        records = self._stage("records", lambda: extract_pdf_records(pdf_files, extractor, (DOC, "length", "modified_at")))
         accepted, rejected = split_records(records)
-        if not self.complete_path("rejects"):
-            rejected.select(*[c for c in (DOC, "length", "modified_at", "reason") if c in rejected.columns]).write.parquet(self.new_path("rejects"))
+        self._stage("rejects", lambda: rejected.select(
+            *[c for c in (DOC, "length", "modified_at", "reason") if c in rejected.columns]))
         if stop_after == "records":
             return None
 
-        if not self.complete_path("counts"):
-            counts = W.term_counts(pdf_terms(accepted, stopwords, word_tags, lexicon, synonyms), DOC)
-            lines, _ = format_stage_lines(counts, "counts")
-            lines.write.text(self.new_path("counts"))
-        counts, _ = parse_stage_lines(spark.read.text(self.complete_path("counts")).withColumnRenamed("value", "line"), "counts")
+        counts = self._stage("counts", lambda: W.term_counts(
+            pdf_terms(accepted, stopwords, word_tags, lexicon, synonyms), DOC), layout=True)
         if stop_after == "counts":
             return None
 
-        if not self.complete_path("kept"):
-            kept = W.frequency_cut(W.document_lengths(counts, DOC), cut_percent)
-            format_stage_lines(kept, "kept")[0].write.text(self.new_path("kept"))
-        kept, _ = parse_stage_lines(spark.read.text(self.complete_path("kept")).withColumnRenamed("value", "line"), "kept")
-        scores = W.tfidf(kept, n_docs, DOC)
+        kept = self._stage("kept", lambda: W.frequency_cut(W.document_lengths(counts, DOC), cut_percent), layout=True)
         if stop_after == "kept":
             return None
 
-        if not self.complete_path("scores"):
-            format_stage_lines(scores, "scores")[0].write.text(self.new_path("scores"))
+        size = W.corpus_size(records, DOC) if n_docs is None else n_docs
+        scores = self._stage("scores", lambda: W.tfidf(kept, size, DOC), layout=True)
         if stop_after == "scores":
             return None
 
-        if not (self.complete_path("tfidf") and self.complete_path("tf")):
-            stored, _ = parse_stage_lines(spark.read.text(self.complete_path("scores")).withColumnRenamed("value", "line"), "scores")
-            maps = W.feature_maps(stored, DOC).persist()
-            maps.select(DOC, F.col("tfidf_map").alias("features")).write.parquet(self.new_path("tfidf"))
-            maps.select(DOC, F.col("tf_map").alias("features")).write.parquet(self.new_path("tf"))
-            maps.unpersist()
+        for name in ("tfidf", "tf"):
+            self._stage(name, lambda: W.feature_maps(scores, DOC).select(DOC, F.col(f"{name}_map").alias("features")))
         if stop_after == "maps":
             return None
 
@@ -170,15 +174,13 @@ class FeatureRun:
         return scores
 
     def output(self, stage: str) -> DataFrame:
-        """Read the complete output of a stage (``records``, ``rejects``, ``tfidf``, ``tf`` ...)."""
+        """Read the complete output of a stage (``records``, ``rejects``, ``counts``, ``tfidf`` ...)."""
         path = self.complete_path(stage)
         if path is None:
             raise FileNotFoundError(f"stage {stage} is not complete in {self.out}")
-        if stage in ("counts", "kept", "scores"):
-            return parse_stage_lines(self.spark.read.text(path).withColumnRenamed("value", "line"), stage)[0]
         if stage == "vocabulary":
             return self.spark.read.text(path).withColumnRenamed("value", "term")
-        return self.spark.read.parquet(path)
+        return self.spark.read.text(path) if stage.endswith("_text") else self.spark.read.parquet(path)
 
 
 def featurize_pdf_corpus(spark: SparkSession, pdf_files: DataFrame, stopwords: DataFrame, word_tags: DataFrame,

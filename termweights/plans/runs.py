@@ -17,11 +17,12 @@ from termweights.operators import text as TX
 from termweights.operators import weights as W
 from termweights.operators.lexicon import first_sense_synonyms as _first_sense, lemmatize as _lemmatize
 from termweights.operators.tagging import coarse_pos as _coarse, filter_pos as _filter_pos
+from termweights.operators.tagging import rejected_tagged as _rejected_tagged
 from termweights.operators.tagging import parse_tagged as _parse_tagged, tag_accuracy, tag_model, tag_pos as _tag_pos
 from termweights.plans import pipeline as P
 from termweights.plans import stage_jobs as SJ
 from termweights.sources.pdf import extract_pdf_records, extract_pdf_text, quarantine_rejected, split_records
-from termweights.sources.stage_text import parse_stage_lines
+from termweights.sources.stage_text import parse_stage_lines, write_stage_text as write_stage_lines
 from termweights.sources.tables import Lexicon, read_table
 from termweights.plans import reports as RP
 from termweights.operators import relations as RL
@@ -103,9 +104,25 @@ def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return SJ.document_lengths_job(_lines(spark, folder))
 
 
+def _save_job(lines: DataFrame, layout: str, label: str, rows: DataFrame | None = None, rows_layout: str = "") -> tuple[DataFrame | None, str]:
+    """Save a job's rows, their text layout, and the input lines that were rejected, in a new folder.
+
+    Returns the saved rows and the folder, which holds ``rows``, ``text``, ``refused`` and ``rejected``.
+    """
+    out = new_run_dir(lines.sparkSession, label)
+    parse_stage_lines(lines, layout)[1].write.text(f"{out}/rejected")
+    if rows is None:
+        return None, out
+    rows.write.parquet(f"{out}/rows")
+    saved = lines.sparkSession.read.parquet(f"{out}/rows")
+    write_stage_lines(saved, f"{out}/text", rows_layout).write.parquet(f"{out}/refused")
+    return saved, out
+
+
 def document_cut_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept counts after the 0.04 percent cut."""
-    return SJ.document_cut_job(_lines(spark, folder))
+    """Kept counts after the 0.04 percent cut, saved as rows and lines beside the rejected lines."""
+    lines = _lines(spark, folder)
+    return _save_job(lines, "counts", "document-cut", SJ.document_cut_job(lines), "kept")[0]
 
 
 def frequency_cut_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,8 +141,10 @@ def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_tfidf_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of the kept counts of ``count_lines``."""
-    return SJ.corpus_tfidf_job(_lines(spark, folder)).select(DOC, "term", "df", "tf", "tfidf")
+    """Scores of the kept counts of ``count_lines``, saved as rows and lines."""
+    lines = _lines(spark, folder)
+    rows = SJ.corpus_tfidf_job(lines).select(DOC, "term", "df", "tf", "tfidf")
+    return _save_job(lines, "counts", "corpus-tfidf", rows, "scores")[0]
 
 
 def tfidf_with_given_corpus_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,13 +153,21 @@ def tfidf_with_given_corpus_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_maps_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Both feature maps per document of ``score_lines``."""
-    return SJ.feature_maps_job(_lines(spark, folder, "score_lines"))
+    """Both feature maps per document of ``score_lines``, saved as two outputs."""
+    lines = _lines(spark, folder, "score_lines")
+    _, out = _save_job(lines, "scores", "feature-maps")
+    maps = SJ.feature_maps_job(lines)
+    for name in ("tfidf", "tf"):
+        maps.select(DOC, F.col(f"{name}_map").alias("features")).write.parquet(f"{out}/{name}")
+    tfidf, tf = (spark.read.parquet(f"{out}/{name}").withColumnRenamed("features", f"{name}_map") for name in ("tfidf", "tf"))
+    return tfidf.join(tf, DOC)
 
 
 def vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct kept terms of ``count_lines``."""
-    return SJ.vocabulary_job(_lines(spark, folder))
+    """Distinct kept terms of ``count_lines``, saved one per line."""
+    out = new_run_dir(spark, "vocabulary")
+    SJ.vocabulary_job(_lines(spark, folder)).write.text(out)
+    return spark.read.text(out).withColumnRenamed("value", "term")
 
 
 # ---- pre-tagged text ----------------------------------------------------------------------------
@@ -150,10 +177,16 @@ def _items(spark, folder):
 
 
 def parse_tagged(spark: SparkSession, folder: str) -> DataFrame:
-    """Items of ``tagged_texts``; documents with a malformed item give none."""
+    """Items of ``tagged_texts``; documents with a malformed item give none and are listed beside them."""
+    rejected_tagged_documents(spark, folder).write.parquet(new_run_dir(spark, "rejected-tagged"))
     return _items(spark, folder)
 
 
+def rejected_tagged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tagged documents with a malformed item, as they are, and the items at fault."""
+    return _rejected_tagged(_t(spark, folder, "tagged_texts"))
+
+
 def filter_pos(spark: SparkSession, folder: str) -> DataFrame:
     """Items whose tag is not blocked."""
     return _filter_pos(_items(spark, folder))
@@ -226,8 +259,10 @@ def pdf_text_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Unreadable PDF records with a reason."""
-    return quarantine_rejected(_t(spark, folder, "pdf_files"))
+    """Unreadable PDF records with a reason, saved as an output of their own."""
+    out = new_run_dir(spark, "quarantine")
+    quarantine_rejected(_t(spark, folder, "pdf_files")).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def _surface_tokens(spark, folder, keep=()):
@@ -486,8 +521,8 @@ def kmeans_document_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_classifier_on_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Quality label predicted from TF-IDF features of ``documents``, for every document."""
-    scores = P.featurize_text_table(_t(spark, folder, "documents"))
-    feats = CL.hashed_features(scores, "doc_id")
+    docs = _t(spark, folder, "documents")
+    feats = CL.hashed_features(P.featurize_text_table(docs), "doc_id", docs)
     out, _ = CL.train_and_score(feats, _t(spark, folder, "labels"))
     return out
 
@@ -553,7 +588,9 @@ def resume_featurize_after_stop(spark: SparkSession, folder: str, stop_after: st
 
 def _stream(spark, folder):
     schema = _t(spark, folder, "pdf_files").schema
-    return SS.read_pdf_stream(spark, folder, schema, glob="pdf_files.parquet")
+    # The pattern matches the table whether it is one file or a folder of parts; a plain path to one
+    # file is not accepted as a stream source.
+    return SS.read_pdf_stream(spark, f"{folder.rstrip('/')}/pdf_files.parque[t]", schema)
 
 
 def stream_records_by_hour(spark: SparkSession, folder: str) -> DataFrame:

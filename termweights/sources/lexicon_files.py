@@ -107,6 +107,12 @@ def read_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     spos = synsets.select(F.substring("synset_id", 2, 100).alias("_off"),
                           F.when(F.col("pos") == "s", "a").otherwise(F.col("pos")).alias("_ipos"),
                           F.col("pos").alias("_spos"))
+    # Pointers name satellite adjectives by the letter of their file; the target knows its own letter.
+    target = F.when(F.substring("dst", 1, 1) == "s", "a").otherwise(F.substring("dst", 1, 1))
+    relations = (relations.withColumn("_at", F.substring("dst", 2, 100)).withColumn("_file", target)
+                 .join(spos, (F.col("_at") == F.col("_off")) & (F.col("_file") == F.col("_ipos")), "left")
+                 .select("src", "rel", F.when(F.col("_spos").isNull(), F.col("dst")).otherwise(
+                     F.concat("_spos", "_at")).alias("dst"), "src_word", "dst_word"))
     for p, name in POS_FILES.items():
         sense_parts.append(parse_index(_lines(spark, f"{base}/index.{name}"), spos))
         if p != "r":

@@ -33,7 +33,8 @@ def _make_udf(extractor: Callable[[bytes, int], tuple] | None):
         pairs = [fn(c, n) for c, n in zip(content, length)]
         return pd.DataFrame(pairs, columns=["text", "reason"])
 
-    return _extract
+    # Spark would otherwise repeat the call in filters on its result.
+    return _extract.asNondeterministic()
 
 
 def extract_pdf_records(pdf_files: DataFrame, extractor=None, keep: tuple[str, ...] = ("doc_name", "length", "modified_at")) -> DataFrame:

@@ -10,6 +10,7 @@ double counts. Static inputs (stop list, tag lexicon, lexicon) join the stream a
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,10 @@ DOC = "doc_name"
 
 def read_pdf_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """PDF records (``doc_name, content, length, modified_at``) as a file stream of Parquet files."""
+    """PDF records (``doc_name, content, length, modified_at``) as a file stream of Parquet files.
+
+    ``path`` is a folder, one file, or a pattern.
+    """
     r = spark.readStream.schema(schema)
     if glob:
         r = r.option("pathGlobFilter", glob)
@@ -40,11 +44,11 @@ class Changelog:
         self.spark, self.root, self.keys = spark, root.rstrip("/"), keys
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        path = f"{self.root}/epoch={epoch_id:012d}/attempt-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/epoch={epoch_id:012d}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         batch.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.parquet(path)
 
     def _newest_complete(self, folder: str) -> str | None:
-        done = [a for a in list_dir(self.spark, folder) if is_complete(self.spark, f"{folder}/{a}")]
+        done = [a for a in sorted(list_dir(self.spark, folder)) if is_complete(self.spark, f"{folder}/{a}")]
         return f"{folder}/{done[-1]}" if done else None
 
     def complete_paths(self) -> list[str]:
@@ -70,9 +74,10 @@ class Changelog:
         if len(paths) < 2:
             return
         rows = self.spark.read.parquet(*paths)
-        last = rows.agg(F.max("_epoch")).collect()[0][0]
+        # Epochs without rows count too, so the name comes from the folders.
+        last = max(int(p.rsplit("=", 1)[1].split("/")[0]) for p in paths)
         folded = combine(rows.drop("_epoch")).withColumn("_epoch", F.lit(last).cast("long"))
-        folded.write.parquet(f"{self.root}/base={last:012d}/attempt-{uuid.uuid4().hex[:12]}")
+        folded.write.parquet(f"{self.root}/base={last:012d}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
     def latest(self, schema: str | None = None) -> DataFrame:
         paths = self.complete_paths()

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from termweights.functions.pdfparse import extract
@@ -93,7 +95,7 @@ def test_feature_run_resumes_to_the_same_result(spark, scratch):
 
 
 def test_refuses_existing_output(spark, scratch):
-    import pytest
+
     pdf = make_pdf(["alpha"])
     pdfs = spark.createDataFrame([("d", bytearray(pdf), len(pdf))], "doc_name string, content binary, length int")
     stop = spark.createDataFrame([("the",)], "word string")
@@ -104,3 +106,58 @@ def test_refuses_existing_output(spark, scratch):
     with pytest.raises(ValueError):
         FeatureRun(spark, f"{scratch}/p").run(pdfs, stop, tags, _lexicon(spark), n_docs=0)
     assert W is not None and F is not None
+
+
+def _small_inputs(spark, texts):
+    rows = [(name, bytearray(make_pdf([text])), len(make_pdf([text]))) for name, text in texts.items()]
+    return (spark.createDataFrame(rows, "doc_name string, content binary, length int"),
+            spark.createDataFrame([("the",)], "word string"),
+            spark.createDataFrame([("spark", "NN", 1)], "word string, tag string, freq long"), _lexicon(spark))
+
+
+def test_names_with_tabs_and_line_breaks_keep_their_scores(spark, scratch):
+    inputs = _small_inputs(spark, {"a\nb.pdf": "table graph", "c\td.pdf": "graph stream"})
+    run = FeatureRun(spark, f"{scratch}/odd-names")
+    scores = run.run(*inputs)
+    assert {(r.doc_name, r.term) for r in scores.collect()} == {
+        ("a\nb.pdf", "table"), ("a\nb.pdf", "graph"), ("c\td.pdf", "graph"), ("c\td.pdf", "stream")}
+    assert run.output("counts_text").count() == 0 and run.output("counts_refused").count() == 4
+
+
+@pytest.mark.parametrize("stop", ["records", "counts", "kept", "scores", "maps"])
+def test_resume_goes_on_with_the_newest_run(spark, scratch, stop):
+    old, new = _small_inputs(spark, {"old": "table table"}), _small_inputs(spark, {"new": "graph stream", "more": "graph"})
+    out = f"{scratch}/{stop}"
+    FeatureRun(spark, out).run(*old)
+    FeatureRun(spark, out, mode="overwrite").run(*new, stop_after=stop)
+    resumed = FeatureRun(spark, out, mode="resume").run(*new)
+    fresh = FeatureRun(spark, f"{scratch}/fresh-{stop}").run(*new)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
+
+
+def test_page_with_font_dictionary_and_length_given_elsewhere():
+    import random
+    import zlib
+    from termweights.functions.pdfparse import extract
+    rng = random.Random(3)
+    for _ in range(2000):
+        text = "".join(rng.choices("abcdefgh ", k=rng.randint(1, 40)))
+        data = zlib.compress(f"BT ({text}) Tj ET".encode())
+        pdf = (b"%PDF-1.4\n1 0 obj << /Type /Catalog /Pages 2 0 R >> endobj\n2 0 obj << /Type /Pages /Kids [3 0 R] /Count 1 >> endobj\n"
+               b"3 0 obj << /Resources << /Font << /F1 << /Type /Font >> >> >> /Type /Page /Contents 4 0 R >> endobj\n"
+               b"4 0 obj << /Filter /FlateDecode /Length 5 0 R >> stream\n" + data + b"\nendstream endobj\n5 0 obj "
+               + str(len(data)).encode() + b" endobj\ntrailer << /Root 1 0 R >>\n%%EOF")
+        assert extract(pdf, len(pdf)) == (text, None)
+
+
+def test_terms_without_occurrences_and_empty_documents_are_scored(spark):
+    from termweights.operators.weights import document_lengths, tfidf
+    counts = spark.createDataFrame([("a", "x", 2), ("a", "zero", 0), ("b", "x", 0)], "doc_id string, term string, n long")
+    got = {(r.doc_id, r.term): (r.df, r.tf) for r in tfidf(document_lengths(counts), 2).collect()}
+    assert got == {("a", "x"): (1, 1.0), ("a", "zero"): (0, 0.0), ("b", "x"): (1, 0.0)}
+
+
+def test_rejected_tagged_documents(spark):
+    from termweights.operators.tagging import rejected_tagged
+    docs = spark.createDataFrame([(1, "a_NN b c_d_e"), (2, "a_NN"), (3, None), (4, " ")], "doc_id long, tagged string")
+    assert [tuple(r) for r in rejected_tagged(docs).collect()] == [(1, "a_NN b c_d_e", ["b", "c_d_e"])]
