@@ -31,7 +31,7 @@ class CuckooFilter:
 
     def __init__(self, expected: int = 0):
         self.keys = np.zeros((0, 2), np.uint64)
-        self._clear(max(4, 1 << int(np.ceil(np.log2(max(1, expected) / (SLOTS * 0.7))))))
+        self._clear(max(4, 1 << int(np.ceil(np.log2(max(1, expected / (SLOTS * 0.7)))))))
 
     def _clear(self, buckets: int) -> None:
         self.marks = np.zeros((buckets, SLOTS), np.uint16)
