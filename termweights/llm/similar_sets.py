@@ -2,8 +2,8 @@
 
 Sets that share a band value are candidates. A group of near copies shares many values, so candidates
 are not paired all with all: first every set meets one other set of each band value, and the
-links found so far are joined to components. Only sets of different components are compared after that;
-large groups in chunks, and only where the elements that no other set has leave room for the similarity.
+links found so far are joined to components. Only sets of different components are compared after that,
+large groups in chunks.
 """
 
 from __future__ import annotations
@@ -22,14 +22,12 @@ from termweights.llm.shared import BROADCAST_ROWS, long_lists, small_side, store
 Elements = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-#: Up to so many sets of one band are paired one by one; of more, so many lie side by side in a row
-#: while others are compared with them.
+#: Up to so many sets of one band are paired one by one; of more, about so many lie side by side in a
+#: row, or fewer with about so many elements, while others are compared with them.
 CHUNK = 64
-
-
-def _similar(common: F.Column, sizes: F.Column, least: float) -> F.Column:
-    """Whether sets with so many common elements and such a sum of sizes reach the similarity."""
-    return common * (1 + least) >= sizes * least - 1e-6
+CHUNK_ELEMENTS = 1 << 14
+#: Elements that two chunks share are compared so many at a time.
+COLUMNS = 1 << 14
 
 
 def _compared(elements_of: Elements, least: float):
@@ -66,25 +64,64 @@ def _sets(texts: DataFrame, elements_of: Elements) -> DataFrame:
     return texts.select("key", "text").mapInArrow(run, "key long, elements array<long>")
 
 
-def _links_between_parts(rest: DataFrame, least: float) -> DataFrame:
-    """Links between sets of one band but different parts.
+def _linked_parts(least: float):
+    """Pairs of parts (a, b) with similar sets, from rows of two chunks of sets each."""
+    def lists(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        chunk = column[i].values
+        elements = chunk.field("elements")
+        sizes = np.diff(elements.offsets.to_numpy())
+        return (chunk.field("root").to_numpy(), np.repeat(np.arange(len(sizes)), sizes),
+                elements.flatten().to_numpy())
 
-    The sets of a band are laid into chunks, and each set is compared with whole chunks, so no row is
-    made for a pair unless it is a link. ``rest`` has band, size (sets of the band), key, root, n,
-    common and elements.
-    """
-    chunk = F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / CHUNK))
-    chunks = stored(rest.groupBy("band", chunk.alias("chunk")).agg(F.collect_list(
-        F.struct("key", "root", "n", "common", "elements")).alias("others")).select("band", "others"), "band-chunks")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((0, 2), np.int64)]
+            for i in range(batch.num_rows):
+                (roots, row, own), (others, place, theirs) = (lists(batch.column(c), i) for c in ("sets", "others"))
+                shared = np.intersect1d(own, theirs)
+                common = np.zeros((len(roots), len(others)), np.float32)
+                for at in range(0, len(shared), COLUMNS):
+                    part = shared[at:at + COLUMNS]
+                    common += _incidence(part, row, own, len(roots)) @ _incidence(part, place, theirs, len(others)).T
+                sizes = np.bincount(row, minlength=len(roots))[:, None] + np.bincount(place, minlength=len(others))
+                x, y = np.nonzero((common * (1 + least) >= sizes * least - 1e-6) & (roots[:, None] != others))
+                found.append(np.unique(np.stack([roots[x], others[y]], 1), axis=0))
+            links = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+    return run
 
-    def linked(other: F.Column) -> F.Column:
-        sizes = F.col("n") + other["n"]
-        return ((F.col("key") < other["key"]) & (F.col("root") != other["root"])
-                & _similar(F.least("common", other["common"]), sizes, least)
-                & _similar(F.size(F.array_intersect("elements", other["elements"])), sizes, least))
 
-    found = F.transform(F.filter("others", linked), lambda other: other["key"])
-    return rest.join(chunks, "band").select(F.col("key").alias("a"), F.explode(found).alias("b"))
+def _incidence(columns: np.ndarray, row: np.ndarray, elements: np.ndarray, rows: int) -> np.ndarray:
+    """Which of the sorted elements ``columns`` each set has, as a matrix of zeros and ones."""
+    at = np.minimum(np.searchsorted(columns, elements), len(columns) - 1)
+    has = columns[at] == elements
+    matrix = np.zeros((rows, len(columns)), np.float32)
+    matrix[row[has], at[has]] = 1
+    return matrix
+
+
+def _links_between_parts(rest: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between parts that have similar sets in one band.
+
+    ``rest`` has band, key and root (the part), ``sets`` has key and elements. Of two sets in different
+    parts one at least lies outside the band's largest part, so only those are compared with all. Sets
+    of about one size lie side by side in chunks; chunks whose sizes rule out the similarity don't meet.
+    """
+    largest = rest.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max_by("root", "n").alias("largest"))
+    members = rest.select("band", "key", "root").join(stored(largest, "largest-parts"), "band").select(
+        "band", "key", "root", (F.col("root") != F.col("largest")).alias("apart"))
+    sized = sets.select("key", F.size("elements").alias("n"), F.floor(F.log(F.size("elements")) / -np.log(least)).alias("level"))
+    members = stored(members.join(small_side(sized), "key"), "open-members")
+    group = ["band", "apart", "level"]
+    chunks = members.groupBy(group).agg(F.ceil(F.greatest(F.sum("n") / CHUNK_ELEMENTS, F.count(F.lit(1)) / CHUNK)).alias("chunks"))
+    placed = members.join(small_side(stored(chunks, "chunk-counts")), group).withColumn("chunk", F.pmod(F.xxhash64("key"), "chunks"))
+    chunks = stored(placed.join(sets, "key").groupBy(*group, "chunk").agg(
+        F.collect_list(F.struct("root", "elements")).alias("sets"), F.min("n").alias("low"), F.max("n").alias("high")), "band-chunks")
+    one, two = chunks.where("apart").alias("x"), chunks.withColumnRenamed("sets", "others").alias("y")
+    meet = one.join(two, "band").where(
+        (F.col("x.low") * least <= F.col("y.high")) & (F.col("y.low") * least <= F.col("x.high"))
+        & (~F.col("y.apart") | (F.struct("x.level", "x.chunk") <= F.struct("y.level", "y.chunk"))))
+    return meet.select("sets", "others").mapInArrow(_linked_parts(least), "a long, b long").distinct()
 
 
 def similar_classes(banded: DataFrame, texts_of: Callable[[DataFrame], DataFrame], elements_of: Elements,
@@ -121,13 +158,7 @@ def similar_classes(banded: DataFrame, texts_of: Callable[[DataFrame], DataFrame
 
     rest = rest.where(F.col("size") > CHUNK)
     sets = stored(_sets(texts.join(small_side(stored(rest.select("key").distinct(), "open-keys")), "key"), elements_of), "open-sets")
-    alone = (sets.select("key", F.explode("elements").alias("element")).groupBy("element")
-             .agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("n")).where("n = 1")
-             .groupBy("key").agg(F.count(F.lit(1)).alias("alone")))
-    sets = sets.join(alone, "key", "left").select(
-        "key", "elements", F.size("elements").alias("n"), (F.size("elements") - F.coalesce("alone", F.lit(0))).alias("common"))
-    sets = stored(sets.where(_similar(F.col("common"), F.col("n") + F.col("common"), least)), "linkable-sets")
-    more = stored(more.unionByName(_links_between_parts(stored(rest.join(sets, "key"), "open-members"), least)), "other-links")
+    more = stored(more.unionByName(_links_between_parts(rest, sets, least)), "other-links")
     if more.isEmpty():
         return parts
     return connected(more.unionByName(parts.select(F.col("node").alias("a"), F.col("root").alias("b"))))
