@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweights.llm.shared import stored
+from termweights.llm.shared import small_side, stored
 
 
 def _to_least(links: DataFrame, over: DataFrame) -> DataFrame:
     """Replace the near end of ``links`` (near, far) by the least node that ``over`` links it with."""
     least = over.groupBy("near").agg(F.min("far").alias("least")).select(
         "near", F.least("near", "least").alias("least"))
-    # Both sides are stored or plainly shuffled, so Spark can split a node with very many links.
-    return links.join(stored(least, "least-neighbours"), "near").select(F.col("far").alias("near"), F.col("least").alias("far"))
+    # If shuffled, both sides come from files, so Spark can split a node with very many links.
+    least = small_side(stored(least, "least-neighbours"))
+    return links.join(least, "near").select(F.col("far").alias("near"), F.col("least").alias("far"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -32,8 +33,7 @@ def connected(links: DataFrame) -> DataFrame:
     links = stored(links.distinct(), "links")
     while True:
         back = links.select(F.col("far").alias("near"), F.col("near").alias("far"))
-        larger = _to_least(back, links.unionByName(back)).where("near <> far").distinct()
-        larger = stored(larger, "links-large")
+        larger = stored(_to_least(back, links.unionByName(back)).where("near <> far"), "links-large")
         own = larger.select("near", F.col("near").alias("far"))
         links = stored(_to_least(larger.unionByName(own), larger).where("near <> far").distinct(), "links-small")
         ends = links.select(F.col("near").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
