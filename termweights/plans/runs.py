@@ -29,6 +29,7 @@ from termweights.operators import relations as RL
 from termweights.operators import classify as CL
 from termweights.operators import similarity as SM
 from termweights.operators import sketches as SK
+from termweights.operators import vectors as VE
 from termweights.plans import stores as ST
 from termweights.sources import outputs as OUT
 from termweights.streaming import streams as SS
@@ -147,6 +148,15 @@ def corpus_tfidf_job(spark: SparkSession, folder: str) -> DataFrame:
     return _save_job(lines, "counts", "corpus-tfidf", rows, "scores")[0]
 
 
+def document_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sparse TF-IDF and TF vectors of the documents of ``count_lines`` over a numbered vocabulary, which is saved."""
+    out = new_run_dir(spark, "document-term-matrix")
+    scores = SJ.corpus_tfidf_job(_lines(spark, folder)).select(DOC, "term", "tfidf", "tf")
+    scores.write.parquet(f"{out}/scores")
+    scores = spark.read.schema(scores.schema).parquet(f"{out}/scores")
+    return VE.document_vectors(scores, VE.write_numbered_vocabulary(scores, out), DOC)
+
+
 def tfidf_with_given_corpus_size(spark: SparkSession, folder: str) -> DataFrame:
     """Scores with a stated corpus size of 100."""
     return SJ.corpus_tfidf_job(_lines(spark, folder), n_docs=100).select(DOC, "term", "tf", "tfidf")
