@@ -33,6 +33,8 @@ def _anchors(words: np.ndarray, rows: np.ndarray, size: int, gram: int) -> tuple
     counts = np.maximum(np.diff(rows) - size + 1, 0)
     row = np.repeat(np.arange(len(counts)), counts)
     first = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(rows[:-1], counts)
+    if not len(row):
+        return row, first, first
     # The smallest gram of each run of `span` grams, by doubling; of equal ones the first.
     span, reach = size - gram + 1, 1
     best = np.arange(len(words))
@@ -43,7 +45,7 @@ def _anchors(words: np.ndarray, rows: np.ndarray, size: int, gram: int) -> tuple
 
     while reach * 2 <= span:
         best, reach = lower(reach), reach * 2
-    if reach < span and len(best) > span - reach:
+    if reach < span:
         best = lower(span - reach)
     return row, first, best[first]
 
