@@ -1,15 +1,16 @@
-"""Near-duplicate texts by ProbMinHash signatures of weighted word shingles.
+"""Near-duplicate texts by ProbMinHash signatures of word shingles.
 
 Every shingle sends arrivals at a rate given by its weight, each to a register of the signature, which
 keeps the earliest one. The chance that two texts agree in a register is their probability Jaccard
-similarity. A shingle stops once its next arrival comes later than all registers of its text have been
-reached, so long texts need little more than one arrival a shingle. Bands of registers name
-candidates, which are then verified on their whole shingle sets.
+similarity; with equal weights that is the Jaccard similarity of their shingle sets. A shingle stops once
+its next arrival comes later than all registers of its text have been reached, so long texts need little
+more than one arrival a shingle. Bands of registers name candidates, which are then verified on their
+whole shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ SHINGLE = 5
 REGISTERS = 128
 BANDS, BAND_ROWS = 25, 5
 
+#: Gives the weights of shingles from their counts in a text.
+Weights = Callable[[np.ndarray], np.ndarray]
+
 
 def text_keys(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """One hash of each text's whole word sequence."""
@@ -86,17 +90,21 @@ def band_values(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return mix((mix(signature[:, :bands * rows]) * factors).reshape(len(signature), bands, rows).sum(2))
 
 
-def sign_texts(docs: DataFrame) -> DataFrame:
+def equal_weights(counts: np.ndarray) -> np.ndarray:
+    """The same weight for every shingle, however often its text repeats it."""
+    return np.ones(len(counts))
+
+
+def sign_texts(docs: DataFrame, weights: Weights = equal_weights) -> DataFrame:
     """Sign whole texts; ``docs`` has id, mark and text.
 
-    Result: id, mark, key (equal for equal word sequences) and bands, empty for texts without words. A
-    shingle weighs one plus the logarithm of its count.
+    Result: id, mark, key (equal for equal word sequences) and bands, empty for texts without words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
             words, rows = word_hashes(*utf8(piece.column("text")))
             row, elements, counts = shingle_counts(words, rows)
-            bands = band_values(signatures(row, elements, 1 + np.log(counts), piece.num_rows), BANDS, BAND_ROWS)
+            bands = band_values(signatures(row, elements, weights(counts), piece.num_rows), BANDS, BAND_ROWS)
             some = np.diff(rows) > 0
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), piece.column("mark"), pa.array(text_keys(words, rows).view(np.int64)),
@@ -106,7 +114,7 @@ def sign_texts(docs: DataFrame) -> DataFrame:
         run, docs.select("id", "mark").schema.add("key", "long").add("bands", ArrayType(LongType())))
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, least: float = 0.8, weights: Weights = equal_weights) -> DataFrame:
     """Classes of near-duplicate texts.
 
     ``docs`` has id and text. Texts are linked when the Jaccard similarity of their sets of five-word
@@ -115,9 +123,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     only if all are), class_size (rows), kept (the row that stays has the smallest id) and mark, the
     hash of the text. Texts with equal words are one class; so are all texts without words, null
     included. Rows that share id and text are one document given twice. Other columns are ignored.
+
+    ``weights`` only steers which texts are compared. Equal weights look for the similarity that links are
+    judged by; with weights that grow with the counts, texts that repeat a passage unequally often may be missed.
     """
     docs = docs.select("id", text_mark("text").alias("mark"), "text")
-    signed = stored(sign_texts(docs), "text-signatures")
+    signed = stored(sign_texts(docs, weights), "text-signatures")
 
     def texts_of(keys: DataFrame) -> DataFrame:
         asked = signed.join(small_side(keys), "key").groupBy("key").agg(
