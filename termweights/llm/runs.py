@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm import (byte_bpe, exact_dedup, inner_product_search, line_dedup, mixing, near_duplicates, passage_dedup,
-                             quality_model, secret_scan, token_count)
+from termweights.llm import (byte_bpe, exact_dedup, inner_product_search, line_dedup, mixing, near_duplicates, packing,
+                             passage_dedup, quality_model, secret_scan, token_count)
 from termweights.llm.shared import stored
 from termweights.sources.tables import read_table
 
@@ -125,3 +125,16 @@ def encoded_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
     return byte_bpe.decode_ids(encoded, ranks).select(
         "doc_id", byte_bpe.token_total(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: The special token of the byte-level vocabulary, and the id that ends each document in a packed sequence.
+SPECIAL = {b"<|endoftext|>": 50256}
+END_ID = 1
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the pieces of each document lie when all are packed into training sequences."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.pack_texts(docs, rank_file(tokenizers), END_ID, SPECIAL)
+    return pieces.select("doc_id", "start", byte_bpe.token_total(F.col("ids")).alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
