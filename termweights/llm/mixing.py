@@ -54,7 +54,8 @@ def budget_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """Where each source's budget ends on the hash scale.
 
     ``rows``: source, size, hash. ``budgets``: source, budget (less than the source's size). Result:
-    source, bound (leading 60 bits): rows below it together come nearest to the budget.
+    source, bound (leading 60 bits) and share: rows below the bound fit the budget, and with that share
+    of the rows at the bound they use it up.
     """
     open_buckets = budgets.select("source", F.col("budget").alias("left"), F.lit(0).cast("long").alias("prefix"))
     by_bucket = Window.partitionBy("source").orderBy("bucket")
@@ -76,18 +77,18 @@ def budget_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
         if done:
             break
     last = F.shiftrightunsigned("low", 64 - LEVEL_BITS * LEVELS)
-    taken = F.when(F.col("left") * 2 >= F.col("size"), last + 1).otherwise(last)
-    return open_buckets.select("source", taken.alias("bound"))
+    return open_buckets.select("source", last.alias("bound"), (F.col("left") / F.col("size")).alias("share"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5,
                 most_repeats: int = 2) -> DataFrame:
     """How often a mix takes each document.
 
-    ``docs``: id, source, size (words). Result: id, source, size, source_size, target, times.
-    Whole documents are taken, all of a source equally often but for one further pass that ends at
-    the threshold, so a source misses its target by half a document at most. Rows that share an id
-    are taken together. A null id has a hash like any other; null sizes count as 0. Reruns agree.
+    ``docs``: id, source, size (words). Result: id, source, size, source_size, target, times and part.
+    All documents of a source are taken equally often but for one further pass that ends at the
+    threshold: those before it are taken once more, and of the one at the threshold the first ``part``
+    words, so that a source meets its target to a word. Rows that share an id are taken together, each
+    in part at the threshold. A null id has a hash like any other; null sizes count as 0. Reruns agree.
     """
     rows = docs.select("id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
                        F.xxhash64("id", F.lit(11)).alias("hash"))
@@ -101,7 +102,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
     bounds = bounds.withColumnRenamed("source", "of")
     plan = plan.join(bounds, plan.source.eqNullSafe(bounds["of"]), "left").drop("of")
     plan = small_side(plan.withColumnRenamed("source", "of"))
-    more = F.coalesce(F.shiftrightunsigned("hash", 64 - LEVEL_BITS * LEVELS) < F.col("bound"), F.lit(False))
-    return (rows.join(plan, rows.source.eqNullSafe(plan["of"]))
-            .select("id", "source", "size", "source_size", "target",
-                    (F.col("passes") + more.cast("long")).alias("times")))
+    place = F.shiftrightunsigned("hash", 64 - LEVEL_BITS * LEVELS)
+    more = F.coalesce(place < F.col("bound"), F.lit(False)).cast("long")
+    part = F.when(place == F.col("bound"), F.round(F.col("size") * F.col("share"))).otherwise(0)
+    return rows.join(plan, rows.source.eqNullSafe(plan["of"])).select(
+        "id", "source", "size", "source_size", "target", (F.col("passes") + more).alias("times"), part.cast("long").alias("part"))

@@ -51,7 +51,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     mix = mixing.mix_sources(docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size")))
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
-                      (F.col("size") * F.col("times")).alias("taken"))
+                      (F.col("size") * F.col("times") + F.col("part")).alias("taken"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
