@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweights.llm.hashing import range_hashes, window_hashes, word_hashes
-from termweights.llm.shared import nulls_last, stored, text_pieces, utf8
+from termweights.llm.shared import nulls_last, small_side, stored, text_mark, text_pieces, utf8
 
 WINDOW = 20
 GRAM = 6
+#: Names a document: its id, and a hash of the text where several documents share the id.
+KEY = ["id", "mark"]
 
 
 def _anchors(words: np.ndarray, rows: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,6 +56,11 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.uint64).view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64))
 
 
+def _of(piece: pa.RecordBatch, row: np.ndarray) -> list[pa.Array]:
+    """The keys of the documents that hold each of ``row``."""
+    return [_long(np.asarray(piece.column(c))[row]) for c in KEY]
+
+
 def _anchor_rows(size: int, gram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
@@ -65,10 +72,8 @@ def _anchor_rows(size: int, gram: int):
             new[1:] = (anchor[1:] != anchor[:-1])
             row, anchor = row[new], anchor[new]
             values = range_hashes(words, anchor, anchor + gram)
-            ids = np.asarray(piece.column("id"))
             yield pa.RecordBatch.from_arrays(
-                [_long(values), _long(ids[row]), pa.array((anchor - rows[row]).astype(np.int32))],
-                ["anchor", "id", "at"])
+                [_long(values), *_of(piece, row), pa.array((anchor - rows[row]).astype(np.int32))], ["anchor", *KEY, "at"])
     return run
 
 
@@ -90,10 +95,9 @@ def _window_rows(size: int, gram: int):
             words, rows = word_hashes(*utf8(piece.column("text")))
             row, first = _open_windows(words, rows, piece.column("single"), size, gram)
             if len(row):
-                ids = np.asarray(piece.column("id"))
                 yield pa.RecordBatch.from_arrays(
-                    [_long(range_hashes(words, first, first + size)), _long(ids[row]),
-                     pa.array((first - rows[row]).astype(np.int32))], ["window", "id", "at"])
+                    [_long(range_hashes(words, first, first + size)), *_of(piece, row),
+                     pa.array((first - rows[row]).astype(np.int32))], ["window", *KEY, "at"])
     return run
 
 
@@ -104,7 +108,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = data.tobytes()
         packed = [pa.compress(raw[a:b], "zstd", asbytes=True) for a, b in zip(offsets[:-1], offsets[1:])]
         yield pa.RecordBatch.from_arrays(
-            [piece.column("id"), pa.array(packed, pa.binary()), pa.array(np.diff(offsets))], ["id", "packed", "size"])
+            [*map(piece.column, KEY), pa.array(packed, pa.binary()), pa.array(np.diff(offsets))], [*KEY, "packed", "size"])
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,19 +154,26 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, gram: int = GR
 
     ``docs`` has id (long) and text; words are runs of characters other than ASCII white space.
     Windows are judged on the input. Result: id, n_words, n_removed and text, the kept words joined
-    by single spaces. Null texts have no words. A null id counts as the largest and comes back as
-    2**63 - 1. Rows with the same id are one document given more than once: equal ones have equal
-    results; if their texts differ, some repeats in them may stay. Other columns are ignored.
+    by single spaces. Null texts have no words. A null id counts as the largest. Different texts that
+    share an id, null included, are documents of their own, in the order of a hash of their texts; rows
+    that share id and text are one document given more than once and have equal results. Other columns
+    are ignored.
     """
     docs = docs.select(nulls_last("id").alias("id"), "text")
-    anchors = docs.mapInArrow(_anchor_rows(size, gram), "anchor long, id long, at int")
-    single = (anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.min("at").alias("at"))
-              .where("n = 1").groupBy("id").agg(F.collect_list("at").alias("single")))
+    # Only where ids repeat does the hash of the text have to tell documents apart.
+    shared = stored(docs.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-ids")
+    docs = docs.join(small_side(shared), "id", "left").select(
+        "id", F.when(F.col("n") > 1, text_mark("text")).otherwise(0).alias("mark"), "text")
+    anchors = docs.mapInArrow(_anchor_rows(size, gram), "anchor long, id long, mark long, at int")
+    place = F.struct(*KEY, "at")
+    single = (anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in (*KEY, "at")])
+              .where("n = 1").groupBy(KEY).agg(F.collect_list("at").alias("single")))
     single = stored(single, "single-anchors")
-    packed = docs.mapInArrow(_pack, "id long, packed binary, size long")
-    windows = packed.join(single, "id", "left").mapInArrow(_window_rows(size, gram), "window long, id long, at int")
-    earliest = stored(windows.groupBy("window").agg(F.min(F.struct("id", "at")).alias("first")).select("first.*")
-                      .groupBy("id").agg(F.collect_list("at").alias("earliest")), "first-windows")
-    known = single.join(earliest, "id", "full")
-    return packed.join(known, "id", "left").mapInArrow(
+    packed = docs.mapInArrow(_pack, "id long, mark long, packed binary, size long")
+    windows = packed.join(single, KEY, "left").mapInArrow(_window_rows(size, gram), "window long, id long, mark long, at int")
+    earliest = stored(windows.groupBy("window").agg(F.min(place).alias("first")).select("first.*")
+                      .groupBy(KEY).agg(F.collect_list("at").alias("earliest")), "first-windows")
+    known = single.join(earliest, KEY, "full")
+    kept = packed.join(known, KEY, "left").mapInArrow(
         _remove(size, gram), "id long, n_words long, n_removed long, text string")
+    return kept.withColumn("id", F.nullif("id", F.lit(2**63 - 1)))
