@@ -8,7 +8,7 @@ expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,18 +42,27 @@ RULES = (
 SPAN = "array<struct<start:int,`end`:int>>"
 
 
+#: Matches of one text are placed in blocks of so many.
+BLOCK = 256
+
+
+def _once(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: F.Column, rule: Rule) -> F.Column:
     """Start and end characters of a rule's matches.
 
     The text between the matches is split off with the same pattern, so running lengths of gaps and
-    matches give the positions.
+    matches give the positions. They run in blocks, since each step copies the spans found before it.
     """
     pattern = F.lit(rule.pattern)
     gaps = F.transform(F.split(text, rule.pattern, -1), F.char_length)
     hits = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length)
     checked = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length) if rule.group else hits
-    steps = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"), checked.alias("part"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    steps = _once(hits, lambda hits: F.arrays_zip(
+        F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"), (checked if rule.group else hits).alias("part")))
 
     def add(done: F.Column, step: F.Column) -> F.Column:
         first = done["at"] + step["gap"]
@@ -62,7 +71,18 @@ def _spans(text: F.Column, rule: Rule) -> F.Column:
         return F.struct(last.alias("at"), F.when(step["part"] >= rule.least, F.concat(done["spans"], span))
                         .otherwise(done["spans"]).alias("spans"))
 
-    found = F.aggregate(steps, start, add, lambda done: done["spans"])
+    def placed(block: F.Column, at: F.Column) -> F.Column:
+        start = F.struct(at.alias("at"), F.array().cast(SPAN).alias("spans"))
+        return F.aggregate(block, start, add, lambda done: done["spans"])
+
+    def starts(blocks: F.Column) -> F.Column:
+        lengths = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, step: n + step["gap"] + step["hit"]))
+        return F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    blocks = _once(steps, lambda steps: F.transform(
+        F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK)), lambda i: F.slice(steps, i, BLOCK)))
+    found = _once(blocks, lambda blocks: F.flatten(F.zip_with(
+        blocks, F.slice(starts(blocks), 1, F.size(blocks)), placed)))
     return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPAN))
 
 
