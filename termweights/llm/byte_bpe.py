@@ -2,13 +2,14 @@
 
 Distinct pre-tokens of a batch are laid into matrices by length, one byte a cell. In each round every
 row merges its leftmost pair of least rank; ranks come from a hashed table of pairs, and rows close up
-by one cell. Rows without a pair in the table are done. A bounded cache keeps the ids of pre-tokens
+by one cell. Rows without a pair in the table are done. Very long pre-tokens merge by a heap instead. A bounded cache keeps the ids of pre-tokens
 that return in later batches.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ from termweights.llm.shared import text_pieces, utf8, with_field
 NO_PAIR = np.int32(2**31 - 1)
 CACHE_BITS = 19
 POOL_IDS = 4_000_000
+#: Longer pre-tokens are merged one by one, since every round would move a whole row for one merge.
+LONG_WORD = 1024
 
 
 class PairTable:
@@ -84,6 +87,7 @@ class Vocabulary:
         self.whole_ids = np.argsort(known)
         self.whole = known[self.whole_ids]
         self.cache = HashCache(CACHE_BITS, 2)
+        self.merges: dict[int, int] = {}
         self.pool, self.used = np.zeros(POOL_IDS, np.int32), 0
 
     def merge(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +126,33 @@ class Vocabulary:
         kept = done >= 0
         return done[kept], kept.sum(1)
 
+    def merge_long(self, row: np.ndarray) -> list[int]:
+        """Merge one long row of ids, whose pairs wait in a heap by rank and place."""
+        if not self.merges:
+            keys = self.pairs.keys
+            self.merges = dict(zip(keys[self.pairs.merged != NO_PAIR].tolist(), self.pairs.merged[self.pairs.merged != NO_PAIR].tolist()))
+        ids, n, merges = row.tolist(), len(row), self.merges
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        ranks = self.pairs.find(row[:-1], row[1:]).astype(np.int64)
+        some = np.flatnonzero(ranks != NO_PAIR)
+        heap = (ranks[some] << 32 | some).tolist()
+        heapq.heapify(heap)
+        while heap:
+            rank, at = divmod(heapq.heappop(heap), 1 << 32)
+            behind = after[at]
+            # Pairs that have changed since they were put into the heap are passed over.
+            if ids[at] < 0 or behind == n or merges.get(ids[at] << 32 | ids[behind]) != rank:
+                continue
+            ids[at], ids[behind] = rank, -1
+            after[at] = behind = after[behind]
+            if behind < n:
+                before[behind] = at
+                if (new := merges.get(rank << 32 | ids[behind])) is not None:
+                    heapq.heappush(heap, new << 32 | at)
+            if before[at] >= 0 and (new := merges.get(ids[before[at]] << 32 | rank)) is not None:
+                heapq.heappush(heap, new << 32 | before[at])
+        return [i for i in ids if i >= 0]
+
     def _encode_distinct(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                          hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of pre-tokens in one array, with the first place and the count of each."""
@@ -133,6 +164,11 @@ class Vocabulary:
         ids.append(self.whole_ids[near[at]].astype(np.int32))
         first[at], filled = np.arange(len(at)), len(at)
         group = np.where(whole, -1, np.ceil(np.log2(np.maximum(sizes, 2))).astype(int))
+        for at in np.flatnonzero(~whole & (sizes > LONG_WORD)):
+            got = self.merge_long(self.of_byte[data[starts[at]:ends[at]]])
+            ids.append(np.array(got, np.int32))
+            first[at], count[at], group[at] = filled, len(got), -1
+            filled += len(got)
         for power in np.unique(group[group >= 0]):
             at = np.flatnonzero(group == power)
             most = int(sizes[at].max())
