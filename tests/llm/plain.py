@@ -85,3 +85,14 @@ def components(nodes, links):
         a, b = sorted((find(a), find(b)))
         root[b] = a
     return {n: find(n) for n in nodes}
+
+
+def copied_lines(docs, least=0.8):
+    """{doc_id: (lines, removed lines, kept text)}: of lines linked by similar sets of five characters the first stays."""
+    lines = [(i, at, line) for i, text in sorted(docs) for at, line in enumerate((text or "").split("\n")) if SPACE.sub("", line)]
+    sets = [{line[k:k + 5] for k in range(max(1, len(line) - 4))} for _, _, line in lines]
+    links = [(a, b) for a in range(len(lines)) for b in range(a) if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
+    root = components(range(len(lines)), links)
+    gone = {lines[n][:2] for n, first in root.items() if n != first}
+    return {i: (sum(o == i for o, *_ in lines), sum(o == i for o, _ in gone),
+                None if text is None else "\n".join(x for at, x in enumerate(text.split("\n")) if (i, at) not in gone)) for i, text in docs}

@@ -33,7 +33,8 @@ def test_pipeline_takes_odd_rows(spark, folder, scratch):
     from termweights.llm.shared import stored
     odd = spark.createDataFrame([(None, None, None, None, None), (1, "", None, None, 0), (1, "", None, None, 0)],
                                 spark.read.parquet(f"{folder}/documents.parquet").schema)
-    for rows in (odd, odd.limit(0)):
+    clashing = odd.withColumns({c: F.lit(1) for c in ("id", "copy", "mark", "score", "times", "document")})
+    for rows in (odd, odd.limit(0), clashing):
         for _, stage in corpus_pipeline.STAGES:
             rows = stored(stage(spark, rows, folder), "odd-stage")
         assert rows.count() <= 6
