@@ -35,7 +35,7 @@ def powers(base: int, n: int) -> np.ndarray:
         steps = np.full(max(n, 1 << 16), base, np.uint64)
         steps[0] = 1
         have = np.cumprod(steps, dtype=np.uint64)
-        if n <= 1 << 23:
+        if n <= 1 << 21:  # longer texts are rare, and every worker keeps these
             _powers[base] = have
     return have[:n]
 

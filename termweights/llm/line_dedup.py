@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from termweights.llm.hashing import BASE, IS_SPACE, distinct_elements, range_hashes
 from termweights.llm.near_duplicates import band_values
-from termweights.llm.shared import long_lists, nulls_last, small_side, stored, text_mark, text_pieces, utf8
+from termweights.llm.shared import TEXT_ROWS, long_lists, nulls_last, small_side, stored, text_mark, text_pieces, utf8
 from termweights.llm.similar_sets import similar_classes
 
 SHINGLE = 5
@@ -144,8 +144,9 @@ def remove_copied_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     n_removed are added, and replace others of these names. Null texts have no lines and stay null.
     Rows that share id and text are one document given twice and lose the same lines.
     """
-    docs = docs.drop("n_lines", "n_removed").withColumn("mark", text_mark("text"))
-    lines = stored(sign_lines(docs), "text-lines")
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    given, docs = docs, docs.select("id", "text", text_mark("text").alias("mark"))
+    lines = stored(sign_lines(docs), "text-lines", TEXT_ROWS)
     place = F.struct(nulls_last("id").alias("id"), "mark", "at")
     firsts = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "distinct-lines")
 
@@ -164,13 +165,14 @@ def remove_copied_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     kept = named.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1").select("root", "keep")
     repeated = stored(named.join(stored(kept, "kept-lines"), "root").select("key", "keep"), "repeated-lines")
     gone = (lines.select("id", "mark", "at", "key").join(small_side(repeated), "key").where(place != F.col("keep"))
-            .groupBy(nulls_last("id").alias("gone_id"), F.col("mark").alias("gone_mark")).agg(F.collect_set("at").alias("gone")))
+            .groupBy(nulls_last("id").alias("gone_id"), F.col("mark").alias("gone_mark")).agg(F.collect_set("at").alias("gone_lines")))
     split = F.split("text", "\n")
     numbers = F.sequence(F.lit(0), F.size(split) - 1)
-    left = F.array_join(F.transform(F.array_except(numbers, F.col("gone")), lambda i: split[i]), "\n")
-    joined = docs.join(stored(gone, "removed-lines"), (nulls_last("id") == F.col("gone_id")) & (docs.mark == F.col("gone_mark")), "left")
+    left = F.array_join(F.transform(F.array_except(numbers, F.col("gone_lines")), lambda i: split[i]), "\n")
+    removed = stored(gone, "removed-lines")
+    joined = given.join(removed, (nulls_last("id") == F.col("gone_id")) & (text_mark("text") == F.col("gone_mark")), "left")
     solid = F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D][^\\n]*")), F.lit(0))
-    return joined.select(*[F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else docs[c]
-                           for c in docs.columns if c != "mark"],
+    return joined.select(*[F.when(removed["gone_lines"].isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else given[c]
+                           for c in columns],
                          solid.cast("long").alias("n_lines"),
-                         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+                         F.coalesce(F.size(removed["gone_lines"]), F.lit(0)).cast("long").alias("n_removed"))

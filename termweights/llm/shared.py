@@ -16,15 +16,28 @@ from termweights.config import new_run_dir
 BROADCAST_ROWS = 500_000
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+#: Whole texts handed to Python at once.
+TEXT_ROWS = 1000
+#: Sets how many rows Spark hands to Python at once.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, label: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` below the shared folder and read it back, so later steps start from files.
 
     A lost executor then costs its own tasks only, and Spark can split skewed joins between two
-    stored tables, since both sides are plain shuffles.
+    stored tables, since both sides are plain shuffles. Where rows are long, ``batch_rows`` bounds how
+    many of them Python and Spark hold at once; the session's own setting returns afterwards.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    usual = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(batch_rows or usual))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -28,14 +28,18 @@ CHUNK = 64
 CHUNK_ELEMENTS = 1 << 14
 #: Elements that two chunks share are compared so many at a time.
 COLUMNS = 1 << 14
+#: Rows handed to Python at once: pairs of texts, and pairs of chunks.
+PAIR_ROWS, CHUNK_ROWS = 1000, 32
+#: Texts are turned into sets in pieces of so many bytes.
+PIECE_BYTES = 1 << 18
 
 
 def _compared(elements_of: Elements, least: float):
     """Keep pairs of texts (a, b, left, right) whose sets are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for part in text_pieces([whole], "left"):
-                for piece in text_pieces([part], "right"):
+            for part in text_pieces([whole], "left", PIECE_BYTES):
+                for piece in text_pieces([part], "right", PIECE_BYTES):
                     sides = [elements_of(*utf8(piece.column(c))) for c in ("left", "right")]
                     keys = np.sort(np.concatenate([(row.astype(np.uint64) << np.uint64(40)) | e for row, e in sides]))
                     n = piece.num_rows
@@ -56,7 +60,7 @@ def _links(pairs: DataFrame, texts: DataFrame, elements_of: Elements, least: flo
 def _sets(texts: DataFrame, elements_of: Elements) -> DataFrame:
     """Texts (key, text) as sets: key and elements."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
+        for piece in text_pieces(batches, max_bytes=PIECE_BYTES):
             row, elements = elements_of(*utf8(piece.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [piece.column("key"), long_lists(elements, np.bincount(row, minlength=piece.num_rows))], ["key", "elements"])
@@ -143,7 +147,7 @@ def similar_classes(banded: DataFrame, texts_of: Callable[[DataFrame], DataFrame
     middle = stored(members.groupBy("band").agg(F.min("key").alias("middle"), F.count(F.lit(1)).alias("size")), "band-middles")
     pairs = members.join(small_side(middle), "band").where("key <> middle").select(F.col("middle").alias("a"), F.col("key").alias("b"))
     pairs = stored(pairs.distinct(), "first-pairs")
-    links = stored(_links(pairs, texts, elements_of, least), "first-links")
+    links = stored(_links(pairs, texts, elements_of, least), "first-links", PAIR_ROWS)
     parts = connected(links)
 
     grouped = stored(members.join(middle.where("size > 2").select("band", "size"), "band").join(
@@ -157,8 +161,9 @@ def similar_classes(banded: DataFrame, texts_of: Callable[[DataFrame], DataFrame
     more = _links(stored(pairs_left, "other-pairs"), texts, elements_of, least)
 
     rest = rest.where(F.col("size") > CHUNK)
-    sets = stored(_sets(texts.join(small_side(stored(rest.select("key").distinct(), "open-keys")), "key"), elements_of), "open-sets")
-    more = stored(more.unionByName(_links_between_parts(rest, sets, least)), "other-links")
+    keys = small_side(stored(rest.select("key").distinct(), "open-keys"))
+    sets = stored(_sets(texts.join(keys, "key"), elements_of), "open-sets", PAIR_ROWS)
+    more = stored(more, "other-links", PAIR_ROWS).unionByName(stored(_links_between_parts(rest, sets, least), "part-links", CHUNK_ROWS))
     if more.isEmpty():
         return parts
     return connected(more.unionByName(parts.select(F.col("node").alias("a"), F.col("root").alias("b"))))
