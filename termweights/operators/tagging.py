@@ -7,11 +7,13 @@ is a map-side join with no shuffle of the tokens.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweights.config import broadcast_if_small
+from termweights.config import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from termweights.functions.tags import ADJECTIVE_TAGS, BLOCKED_TAGS, DEFAULT_TAG, NOUN_TAGS, VERB_TAGS
 
 # A well-formed pre-tagged item: exactly one underscore with text on both sides.
@@ -44,6 +46,52 @@ def tag_tokens_with(tokens: DataFrame, tagger, token_col: str = "token") -> Data
     return tokens.withColumn("tag", _tag(F.col(token_col)))
 
 
+#: Gives one tag for each token of a record, which it sees in text order.
+Tagger = Callable[[list[str]], Sequence[str]]
+
+
+def tag_records(records: DataFrame, tagger: Tagger, token_col: str = "tokens") -> DataFrame:
+    """Tag whole token sequences with a caller's model that sees words in context.
+
+    ``records`` has an array of tokens in ``token_col`` and any other columns, which stay. Adds ``tags``
+    and ``reason``: null, or why the record is rejected, because the tagger raised an error, gave another
+    number of tags, or left a tag out. Records travel in Arrow batches; one without tokens is not shown
+    to the tagger.
+    """
+    def one(tokens: list[str]) -> tuple[list[str] | None, str | None]:
+        try:
+            tags = list(tagger(tokens)) if tokens else []
+        except Exception as error:  # any fault of the caller's model rejects this record alone
+            return None, f"tagger failed: {type(error).__name__}"
+        if len(tags) != len(tokens) or not all(isinstance(t, str) and t for t in tags):
+            return None, "missing tag"
+        return tags, None
+
+    @F.pandas_udf("tags array<string>, reason string")
+    def _tag(col: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([one(list(tokens)) for tokens in col], columns=["tags", "reason"])
+
+    # Spark would otherwise call the tagger again for each use of its result.
+    tagged = records.withColumn("_tagged", _tag.asNondeterministic()(F.col(token_col)))
+    return tagged.withColumns({"tags": F.col("_tagged.tags"), "reason": F.col("_tagged.reason")}).drop("_tagged")
+
+
+def verbs_after_nouns(word_tags: DataFrame) -> Tagger:
+    """A tagger that looks one word back: as :func:`tag_tokens`, but a word that can be a verb is one (VB)
+    behind a noun. The tag lexicon travels with the tasks, so its size is checked."""
+    if word_tags.limit(DEFAULT_BROADCAST_ROWS + 1).count() > DEFAULT_BROADCAST_ROWS:
+        raise ValueError(f"the tag lexicon has more than {DEFAULT_BROADCAST_ROWS} rows")
+    best = {r.word: r.tag for r in best_tags(word_tags).collect()}
+    verbs = {r.word for r in word_tags.where("tag = 'VB'").select("word").distinct().collect()}
+
+    def tag(tokens: list[str]) -> list[str]:
+        alone = [best.get(t) or best.get(t.lower()) or DEFAULT_TAG for t in tokens]
+        after_noun = [False, *(t.startswith("NN") for t in alone[:-1])]
+        return ["VB" if noun and (t in verbs or t.lower() in verbs) else own for t, own, noun in zip(tokens, alone, after_noun)]
+
+    return tag
+
+
 def tag_pos(tokens: DataFrame, word_tags: DataFrame, token_col: str = "token") -> DataFrame:
     """``token, tag`` for every distinct token value."""
     distinct = tokens.select(F.col(token_col).alias("token")).distinct()

@@ -18,10 +18,18 @@ def term_counts(terms: DataFrame, doc_col: str = "doc_id", term_col: str = "term
     return terms.groupBy(doc_col, term_col).agg(F.count(F.lit(1)).alias("n"))
 
 
-def document_lengths(counts: DataFrame, doc_col: str = "doc_id") -> DataFrame:
-    """Attach ``doc_len`` (sum of ``n`` over the document) to every count row."""
-    lens = counts.groupBy(doc_col).agg(F.sum("n").alias("doc_len"))
-    return counts.join(lens, doc_col)
+def length_table(counts: DataFrame, doc_col: str = "doc_id") -> DataFrame:
+    """``doc, doc_len``: the sum of ``n`` over each document."""
+    return counts.groupBy(doc_col).agg(F.sum("n").alias("doc_len"))
+
+
+def document_lengths(counts: DataFrame, doc_col: str = "doc_id", lengths: DataFrame | None = None) -> DataFrame:
+    """Attach ``doc_len`` (sum of ``n`` over the document) to every count row.
+
+    ``lengths`` is :func:`length_table` of the same counts. Read from files, it lets Spark split a
+    document that holds a large share of all rows.
+    """
+    return counts.join(lengths if lengths is not None else length_table(counts, doc_col), doc_col)
 
 
 def cut_threshold(cut_percent: float) -> Column:
@@ -75,14 +83,17 @@ def inverse_document_frequency(df_table: DataFrame, n_docs) -> DataFrame:
     return df_table.select("term", "df", idf_column(n_docs, F.col("df")).alias("idf"))
 
 
-def tfidf(kept: DataFrame, n_docs, doc_col: str = "doc_id") -> DataFrame:
+def tfidf(kept: DataFrame, n_docs, doc_col: str = "doc_id", frequencies: DataFrame | None = None) -> DataFrame:
     """Score kept counts: ``doc, term, n, doc_len, df, tf, idf, tfidf``, one row per kept pair.
 
     ``n_docs`` is an integer or a scalar column; zero and negative scores stay. A term kept only with
     ``n = 0`` has ``df = 0`` and is scored as if one document held it.
+
+    ``frequencies`` (:func:`document_frequency`) may come from files, which lets Spark split a term with a
+    large share of all rows, or from another corpus, whose terms then decide; a term it lacks has ``df = 0``.
     """
     check_n_docs(n_docs)
-    dfs = document_frequency(kept, doc_col)
+    dfs = frequencies if frequencies is not None else document_frequency(kept, doc_col)
     scored = term_frequency(kept.join(dfs, "term", "left").withColumn("df", F.coalesce("df", F.lit(0))))
     return (
         scored.select(doc_col, "term", "n", "doc_len", "df", "tf", idf_column(n_docs, F.col("df")).alias("idf"))

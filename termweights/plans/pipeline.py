@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 from termweights.config import is_complete, list_dir, spread
 from termweights.operators import weights as W
 from termweights.operators.lexicon import expand_synonyms, first_sense_synonyms, lemmatize
-from termweights.operators.tagging import coarse_pos, filter_pos, tag_tokens
-from termweights.operators.text import stopword_table, surface_filters, tokenize
+from termweights.operators.tagging import Tagger, coarse_pos, filter_pos, tag_records, tag_tokens
+from termweights.operators.text import record_tokens, stopword_table, surface_filters, tokenize
 from termweights.sources.pdf import extract_pdf_records, split_records
 from termweights.sources.stage_text import format_stage_lines
 from termweights.sources.tables import Lexicon
 
 DOC = "doc_name"
-STAGES = ("records", "rejects", "counts", "kept", "scores", "tfidf", "tf", "vocabulary")
+STAGES = ("records", "tagged", "rejects", "counts", "lengths", "kept", "frequencies", "scores", "tfidf", "tf", "vocabulary")
 
 
 def pdf_terms(accepted: DataFrame, stopwords: DataFrame, word_tags: DataFrame, lexicon: Lexicon,
@@ -51,7 +51,13 @@ def pdf_terms(accepted: DataFrame, stopwords: DataFrame, word_tags: DataFrame, l
         raise ValueError("a lexicon is required")
     toks = tokenize(accepted, DOC, "text", keep)
     toks = surface_filters(toks, stopword_table(stopwords), min_len)
-    tagged = coarse_pos(filter_pos(tag_tokens(toks, word_tags)))
+    return token_terms(tag_tokens(toks, word_tags), lexicon, synonyms, min_len, keep)
+
+
+def token_terms(tagged: DataFrame, lexicon: Lexicon, synonyms: bool = True, min_len: int = 4,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Term occurrences of tagged tokens (``doc_name, [keep...], position, token, tag``)."""
+    tagged = coarse_pos(filter_pos(tagged))
     lem = lemmatize(tagged, lexicon.senses, lexicon.irregular).select(DOC, *keep, "position", "pos", "term")
     if synonyms:
         syn = first_sense_synonyms(lexicon.senses, lexicon.synsets, min_len=min_len)
@@ -134,33 +140,49 @@ class FeatureRun:
 
     def run(self, pdf_files: DataFrame, stopwords: DataFrame, word_tags: DataFrame, lexicon: Lexicon,
             n_docs=None, cut_percent: float = 0.04, synonyms: bool = True, extractor=None,
-            stop_after: str | None = None) -> DataFrame:
+            stop_after: str | None = None, tagger: Tagger | None = None) -> DataFrame:
         """Run (or finish) the job and return the scores:
-        ``doc_name, term, n, doc_len, df, tf, idf, tfidf``."""
+        ``doc_name, term, n, doc_len, df, tf, idf, tfidf``.
+
+        ``tagger`` replaces the lookup in ``word_tags``; it sees the filtered tokens of one record at a
+        time, and a record that it cannot tag is rejected.
+        """
         W.check_n_docs(n_docs)
         if stopwords is None or lexicon is None:
             raise ValueError("a stop list and a lexicon are required")
         self._start((None if n_docs is None else str(n_docs), float(cut_percent), synonyms,
-                     getattr(extractor, "__qualname__", None)))
+                     *(getattr(f, "__qualname__", None) for f in (extractor, tagger) if f)))
 
         records = self._stage("records", lambda: extract_pdf_records(pdf_files, extractor, (DOC, "length", "modified_at")))
         accepted, rejected = split_records(records)
+        if tagger:
+            tokens = record_tokens(accepted, stopword_table(stopwords)).drop("text")
+            accepted, untagged = split_records(self._stage("tagged", lambda: tag_records(tokens, tagger)))
+            rejected = rejected.unionByName(untagged, allowMissingColumns=True)
         self._stage("rejects", lambda: rejected.select(
             *[c for c in (DOC, "length", "modified_at", "reason") if c in rejected.columns]))
         if stop_after == "records":
             return None
 
-        counts = self._stage("counts", lambda: W.term_counts(
-            pdf_terms(accepted, stopwords, word_tags, lexicon, synonyms), DOC), layout=True)
+        def terms() -> DataFrame:
+            if not tagger:
+                return pdf_terms(accepted, stopwords, word_tags, lexicon, synonyms)
+            pairs = F.posexplode(F.arrays_zip(F.col("tokens").alias("token"), F.col("tags").alias("tag"))).alias("position", "item")
+            return token_terms(accepted.select(DOC, pairs).select(DOC, "position", "item.*"), lexicon, synonyms)
+
+        counts = self._stage("counts", lambda: W.term_counts(terms(), DOC), layout=True)
         if stop_after == "counts":
             return None
 
-        kept = self._stage("kept", lambda: W.frequency_cut(W.document_lengths(counts, DOC), cut_percent), layout=True)
+        # Totals are stored before they are joined, so that Spark can split a very large document or term.
+        lengths = self._stage("lengths", lambda: W.length_table(counts, DOC))
+        kept = self._stage("kept", lambda: W.frequency_cut(W.document_lengths(counts, DOC, lengths), cut_percent), layout=True)
         if stop_after == "kept":
             return None
 
         size = W.corpus_size(records, DOC) if n_docs is None else n_docs
-        scores = self._stage("scores", lambda: W.tfidf(kept, size, DOC), layout=True)
+        frequencies = self._stage("frequencies", lambda: W.document_frequency(kept, DOC))
+        scores = self._stage("scores", lambda: W.tfidf(kept, size, DOC, frequencies), layout=True)
         if stop_after == "scores":
             return None
 
@@ -213,4 +235,4 @@ def featurize_tagged(items: DataFrame, lexicon: Lexicon, corpus: DataFrame, id_c
 
 
 __all__ = ["FeatureRun", "featurize_pdf_corpus", "featurize_text_table", "featurize_tagged", "pdf_terms",
-           "pdf_word_counts", "tagged_terms"]
+           "pdf_word_counts", "tagged_terms", "token_terms"]

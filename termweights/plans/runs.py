@@ -17,11 +17,11 @@ from termweights.operators import text as TX
 from termweights.operators import weights as W
 from termweights.operators.lexicon import first_sense_synonyms as _first_sense, lemmatize as _lemmatize
 from termweights.operators.tagging import coarse_pos as _coarse, filter_pos as _filter_pos
-from termweights.operators.tagging import rejected_tagged as _rejected_tagged
+from termweights.operators.tagging import Tagger, rejected_tagged as _rejected_tagged, verbs_after_nouns
 from termweights.operators.tagging import parse_tagged as _parse_tagged, tag_accuracy, tag_model, tag_pos as _tag_pos
 from termweights.plans import pipeline as P
 from termweights.plans import stage_jobs as SJ
-from termweights.sources.pdf import extract_pdf_records, extract_pdf_text, quarantine_rejected, split_records
+from termweights.sources.pdf import extract_pdf_records, extract_pdf_text, quarantine_rejected, read_pdf_folder, split_records
 from termweights.sources.stage_text import parse_stage_lines, write_stage_text as write_stage_lines
 from termweights.sources.tables import Lexicon, read_table
 from termweights.plans import reports as RP
@@ -320,6 +320,39 @@ def featurize_pdf_corpus_without_synonyms(spark: SparkSession, folder: str) -> D
     return _featurize(spark, folder, synonyms=False)
 
 
+def pdf_word_frequency_tagged_by_context(spark: SparkSession, folder: str, tagger: Tagger | None = None) -> DataFrame:
+    """Term counts of the PDF corpus with a tagger that sees words in context.
+
+    Without a ``tagger``, words that can be verbs are taken for verbs behind a noun. Records that it cannot tag
+    join the rejects.
+    """
+    pdf, stop, tags, lex = _pdf_inputs(spark, folder)
+    run = P.FeatureRun(spark, new_run_dir(spark, "word-frequency-by-context"))
+    run.run(pdf, stop, tags, lex, stop_after="counts", tagger=tagger or verbs_after_nouns(tags))
+    return run.output("counts").select(DOC, "term", "n")
+
+
+def featurize_folder(spark: SparkSession, files: str, folder: str) -> DataFrame:
+    """The whole feature job over the loose PDF files below ``files``; word lists and lexicon come from ``folder``."""
+    _, stop, tags, lex = _pdf_inputs(spark, folder)
+    return P.featurize_pdf_corpus(spark, read_pdf_folder(spark, files), stop, tags, lex, new_run_dir(spark, "featurize-folder"))[0]
+
+
+def score_new_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the PDF corpus by the document frequencies and the size of the corpus behind ``count_lines``.
+
+    The frequencies are stored as a model that later batches can use; malformed lines and rejected records
+    are saved beside the results.
+    """
+    lines, out = _lines(spark, folder), new_run_dir(spark, "score-new")
+    parse_stage_lines(lines, "counts")[1].write.text(f"{out}/rejected-lines")
+    model = ST.write_corpus_model(SJ.document_cut_job(lines), SJ.counts_corpus_size(lines), f"{out}/model")
+    pdf, stop, tags, lex = _pdf_inputs(spark, folder)
+    run = P.FeatureRun(spark, f"{out}/new")
+    run.run(pdf, stop, tags, lex, stop_after="counts")
+    return model.score(run.output("counts")).select(DOC, "term", "n", "doc_len", "df", "tf", "tfidf")
+
+
 def vocabulary_of_pdf_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Terms kept in at least one PDF document."""
     return _featurize(spark, folder).select("term").distinct()

@@ -1,41 +1,76 @@
-"""Updates of stored results: document counts replaced by a new batch, vocabularies merged."""
+"""Stored results: document counts updated by new batches, vocabularies merged, corpora to score others by."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweights.config import write_marker
+from termweights.operators import weights as W
+from termweights.plans.stage_jobs import stored_counts
 from termweights.sources.outputs import VersionedStore
-from termweights.sources.stage_text import format_stage_lines, parse_stage_lines
+from termweights.sources.stage_text import format_stage_lines
 
 DOC = "doc_name"
 
 
-def _current_lines(spark: SparkSession, store: VersionedStore, seed_lines: DataFrame | None) -> DataFrame:
-    cur = store.current()
-    if cur is not None:
-        return spark.read.text(cur).withColumnRenamed("value", "line")
-    if seed_lines is None:
-        raise FileNotFoundError(f"{store.root} holds no version and no initial lines were given")
-    return seed_lines.select("line")
-
-
 def upsert_document_counts(spark: SparkSession, store_root: str, new_counts: DataFrame,
                            seed_lines: DataFrame | None = None) -> DataFrame:
     """Replace every stored document that ``new_counts`` delivers again; keep the others.
 
     Stored counts are the store's current version (or ``seed_lines`` for an empty store), with
-    repeated (document, term) lines added. The merged counts are written as a new version of the
-    counts layout; applying the same batch twice gives the same result. Returns the merged rows.
+    repeated (document, term) lines added. The merged counts are written as a new version of typed
+    rows, which hold every name, with the counts layout in ``text`` beside them and rows that a line
+    cannot hold in ``refused``. Applying the same batch twice gives the same result. Returns the merged rows.
     """
     store = VersionedStore(spark, store_root)
-    valid, _ = parse_stage_lines(_current_lines(spark, store, seed_lines), "counts")
-    stored = valid.groupBy(DOC, "term").agg(F.sum("n").alias("n"))
-    batch_docs = new_counts.select(DOC).distinct()
-    merged = stored.join(batch_docs, DOC, "left_anti").unionByName(new_counts.select(DOC, "term", "n"))
-    target = store.next_version()
-    format_stage_lines(merged, "counts")[0].write.text(target)
-    return parse_stage_lines(spark.read.text(target).withColumnRenamed("value", "line"), "counts")[0]
+    current, target = store.current(), store.next_version()
+    if current is None and seed_lines is None:
+        raise FileNotFoundError(f"{store.root} holds no version and no initial lines were given")
+    # The batch is used twice below, so it is computed and written once.
+    new_counts.select(DOC, "term", "n").write.parquet(f"{target}/batch")
+    batch = spark.read.parquet(f"{target}/batch")
+    stored = spark.read.parquet(f"{current}/rows") if current else stored_counts(seed_lines)
+    merged = stored.join(batch.select(DOC).distinct(), DOC, "left_anti").unionByName(batch)
+    merged.write.parquet(f"{target}/rows")
+    merged = spark.read.parquet(f"{target}/rows")
+    lines, refused = format_stage_lines(merged, "counts")
+    refused.write.parquet(f"{target}/refused")
+    lines.write.text(f"{target}/text")
+    write_marker(spark, f"{target}/_SUCCESS")
+    return merged
+
+
+class CorpusModel(NamedTuple):
+    """What a counted corpus says about terms: documents for each term, and the number of all documents."""
+
+    frequencies: DataFrame
+    n_docs: int
+
+    def score(self, counts: DataFrame, cut_percent: float = 0.04, doc_col: str = DOC) -> DataFrame:
+        """Score the counts of other documents as if they were part of the corpus, which does not change.
+
+        A document has the same scores whatever others come with it. Terms that no document of the corpus
+        holds have ``df = 0`` and are scored as if one did.
+        """
+        kept = W.frequency_cut(W.document_lengths(counts, doc_col), cut_percent)
+        return W.tfidf(kept, self.n_docs, doc_col, self.frequencies)
+
+
+def write_corpus_model(kept: DataFrame, n_docs: int | Column, path: str, doc_col: str = DOC) -> CorpusModel:
+    """Store the document frequencies of kept counts and the corpus size below ``path``."""
+    spark = kept.sparkSession
+    W.document_frequency(kept, doc_col).write.parquet(f"{path}/frequencies")
+    size = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
+    spark.range(1).select(size.cast("long").alias("n_docs")).write.parquet(f"{path}/size")
+    return read_corpus_model(spark, path)
+
+
+def read_corpus_model(spark: SparkSession, path: str) -> CorpusModel:
+    """A model that :func:`write_corpus_model` has stored."""
+    return CorpusModel(spark.read.parquet(f"{path}/frequencies"), spark.read.parquet(f"{path}/size").first().n_docs)
 
 
 def merge_vocabulary(spark: SparkSession, store_root: str, new_terms: DataFrame,

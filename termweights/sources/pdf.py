@@ -7,11 +7,13 @@ record becomes a row with a reason instead of a failed task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,3 +67,21 @@ def quarantine_rejected(pdf_files: DataFrame, extractor=None) -> DataFrame:
     """Rejected records as ``doc_name, length, reason``, one row per occurrence."""
     _, rej = split_records(extract_pdf_records(pdf_files, extractor, ("doc_name", "length")))
     return rej.select("doc_name", "length", "reason")
+
+
+def read_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files of a folder tree as records: ``doc_name, content, length, modified_at``.
+
+    A file's name is its path below ``folder``, with ``/`` between the parts and nothing encoded. Empty files
+    (without a modification time) and files that are no PDFs come along and are rejected later with a reason.
+    As in all of Spark's readers, names that begin with ``_`` or ``.`` are passed over. Small files share tasks.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(root).toString().rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(
+        "path", "content", F.col("length").cast("int").alias("length"), F.col("modificationTime").alias("modified_at"))
+    # Spark lists empty files but does not read them; it writes local paths in two ways.
+    listed = spark.createDataFrame([(re.sub("^file:/+", "file:/", unquote(f)),) for f in files.inputFiles()], "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti").select(
+        "path", F.lit(b"").alias("content"), F.lit(0).alias("length"), F.lit(None).cast("timestamp").alias("modified_at"))
+    return files.unionByName(empty).select(F.substr("path", F.lit(len(root) + 2)).alias("doc_name"), "content", "length", "modified_at")
