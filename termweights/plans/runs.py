@@ -15,6 +15,7 @@ from termweights.config import new_run_dir
 from termweights.functions.text import utc_date
 from termweights.operators import text as TX
 from termweights.operators import weights as W
+from termweights.operators.latent import latent_vectors
 from termweights.operators.lexicon import first_sense_synonyms as _first_sense, lemmatize as _lemmatize
 from termweights.operators.tagging import coarse_pos as _coarse, filter_pos as _filter_pos
 from termweights.operators.tagging import Tagger, rejected_tagged as _rejected_tagged, verbs_after_nouns
@@ -562,6 +563,11 @@ def kmeans_document_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return SM.kmeans(SJ.corpus_tfidf_job(_lines(spark, folder)), 20)
 
 
+def latent_semantic_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of ``count_lines`` in the twenty strongest latent dimensions of their TF-IDF vectors."""
+    return latent_vectors(SJ.corpus_tfidf_job(_lines(spark, folder)), 20)
+
+
 def quality_classifier_on_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Quality label predicted from TF-IDF features of ``documents``, for every document."""
     docs = _t(spark, folder, "documents")
