@@ -46,3 +46,8 @@ def strip_marker(word: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def month_of(ts: Column | str) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_date(F.col(ts) if isinstance(ts, str) else ts), "month").cast("date")

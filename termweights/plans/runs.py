@@ -668,6 +668,14 @@ def stream_pdf_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return job.current().select(DOC, "term", "n")
 
 
+def stream_term_trends_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and occurrences per term and month, kept current as PDF records arrive."""
+    _, stop, tags, lex = _pdf_inputs(spark, folder)
+    job = SS.TermTrends(spark, new_run_dir(spark, "stream-trends"), stop, tags, lex)
+    job.run(_stream(spark, folder))
+    return job.current().select("term", "month", "docs", "occurrences")
+
+
 def stream_new_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Terms first seen on each day (by the earliest modification time of a record yielding them)."""
     _, stop, tags, lex = _pdf_inputs(spark, folder)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweights.config import is_complete, list_dir
+from termweights.functions.text import month_of
 from termweights.plans.pipeline import pdf_terms
 from termweights.sources.pdf import extract_pdf_records, split_records
 
@@ -144,6 +145,45 @@ def term_counts_stream(stream: DataFrame, stopwords, word_tags, lexicon, keep: t
     return pdf_terms(accepted, stopwords, word_tags, lexicon, keep=keep), rejected.select(DOC, "length", "modified_at", "reason")
 
 
+def term_trends(records: DataFrame, stopwords, word_tags, lexicon) -> DataFrame:
+    """Streaming aggregate per term and UTC month of modification: ``term, month, docs, occurrences``.
+
+    Spark keeps two levels of state: the documents already seen with a term in a month, and the counts
+    above them. Neither has a watermark, so a record counts in its own month however late it comes.
+    """
+    accepted, _ = split_records(records)
+    terms = pdf_terms(accepted, stopwords, word_tags, lexicon, keep=("modified_at",)).select(
+        "term", month_of("modified_at").alias("month"), DOC)
+    first = terms.dropDuplicates(["term", "month", DOC])
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    counted = first.select("term", "month", one.alias("docs"), none.alias("occurrences")).unionByName(
+        terms.select("term", "month", none.alias("docs"), one.alias("occurrences")))
+    return counted.groupBy("term", "month").agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("occurrences"))
+
+
+class TermTrends:
+    """Monthly term trends of PDF records as they arrive, below ``root``.
+
+    A first stream parses every record once and appends it to ``records``, exactly once also after a
+    restart. From there one stream keeps the trends and another passes rejected records on to ``quarantine``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon):
+        self.spark, self.root, self.lists = spark, root.rstrip("/"), (stopwords, word_tags, lexicon)
+        self.trends = Changelog(spark, f"{self.root}/trends", ["term", "month"])
+
+    def run(self, stream: DataFrame) -> None:
+        """Take in all that has arrived, then stop; a later run goes on from there."""
+        records = _records(stream)
+        append_to_end(records, f"{self.root}/records", f"{self.root}/checkpoint-records")
+        parsed = self.spark.readStream.schema(records.schema).parquet(f"{self.root}/records")
+        run_to_end(term_trends(parsed, *self.lists), self.trends, f"{self.root}/checkpoint-trends")
+        append_to_end(split_records(parsed)[1].drop("text"), f"{self.root}/quarantine", f"{self.root}/checkpoint-quarantine")
+
+    def current(self) -> DataFrame:
+        return self.trends.latest("term string, month date, docs bigint, occurrences bigint")
+
+
 class IncrementalScores:
     """TF-IDF of everything streamed so far, rewritten after every micro-batch.
 
