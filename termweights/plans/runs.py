@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweights.config import new_run_dir
-from termweights.functions.text import utc_date
+from termweights.functions.text import letter_runs, month_of, utc_date
 from termweights.operators import text as TX
 from termweights.operators import weights as W
+from termweights.operators.bursts import term_bursts as bursts_of
 from termweights.operators.latent import latent_vectors
 from termweights.operators.lexicon import first_sense_synonyms as _first_sense, lemmatize as _lemmatize
 from termweights.operators.tagging import coarse_pos as _coarse, filter_pos as _filter_pos
 from termweights.operators.tagging import Tagger, rejected_tagged as _rejected_tagged, verbs_after_nouns
 from termweights.operators.tagging import parse_tagged as _parse_tagged, tag_accuracy, tag_model, tag_pos as _tag_pos
+from termweights.operators.search import search, write_search_index
 from termweights.plans import pipeline as P
 from termweights.plans import stage_jobs as SJ
 from termweights.sources.pdf import extract_pdf_records, extract_pdf_text, quarantine_rejected, read_pdf_folder, split_records
@@ -413,6 +415,45 @@ def term_trends_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return RP.term_trends_by_month(occ)
 
 
+def term_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which terms of the PDF corpus suddenly spread over many documents."""
+    pdf, stop, tags, lex = _pdf_inputs(spark, folder)
+    run = P.FeatureRun(spark, new_run_dir(spark, "bursts"))
+    run.run(pdf, stop, tags, lex, stop_after="records")
+    accepted, _ = split_records(run.output("records"))
+    totals = accepted.groupBy(month_of("modified_at").alias("month")).agg(F.count_distinct(DOC).alias("docs"))
+    trends = RP.term_trends_by_month(P.pdf_terms(accepted, stop, tags, lex, keep=("modified_at",)))
+    return bursts_of(trends.select("term", "month", "docs"), totals)
+
+
+def search_query_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents of ``count_lines`` for each lexicon definition, taken as a query."""
+    out = new_run_dir(spark, "search")
+    index = write_search_index(SJ.corpus_tfidf_job(_lines(spark, folder)), f"{out}/index")
+    queries = _t(spark, folder, "lexicon_synsets").select(
+        F.col("synset_id").alias("query_id"), F.explode(letter_runs(F.lower("gloss"))).alias("term"))
+    return search(index, queries, f"{out}/work").best.withColumnRenamed("doc", DOC)
+
+
+def new_batch_term_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How term use in the PDF corpus differs from the corpus behind ``count_lines``."""
+    lines, out = _lines(spark, folder), new_run_dir(spark, "term-drift")
+    parse_stage_lines(lines, "counts")[1].write.text(f"{out}/rejected-lines")
+    pdf, stop, tags, lex = _pdf_inputs(spark, folder)
+    run = P.FeatureRun(spark, f"{out}/new")
+    run.run(pdf, stop, tags, lex, stop_after="counts")
+    return RP.term_drift(parse_stage_lines(lines, "counts")[0], run.output("counts"))
+
+
+def document_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The three passages of each PDF document that carry most of its characteristic terms."""
+    pdf, stop, tags, lex = _pdf_inputs(spark, folder)
+    scores, run = P.featurize_pdf_corpus(spark, pdf, stop, tags, lex, new_run_dir(spark, "summaries"))
+    passages = RP.passages(split_records(run.output("records"))[0])
+    terms = P.pdf_terms(passages.withColumn("text", F.col("passage")), stop, tags, lex, keep=("passage",))
+    return RP.best_passages(terms, scores)
+
+
 # ---- lexicon enrichment of the vocabulary -------------------------------------------------------
 
 
