@@ -1,39 +1,29 @@
 """A quality classifier on TF-IDF features: logistic regression on hashed, unit-length vectors.
 
-Terms are hashed into a fixed number of features inside the JVM; only the assembly of one sparse
-vector per document happens in Python. Training and scoring are Spark ML jobs.
+Features, training and scoring are Spark ML jobs. Documents stay whole from text to vector, so only the
+counts of documents per feature are shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweights.operators.text import record_tokens
 
-def hashed_features(scores: DataFrame, doc_col: str = "doc_id", docs: DataFrame | None = None,
-                    num_features: int = 1 << 18) -> DataFrame:
-    """``doc, features``: TF-IDF per term hashed into ``num_features`` slots, scaled to unit length.
 
-    With ``docs``, documents without terms get a vector of zeros.
-    """
-    idx = F.pmod(F.xxhash64("term"), F.lit(num_features)).cast("int")
-    slots = scores.groupBy(doc_col, idx.alias("i")).agg(F.sum("tfidf").alias("v"))
-    per = slots.groupBy(doc_col).agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("e"),
-                                     F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))
-
-    if docs is not None:
-        none = F.array().cast("array<struct<i:int,v:double>>")
-        per = docs.select(doc_col).join(per, doc_col, "left").withColumn("e", F.coalesce("e", none))
+def hashed_features(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text", num_features: int = 1 << 18) -> DataFrame:
+    """``doc, features``: TF-IDF of the lower-cased filtered tokens of each text, hashed into ``num_features`` slots.
 
-    @F.udf(VectorUDT())
-    def to_vector(ids, vals, norm):
-        scale = norm if norm else 1.0
-        return SparseVector(num_features, list(ids), [v / scale for v in vals])
-
-    return per.select(doc_col, to_vector(F.transform("e", lambda s: s["i"]), F.transform("e", lambda s: s["v"]), "norm").alias("features"))
+    Vectors have length one; documents without tokens, null texts included, get zeros.
+    """
+    tokens = record_tokens(docs.select(doc_col, text_col), text_col=text_col).select(doc_col, F.transform("tokens", F.lower).alias("tokens"))
+    counts = HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="counts").transform(tokens)
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
+    return Normalizer(inputCol="weights", outputCol="features").transform(weighted).select(doc_col, "features")
 
 
 def train_and_score(features: DataFrame, labels: DataFrame, doc_col: str = "doc_id", label_col: str = "quality",

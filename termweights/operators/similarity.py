@@ -39,7 +39,7 @@ def cosine_pairs(scores: DataFrame, threshold: float = 0.5, doc_col: str = "doc_
     """``doc_a, doc_b, cosine`` for every pair with ``doc_a < doc_b`` and cosine at least ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    vec = unit_vectors(scores, doc_col)
+    vec = unit_vectors(scores, doc_col).checkpoint()
     pre = _prefix(vec, threshold, doc_col).select(doc_col, "term")
     l = pre.select(F.col(doc_col).alias("doc_a"), "term")
     r = pre.select(F.col(doc_col).alias("doc_b"), "term")
@@ -101,9 +101,11 @@ def minhash_near_duplicates(term_sets: DataFrame, doc_col: str = "doc_id", bands
     """``doc_a, doc_b, similarity``: pairs whose exact Jaccard is at least ``min_jaccard`` among
     MinHash-banding candidates. With 20 bands of 5 rows a pair at Jaccard 0.8 becomes a candidate
     with probability above 0.999."""
-    distinct = term_sets.select(doc_col, "term").distinct()
+    distinct = term_sets.select(doc_col, "term").distinct().checkpoint()
     k = bands * rows
-    sig = distinct.groupBy(doc_col).agg(*[F.min(F.xxhash64("term", F.lit(i))).alias(f"h{i}") for i in range(k)])
+    # Each term is hashed once; the registers mix that number.
+    hashed = distinct.select(doc_col, F.xxhash64("term").alias("h"))
+    sig = hashed.groupBy(doc_col).agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"h{i}") for i in range(k)])
     band_keys = F.array(*[F.struct(F.lit(b).alias("band"),
                                    F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("key"))
                           for b in range(bands)])

@@ -51,15 +51,15 @@ def surface_filters(tokens: DataFrame, stopwords: DataFrame | None, min_len: int
     return remove_stopwords(out, stopwords) if stopwords is not None else out
 
 
-def record_tokens(records: DataFrame, stopwords: DataFrame, min_len: int = 4, text_col: str = "text") -> DataFrame:
+def record_tokens(records: DataFrame, stopwords: DataFrame | None = None, min_len: int = 4, text_col: str = "text") -> DataFrame:
     """Add ``tokens``: the tokens of each record that pass :func:`surface_filters`, in text order.
 
     ``stopwords`` is the output of :func:`stopword_table`. Records stay whole, so nothing is shuffled; the
     stop list becomes part of the filter, after a check of its size.
     """
-    if stopwords.limit(DEFAULT_BROADCAST_ROWS + 1).count() > DEFAULT_BROADCAST_ROWS:
+    stop = [r.word for r in stopwords.limit(DEFAULT_BROADCAST_ROWS + 1).collect()] if stopwords is not None else []
+    if len(stop) > DEFAULT_BROADCAST_ROWS:
         raise ValueError(f"the stop list has more than {DEFAULT_BROADCAST_ROWS} entries")
-    stop = [r.word for r in stopwords.collect()]
     kept = F.filter(letter_runs(F.coalesce(text_col, F.lit(""))), lambda t: in_ascii_range(t) & (F.length(t) >= min_len) & ~F.lower(t).isin(stop))
     return records.withColumn("tokens", kept)
 

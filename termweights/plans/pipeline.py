@@ -214,6 +214,14 @@ def featurize_pdf_corpus(spark: SparkSession, pdf_files: DataFrame, stopwords: D
     return scores, run
 
 
+def text_table_terms(docs: DataFrame, min_len: int = 4, id_col: str = "doc_id", text_col: str = "text",
+                     stopwords: DataFrame | None = None) -> DataFrame:
+    """Term occurrences of a plain text table: lower-cased letter-run tokens that pass the surface filters."""
+    toks = surface_filters(tokenize(spread(docs.select(id_col, text_col)), id_col, text_col),
+                           stopword_table(stopwords) if stopwords is not None else None, min_len)
+    return toks.select(id_col, F.lower("token").alias("term"))
+
+
 def featurize_text_table(docs: DataFrame, min_len: int = 4, id_col: str = "doc_id", text_col: str = "text",
                          stopwords: DataFrame | None = None, cut_percent: float = 0.0) -> DataFrame:
     """Score a plain text table without tagging or lexicon: ``id, term, n, doc_len, df, tf, idf, tfidf``.
@@ -221,9 +229,7 @@ def featurize_text_table(docs: DataFrame, min_len: int = 4, id_col: str = "doc_i
     Terms are lower-cased letter-run tokens in the 32..122 range of at least ``min_len`` characters;
     ``n_docs`` is the number of rows of ``docs``, empty and null texts included.
     """
-    toks = surface_filters(tokenize(spread(docs.select(id_col, text_col)), id_col, text_col),
-                           stopword_table(stopwords) if stopwords is not None else None, min_len)
-    counts = W.term_counts(toks.select(id_col, F.lower("token").alias("term")), id_col)
+    counts = W.term_counts(text_table_terms(docs, min_len, id_col, text_col, stopwords), id_col)
     return W.score_corpus(counts, id_col, cut_percent, None, docs)
 
 
@@ -235,4 +241,4 @@ def featurize_tagged(items: DataFrame, lexicon: Lexicon, corpus: DataFrame, id_c
 
 
 __all__ = ["FeatureRun", "featurize_pdf_corpus", "featurize_text_table", "featurize_tagged", "pdf_terms",
-           "pdf_word_counts", "tagged_terms", "token_terms"]
+           "pdf_word_counts", "tagged_terms", "text_table_terms", "token_terms"]

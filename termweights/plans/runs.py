@@ -595,8 +595,7 @@ def similar_documents_top5(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Document pairs of ``documents`` whose term sets nearly coincide."""
-    scores = P.featurize_text_table(_t(spark, folder, "documents"))
-    return SM.minhash_near_duplicates(scores.select("doc_id", "term"))
+    return SM.minhash_near_duplicates(P.text_table_terms(_t(spark, folder, "documents")))
 
 
 def kmeans_document_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -612,8 +611,7 @@ def latent_semantic_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def quality_classifier_on_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Quality label predicted from TF-IDF features of ``documents``, for every document."""
     docs = _t(spark, folder, "documents")
-    feats = CL.hashed_features(P.featurize_text_table(docs), "doc_id", docs)
-    out, _ = CL.train_and_score(feats, _t(spark, folder, "labels"))
+    out, _ = CL.train_and_score(CL.hashed_features(docs), _t(spark, folder, "labels"))
     return out
 
 
@@ -700,21 +698,21 @@ def stream_dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
     return log.latest().select(DOC, "length", "first_modified_at", "copies")
 
 
+def _streamed(spark: SparkSession, folder: str, job: type[SS.RecordStream], label: str) -> SS.RecordStream:
+    _, stop, tags, lex = _pdf_inputs(spark, folder)
+    started = job(spark, new_run_dir(spark, label), stop, tags, lex)
+    started.run(_stream(spark, folder))
+    return started
+
+
 def stream_pdf_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-document term counts of arriving PDF records; rejects go to a quarantine folder."""
-    _, stop, tags, lex = _pdf_inputs(spark, folder)
-    out = new_run_dir(spark, "stream-counts")
-    job = SS.IncrementalCounts(spark, out, stop, tags, lex)
-    job.run(_stream(spark, folder), f"{out}/checkpoint")
-    return job.current().select(DOC, "term", "n")
+    return _streamed(spark, folder, SS.TermCounts, "stream-counts").current().select(DOC, "term", "n")
 
 
 def stream_term_trends_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and occurrences per term and month, kept current as PDF records arrive."""
-    _, stop, tags, lex = _pdf_inputs(spark, folder)
-    job = SS.TermTrends(spark, new_run_dir(spark, "stream-trends"), stop, tags, lex)
-    job.run(_stream(spark, folder))
-    return job.current().select("term", "month", "docs", "occurrences")
+    return _streamed(spark, folder, SS.TermTrends, "stream-trends").current().select("term", "month", "docs", "occurrences")
 
 
 def stream_new_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -729,12 +727,8 @@ def stream_new_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_incremental_tfidf(spark: SparkSession, folder: str) -> DataFrame:
-    """TF-IDF of the whole corpus, rewritten after every micro-batch of arriving PDF records."""
-    _, stop, tags, lex = _pdf_inputs(spark, folder)
-    out = new_run_dir(spark, "stream-tfidf")
-    job = SS.IncrementalScores(spark, out, stop, tags, lex)
-    job.run(_stream(spark, folder), f"{out}/checkpoint")
-    return job.current().select(DOC, "term", "n", "doc_len", "df", "tf", "idf", "tfidf")
+    """TF-IDF of the whole corpus as PDF records arrive, with the corpus size counted so far."""
+    return _streamed(spark, folder, SS.TermCounts, "stream-tfidf").scores()
 
 
 def malformed_count_lines(spark: SparkSession, folder: str) -> DataFrame:

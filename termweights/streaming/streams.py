@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from termweights.config import is_complete, list_dir
 from termweights.functions.text import month_of
+from termweights.operators import weights as W
 from termweights.plans.pipeline import pdf_terms
 from termweights.sources.pdf import extract_pdf_records, split_records
 
@@ -53,32 +54,9 @@ class Changelog:
         return f"{folder}/{done[-1]}" if done else None
 
     def complete_paths(self) -> list[str]:
-        """Newest complete base (if any), then the newest complete attempt of every later epoch."""
-        names = list_dir(self.spark, self.root)
-        paths, start = [], -1
-        for b in reversed([n for n in names if n.startswith("base=")]):
-            found = self._newest_complete(f"{self.root}/{b}")
-            if found:
-                paths, start = [found], int(b.split("=")[1])
-                break
-        for ep in names:
-            if ep.startswith("epoch=") and int(ep.split("=")[1]) > start:
-                found = self._newest_complete(f"{self.root}/{ep}")
-                if found:
-                    paths.append(found)
-        return paths
-
-    def compact(self, combine) -> None:
-        """Fold every complete epoch into a new base version: ``combine`` reduces the rows (for
-        example a sum per key). Earlier folders stay; readers start from the newest base."""
-        paths = self.complete_paths()
-        if len(paths) < 2:
-            return
-        rows = self.spark.read.parquet(*paths)
-        # Epochs without rows count too, so the name comes from the folders.
-        last = max(int(p.rsplit("=", 1)[1].split("/")[0]) for p in paths)
-        folded = combine(rows.drop("_epoch")).withColumn("_epoch", F.lit(last).cast("long"))
-        folded.write.parquet(f"{self.root}/base={last:012d}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        """The newest complete attempt of every epoch."""
+        found = (self._newest_complete(f"{self.root}/{name}") for name in list_dir(self.spark, self.root))
+        return [path for path in found if path]
 
     def latest(self, schema: str | None = None) -> DataFrame:
         paths = self.complete_paths()
@@ -161,112 +139,64 @@ def term_trends(records: DataFrame, stopwords, word_tags, lexicon) -> DataFrame:
     return counted.groupBy("term", "month").agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("occurrences"))
 
 
-class TermTrends:
-    """Monthly term trends of PDF records as they arrive, below ``root``.
+class RecordStream:
+    """Base of jobs over PDF records as they arrive, below ``root``.
 
     A first stream parses every record once and appends it to ``records``, exactly once also after a
-    restart. From there one stream keeps the trends and another passes rejected records on to ``quarantine``.
+    restart. What follows reads from there: one stream keeps the job's results current, with its counts in
+    Spark's own state, and another passes rejected records on to ``quarantine``.
     """
 
+    keys: list[str]
+
     def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon):
         self.spark, self.root, self.lists = spark, root.rstrip("/"), (stopwords, word_tags, lexicon)
-        self.trends = Changelog(spark, f"{self.root}/trends", ["term", "month"])
+        self.results = Changelog(spark, f"{self.root}/results", self.keys)
+
+    def aggregate(self, records: DataFrame) -> DataFrame:
+        """The streaming aggregate that the job keeps, from parsed records."""
+        raise NotImplementedError
 
     def run(self, stream: DataFrame) -> None:
         """Take in all that has arrived, then stop; a later run goes on from there."""
         records = _records(stream)
         append_to_end(records, f"{self.root}/records", f"{self.root}/checkpoint-records")
         parsed = self.spark.readStream.schema(records.schema).parquet(f"{self.root}/records")
-        run_to_end(term_trends(parsed, *self.lists), self.trends, f"{self.root}/checkpoint-trends")
+        run_to_end(self.aggregate(parsed), self.results, f"{self.root}/checkpoint-results")
         append_to_end(split_records(parsed)[1].drop("text"), f"{self.root}/quarantine", f"{self.root}/checkpoint-quarantine")
 
-    def current(self) -> DataFrame:
-        return self.trends.latest("term string, month date, docs bigint, occurrences bigint")
+    def rejected(self) -> DataFrame:
+        """Records that could not be read, with the reason."""
+        return self.spark.read.parquet(f"{self.root}/quarantine")
 
 
-class IncrementalScores:
-    """TF-IDF of everything streamed so far, rewritten after every micro-batch.
+class TermTrends(RecordStream):
+    """Documents and occurrences per term and month."""
 
-    Each micro-batch's records are parsed once; its term counts and its document names are written
-    as deltas of that epoch (one attempt folder per execution, so a replay never double counts).
-    The current counts are the sum of the newest complete attempt of every epoch; from them and the
-    number of distinct names so far, the batch writes a complete scores snapshot. A new document
-    changes ``n_docs`` and so every score, which is why the snapshot is rewritten whole.
-    """
+    keys = ["term", "month"]
 
-    def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon, cut_percent: float = 0.04,
-                 compact_every: int = 10):
-        self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
-        self.stop, self.tags, self.lex, self.cut = stopwords, word_tags, lexicon, cut_percent
-        self.deltas = Changelog(spark, f"{self.root}/deltas", [DOC, "term"])
-        self.scores = Changelog(spark, f"{self.root}/scores", [DOC, "term"])
-
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        from termweights.operators import weights as W
-
-        recs = extract_pdf_records(batch, None, (DOC,)).persist()
-        accepted, _ = split_records(recs)
-        counts = pdf_terms(accepted, self.stop, self.tags, self.lex).groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n"))
-        names = recs.groupBy(DOC).agg(F.count(F.lit(1)).alias("n")).withColumn("term", F.lit(None).cast("string"))
-        self.deltas.write_batch(counts.unionByName(names.select(DOC, "term", "n")), epoch_id)
-        recs.unpersist()
-        if epoch_id and epoch_id % self.compact_every == 0:
-            self.deltas.compact(lambda r: r.groupBy(DOC, "term").agg(F.sum("n").alias("n")))
-        rows = self.spark.read.parquet(*self.deltas.complete_paths())
-        current = rows.where(F.col("term").isNotNull()).groupBy(DOC, "term").agg(F.sum("n").alias("n"))
-        corpus = rows.select(DOC)
-        scores = W.score_corpus(current, DOC, self.cut, None, corpus)
-        self.scores.write_batch(scores.select(DOC, "term", "n", "doc_len", "df", "tf", "idf", "tfidf"), epoch_id)
-
-    def run(self, stream: DataFrame, checkpoint: str):
-        q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-        return q
+    def aggregate(self, records: DataFrame) -> DataFrame:
+        return term_trends(records, *self.lists)
 
     def current(self) -> DataFrame:
-        """The newest complete scores snapshot."""
-        paths = self.scores.complete_paths()
-        if not paths:
-            raise FileNotFoundError(f"{self.root} holds no scores yet")
-        return self.spark.read.parquet(paths[-1]).drop("_epoch")
+        return self.results.latest("term string, month date, docs bigint, occurrences bigint")
 
 
-class IncrementalCounts:
-    """Per-document term counts of streamed PDF records, with rejected records quarantined.
+class TermCounts(RecordStream):
+    """Term counts per document name, and scores of everything that has arrived so far."""
 
-    Each micro-batch is parsed once: its rejects and its term-count deltas are written as attempts
-    of that epoch, so a replayed epoch never double counts, and the current counts are the sum of
-    the newest complete attempt of every epoch.
-    """
+    keys = [DOC, "term"]
 
-    def __init__(self, spark: SparkSession, root: str, stopwords, word_tags, lexicon, compact_every: int = 10):
-        self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
-        self.stop, self.tags, self.lex = stopwords, word_tags, lexicon
-        self.deltas = Changelog(spark, f"{self.root}/deltas", [DOC, "term"])
-        self.quarantine = Changelog(spark, f"{self.root}/quarantine", [DOC])
-
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        recs = extract_pdf_records(batch, None, (DOC, "length", "modified_at")).persist()
-        accepted, rejected = split_records(recs)
-        self.quarantine.write_batch(rejected.select(DOC, "length", "modified_at", "reason"), epoch_id)
-        counts = pdf_terms(accepted, self.stop, self.tags, self.lex).groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n"))
-        self.deltas.write_batch(counts, epoch_id)
-        recs.unpersist()
-        if epoch_id and epoch_id % self.compact_every == 0:
-            self.deltas.compact(lambda r: r.groupBy(DOC, "term").agg(F.sum("n").alias("n")))
-
-    def run(self, stream: DataFrame, checkpoint: str):
-        q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-        return q
+    def aggregate(self, records: DataFrame) -> DataFrame:
+        return pdf_terms(split_records(records)[0], *self.lists).groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n"))
 
     def current(self) -> DataFrame:
-        paths = self.deltas.complete_paths()
-        if not paths:
-            return self.spark.createDataFrame([], f"{DOC} string, term string, n bigint")
-        return self.spark.read.parquet(*paths).groupBy(DOC, "term").agg(F.sum("n").alias("n"))
+        return self.results.latest(f"{DOC} string, term string, n bigint")
 
-    def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(*self.quarantine.complete_paths()).drop("_epoch")
+    def scores(self, cut_percent: float = 0.04) -> DataFrame:
+        """TF-IDF of the whole corpus as of now: ``doc_name, term, n, doc_len, df, tf, idf, tfidf``.
+
+        A new document changes the corpus size and with it every score, so scores are computed from the
+        current counts when they are read; a micro-batch writes the counts that it changes only.
+        """
+        return W.score_corpus(self.current(), DOC, cut_percent, None, self.spark.read.parquet(f"{self.root}/records"))

@@ -10,6 +10,7 @@ from termweights.operators import classify as CL
 from termweights.operators import similarity as SM
 from termweights.operators import weights as W
 from termweights.plans import pipeline as P
+from termweights.sources.pdf import quarantine_rejected
 from termweights.sources.tables import Lexicon, read_table
 from termweights.streaming import streams as SS
 
@@ -39,7 +40,7 @@ def test_near_duplicates_recall_and_precision(spark):
 def test_classifier_beats_majority_on_held_out_rows(spark):
     docs = read_table(spark, _folder("sf0.01"), "documents")
     labels = read_table(spark, _folder("sf0.01"), "labels")
-    feats = CL.hashed_features(P.featurize_text_table(docs), "doc_id")
+    feats = CL.hashed_features(docs)
     train = labels.where(F.xxhash64("doc_id") % 4 != 0)
     test = labels.where(F.xxhash64("doc_id") % 4 == 0)
     scored, _ = CL.train_and_score(feats, train)
@@ -47,7 +48,7 @@ def test_classifier_beats_majority_on_held_out_rows(spark):
     assert rows
     acc = sum(r.prediction == r.gold for r in rows) / len(rows)
     majority = max(sum(r.gold == 1 for r in rows), sum(r.gold == 0 for r in rows)) / len(rows)
-    assert acc >= majority - 0.05
+    assert acc > majority
     assert scored.count() == feats.count()
 
 
@@ -105,7 +106,7 @@ def test_dedupe_and_new_terms_streams_match_batch(spark, scratch):
     assert sorted(map(tuple, runs.stream_new_terms_by_day(spark, folder).collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_incremental_scores_equal_batch_after_every_file(spark, scratch):
+def test_streamed_counts_and_scores_equal_batch(spark, scratch):
     folder = _folder()
     pdf = read_table(spark, folder, "pdf_files")
     stop, tags, lex = read_table(spark, folder, "stop_words"), read_table(spark, folder, "word_tags"), Lexicon.from_folder(spark, folder)
@@ -113,29 +114,14 @@ def test_incremental_scores_equal_batch_after_every_file(spark, scratch):
     parts = pdf.withColumn("_part", F.pmod(F.xxhash64("doc_name", "modified_at"), F.lit(3)))
     for i in range(3):
         parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{landing}/part={i}")
-    job = SS.IncrementalScores(spark, f"{scratch}/scores", stop, tags, lex)
-    job.run(SS.read_pdf_stream(spark, f"{landing}/part=*", pdf.schema, max_files_per_trigger=1), f"{scratch}/ck")
-    assert len(job.scores.complete_paths()) == 3
+    job = SS.TermCounts(spark, f"{scratch}/counts", stop, tags, lex)
+    job.run(SS.read_pdf_stream(spark, f"{landing}/part=*", pdf.schema, max_files_per_trigger=1))
     want, _ = P.featurize_pdf_corpus(spark, pdf, stop, tags, lex, f"{scratch}/batch")
     cols = ["doc_name", "term", "n", "doc_len", "df", "tf", "idf", "tfidf"]
-    got = sorted(map(tuple, job.current().select(*cols).collect()))
+    got = sorted(map(tuple, job.scores().select(*cols).collect()))
     exp = sorted(map(tuple, want.select(*cols).collect()))
     assert len(got) == len(exp)
     for a, b in zip(got, exp):
         assert a[:5] == b[:5] and all(abs(x - y) < 1e-12 for x, y in zip(a[5:], b[5:]))
-
-
-def test_incremental_counts_with_quarantine_equal_batch(spark, scratch):
-    folder = _folder()
-    pdf = read_table(spark, folder, "pdf_files")
-    stop, tags, lex = read_table(spark, folder, "stop_words"), read_table(spark, folder, "word_tags"), Lexicon.from_folder(spark, folder)
-    landing = f"{scratch}/landing"
-    parts = pdf.withColumn("_part", F.pmod(F.xxhash64("doc_name", "modified_at"), F.lit(3)))
-    for i in range(3):
-        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{landing}/part={i}")
-    job = SS.IncrementalCounts(spark, f"{scratch}/counts", stop, tags, lex, compact_every=2)
-    job.run(SS.read_pdf_stream(spark, f"{landing}/part=*", pdf.schema, max_files_per_trigger=1), f"{scratch}/ck")
     assert sorted(map(tuple, job.current().collect())) == sorted(map(tuple, P.pdf_word_counts(pdf, stop, tags, lex).collect()))
-    assert len(job.deltas.complete_paths()) == 1  # epochs 0..2 folded into one base at epoch 2
-    from termweights.sources.pdf import quarantine_rejected
     assert job.rejected().count() == quarantine_rejected(pdf).count()
