@@ -77,20 +77,26 @@ def merge_vocabulary(spark: SparkSession, store_root: str, new_terms: DataFrame,
                      seed_terms: DataFrame | None = None) -> DataFrame:
     """Union a new vocabulary into the stored one, marking each term stored, new or both.
 
-    The union is written as a new version, one term per line. Returns ``term, source``.
+    The union is written as a new version: typed rows, and one term per line in ``text``. A run whose terms were
+    merged last is known by a digest of them; merging it again changes nothing and returns the stored rows.
+    Returns ``term, source``.
     """
     store = VersionedStore(spark, store_root)
-    cur = store.current()
-    if cur is not None:
-        stored = spark.read.text(cur).withColumnRenamed("value", "term")
-    elif seed_terms is not None:
-        stored = seed_terms.select("term")
-    else:
+    current, target = store.current(), store.next_version()
+    if current is None and seed_terms is None:
         raise FileNotFoundError(f"{store.root} holds no version and no initial terms were given")
+    new_terms.select("term").distinct().write.parquet(f"{target}/run")
+    new = spark.read.parquet(f"{target}/run")
+    digest = new.agg(F.count(F.lit(1)).alias("terms"), *[F.bit_xor(F.xxhash64("term", F.lit(i))).alias(f"hash{i}") for i in (1, 2)])
+    if current and spark.read.parquet(f"{current}/digest").first() == digest.first():
+        return spark.read.parquet(f"{current}/rows")
+    digest.write.parquet(f"{target}/digest")
+    stored = spark.read.parquet(f"{current}/rows") if current else seed_terms
     s = stored.select("term").distinct().withColumn("_s", F.lit(True))
-    n = new_terms.select("term").distinct().withColumn("_n", F.lit(True))
-    both = s.join(n, "term", "full").select(
+    both = s.join(new.withColumn("_n", F.lit(True)), "term", "full").select(
         "term", F.when(F.col("_s") & F.col("_n"), "both").when(F.col("_s"), "stored").otherwise("new").alias("source"))
-    target = store.next_version()
-    both.select("term").sortWithinPartitions("term").write.text(target)
+    both.write.parquet(f"{target}/rows")
+    both = spark.read.parquet(f"{target}/rows")
+    both.select("term").sortWithinPartitions("term").write.text(f"{target}/text")
+    write_marker(spark, f"{target}/_SUCCESS")
     return both

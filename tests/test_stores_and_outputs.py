@@ -22,7 +22,10 @@ def test_merge_vocabulary_marks_sources(spark, scratch):
     got = dict(map(tuple, ST.merge_vocabulary(spark, f"{scratch}/vocab", new, stored).collect()))
     assert got == {"alpha": "stored", "beta": "both", "gamma": "new"}
     again = dict(map(tuple, ST.merge_vocabulary(spark, f"{scratch}/vocab", new).collect()))
-    assert set(again) == set(got) and again["gamma"] == "both"
+    assert again == got
+    more = spark.createDataFrame([("delta",), ("alpha",)], "term string")
+    third = dict(map(tuple, ST.merge_vocabulary(spark, f"{scratch}/vocab", more).collect()))
+    assert third == {"alpha": "both", "beta": "stored", "gamma": "stored", "delta": "new"}
 
 
 def test_maps_written_once_unless_overwrite(spark, scratch):
