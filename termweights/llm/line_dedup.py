@@ -170,7 +170,9 @@ def remove_copied_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.size(split) - 1)
     left = F.array_join(F.transform(F.array_except(numbers, F.col("gone_lines")), lambda i: split[i]), "\n")
     removed = stored(gone, "removed-lines")
-    joined = given.join(removed, (nulls_last("id") == F.col("gone_id")) & (text_mark("text") == F.col("gone_mark")), "left")
+    # Keys are columns of their own, since a join would hash the text anew for every comparison.
+    given = given.withColumns({"document_place": nulls_last("id"), "document_mark": text_mark("text")})
+    joined = given.join(removed, (F.col("document_place") == F.col("gone_id")) & (F.col("document_mark") == F.col("gone_mark")), "left")
     solid = F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D][^\\n]*")), F.lit(0))
     return joined.select(*[F.when(removed["gone_lines"].isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else given[c]
                            for c in columns],
