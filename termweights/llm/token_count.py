@@ -1,8 +1,9 @@
 """Token counts by deterministic transducers, without producing tokens.
 
 A first transducer cuts texts into pre-tokens (see ``pretokens``: chunk maps composed by a parallel
-prefix scan). A second one reads a pre-token byte by byte; each transition carries the change of the
-token count, so the sum along the path is the count.
+prefix scan). A second one reads the pre-tokens; each transition carries the change of the token count,
+so the sum along the path is the count. Long pre-tokens are cut into chunks as well, whose maps from
+entry state to exit state and count are composed by a prefix scan.
 
 Its states rest on a property of merge-based vocabularies: the last token of a prefix is the one
 token that ends there and stands unmerged behind the last token of what comes before it. A state
@@ -28,6 +29,8 @@ from termweights.llm.shared import text_pieces, utf8
 CACHE_BITS = 20
 #: Compiled transitions kept at once, about 17 bytes each and their states.
 MOST_TRANSITIONS = 3_000_000
+#: Longer pre-tokens are read in chunks of this many bytes.
+CHUNK_BYTES = 256
 
 
 def _byte_letters() -> dict[str, int]:
@@ -122,20 +125,52 @@ class CountingTransducer:
             at = np.searchsorted(self.keys, keys)
         return self.to[at], self.change[at]
 
-    def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Token counts of byte ranges, all read side by side."""
-        if len(self.keys) > MOST_TRANSITIONS:
-            self.clear()
+    def _read(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exit state and change of the count of byte ranges that start in the states ``entry``, read side by side."""
         order = np.argsort(starts - ends, kind="stable")
         at, left = starts[order], (ends - starts)[order]
-        state, total = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        state, total = entry[order], np.zeros(len(at), np.int64)
         for i in range(int(left[0]) if len(left) else 0):
             n = np.searchsorted(-left, -i, "left")  # ranges are ordered by falling length
             state[:n], change = self._step(state[:n], data[at[:n] + i].astype(np.int64))
             total[:n] += change
-        result = np.empty_like(total)
-        result[order] = total
-        return result
+        back = np.argsort(order)
+        return state[back], total[back]
+
+    def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Token counts of byte ranges.
+
+        Long ranges are cut into chunks. The map of a chunk leads from each state in which the chunk before it
+        can end to an exit state and a count; all chunks are read side by side, at first from the start state,
+        then from the exits that are new. A prefix scan composes the maps of each range.
+        """
+        if len(self.keys) > MOST_TRANSITIONS:
+            self.clear()
+        chunks = np.maximum(1, -(-(ends - starts) // CHUNK_BYTES))
+        first = np.cumsum(chunks) - chunks
+        owner = np.repeat(np.arange(len(starts)), chunks)
+        place = np.arange(len(owner)) - first[owner]
+        begin, last = starts[owner] + place * CHUNK_BYTES, place == chunks[owner] - 1
+        end = np.where(last, ends[owner], begin + CHUNK_BYTES)
+
+        # An entry of a map is numbered by its chunk (upper half) and the state before it (lower half).
+        entries, leads_to, totals = (np.zeros(0, np.int64) for _ in range(3))
+        new = np.arange(len(owner)) << 32
+        while len(new):
+            chunk = new >> 32
+            state, total = self._read(data, begin[chunk], end[chunk], new & 0xFFFFFFFF)
+            entries, totals = np.append(entries, new), np.append(totals, total)
+            following = np.where(last[chunk], -1, chunk + 1 << 32 | state)
+            leads_to = np.append(leads_to, following)
+            new = np.setdiff1d(following[following >= 0], entries)
+
+        order = np.argsort(entries)
+        entries, totals, leads_to = entries[order], np.append(totals[order], 0), leads_to[order]
+        none = len(entries)
+        jump = np.append(np.where(leads_to < 0, none, np.searchsorted(entries, leads_to)), none)
+        while (jump < none).any():
+            totals, jump = totals + totals[jump], jump[jump]
+        return totals[np.searchsorted(entries, first << 32)]
 
 
 class TokenCounter:
