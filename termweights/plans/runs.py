@@ -16,11 +16,13 @@ from termweights.functions.text import letter_runs, month_of, utc_date
 from termweights.operators import text as TX
 from termweights.operators import weights as W
 from termweights.operators.bursts import term_bursts as bursts_of
+from termweights.operators.concepts import score_concepts, senses_in_context, similar_terms
 from termweights.operators.latent import latent_vectors
 from termweights.operators.lexicon import first_sense_synonyms as _first_sense, lemmatize as _lemmatize
 from termweights.operators.tagging import coarse_pos as _coarse, filter_pos as _filter_pos
 from termweights.operators.tagging import Tagger, rejected_tagged as _rejected_tagged, verbs_after_nouns
 from termweights.operators.tagging import parse_tagged as _parse_tagged, tag_accuracy, tag_model, tag_pos as _tag_pos
+from termweights.operators.phrases import phrase_counts
 from termweights.operators.search import search, write_search_index
 from termweights.plans import pipeline as P
 from termweights.plans import stage_jobs as SJ
@@ -341,6 +343,15 @@ def featurize_folder(spark: SparkSession, files: str, folder: str) -> DataFrame:
     return P.featurize_pdf_corpus(spark, read_pdf_folder(spark, files), stop, tags, lex, new_run_dir(spark, "featurize-folder"))[0]
 
 
+def phrase_features(texts: DataFrame, lexicon: Lexicon, corpus: DataFrame) -> DataFrame:
+    """Scores of the lexicon's multi-word terms in ``texts`` (doc_name, lower-case words in order).
+
+    The corpus size is the number of document names of ``corpus``.
+    """
+    counts = phrase_counts(texts, lexicon.senses, lexicon.irregular, DOC)
+    return W.score_corpus(counts, DOC, 0.0, None, corpus).select(DOC, "term", "n", "doc_len", "df", "tf", "tfidf")
+
+
 def score_new_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the PDF corpus by the document frequencies and the size of the corpus behind ``count_lines``.
 
@@ -544,11 +555,31 @@ def unknown_terms_by_df(spark: SparkSession, folder: str) -> DataFrame:
     return m.where(~F.col("known")).select("term").join(dfs, "term")
 
 
+def _concepts(spark, folder):
+    lex, s = _senses(spark, folder)
+    return RL.concept_terms(s, RL.relation_closure(s, lex.relations, lex.synsets))
+
+
 def concept_rollup_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Kept counts rolled up to every concept (sense synsets and their ancestors) of the terms."""
-    lex, s = _senses(spark, folder)
-    concepts = RL.concept_terms(s, RL.relation_closure(s, lex.relations, lex.synsets))
-    return RP.concept_rollup(SJ.document_cut_job(_lines(spark, folder)), concepts)
+    return RP.concept_rollup(SJ.document_cut_job(_lines(spark, folder)), _concepts(spark, folder))
+
+
+def similar_terms_by_concept(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten terms closest in meaning to each known term of ``count_lines``, by the concepts that they share."""
+    use = SJ.document_cut_job(_lines(spark, folder)).groupBy("term").agg(F.sum("n").alias("f"))
+    return similar_terms(_concepts(spark, folder), use)
+
+
+def concept_features_by_context(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF of the concepts that the terms of each document of ``count_lines`` stand for there.
+
+    Kept counts and malformed lines are saved beside the results.
+    """
+    lines, lex = _lines(spark, folder), Lexicon.from_folder(spark, folder)
+    kept = _save_job(lines, "counts", "concept-features", SJ.document_cut_job(lines), "kept")[0].where("n > 0")
+    senses = RL.attach_senses(RL.match_lexicon(W.vocabulary(kept), lex.senses), lex.senses, lex.synsets)
+    return score_concepts(senses_in_context(kept, senses, lex.synsets), SJ.counts_corpus_size(lines))
 
 
 def category_profiles(spark: SparkSession, folder: str) -> DataFrame:
