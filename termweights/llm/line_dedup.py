@@ -166,9 +166,13 @@ def remove_copied_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     repeated = stored(named.join(stored(kept, "kept-lines"), "root").select("key", "keep"), "repeated-lines")
     gone = (lines.select("id", "mark", "at", "key").join(small_side(repeated), "key").where(place != F.col("keep"))
             .groupBy(nulls_last("id").alias("gone_id"), F.col("mark").alias("gone_mark")).agg(F.collect_set("at").alias("gone_lines")))
-    split = F.split("text", "\n")
-    numbers = F.sequence(F.lit(0), F.size(split) - 1)
-    left = F.array_join(F.transform(F.array_except(numbers, F.col("gone_lines")), lambda i: split[i]), "\n")
+
+    def lines_left(split: F.Column) -> F.Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("gone_lines"))
+        return F.array_join(F.transform(numbers, lambda i: split[i]), "\n")
+
+    # As the variable of an outer function the text is split once, not again for every line.
+    left = F.transform(F.array(F.split("text", "\n")), lines_left)[0]
     removed = stored(gone, "removed-lines")
     # Keys are columns of their own, since a join would hash the text anew for every comparison.
     given = given.withColumns({"document_place": nulls_last("id"), "document_mark": text_mark("text")})
