@@ -64,6 +64,28 @@ SELECT term, any_value(df) AS df, CAST(sum(n) AS BIGINT) AS total_n, avg(tf) AS
        max(tf * idf) AS max_tfidf
 FROM scores GROUP BY term"""
 
+ASSOCIATED_TERMS_SQL = "WITH" + _KEPT + r""",
+held AS (SELECT doc_name, term FROM kept WHERE n > 0),
+size AS (SELECT CAST(count(DISTINCT doc_name) AS DOUBLE) AS n FROM held),
+pairs AS (
+  SELECT x.term, y.term AS associated, count(*) AS both_docs
+  FROM held x JOIN held y ON x.doc_name = y.doc_name AND x.term <> y.term GROUP BY ALL HAVING count(*) >= 3
+),
+cells AS (
+  SELECT p.*, n, a.df AS a, b.df AS b,
+         [both_docs, a.df - both_docs, b.df - both_docs, n - a.df - b.df + both_docs] AS seen,
+         [a.df * b.df / n, a.df * (n - b.df) / n, (n - a.df) * b.df / n, (n - a.df) * (n - b.df) / n] AS chance
+  FROM pairs p JOIN dfs a ON p.term = a.term JOIN dfs b ON p.associated = b.term, size
+),
+strengths AS (
+  SELECT term, associated, both_docs,
+         round(2 * list_sum([CASE WHEN seen[i] > 0 THEN seen[i] * ln(seen[i] / chance[i]) ELSE 0 END FOR i IN [1, 2, 3, 4]]), 6) AS strength
+  FROM cells WHERE both_docs * n > a * b
+)
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY strength DESC, associated) AS INTEGER) AS rank,
+       associated, both_docs AS both, strength
+FROM strengths QUALIFY rank <= 10"""
+
 READ_STAGE_SCORES_SQL = r"""
 WITH p AS (
   SELECT regexp_extract(line, '^([^\t@]+)@([^\t]+)\t *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *; *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *$',

@@ -15,6 +15,7 @@ from termweights.config import new_run_dir
 from termweights.functions.text import letter_runs, month_of, utc_date
 from termweights.operators import text as TX
 from termweights.operators import weights as W
+from termweights.operators.associations import associated_terms as terms_tied_to
 from termweights.operators.bursts import term_bursts as bursts_of
 from termweights.operators.concepts import score_concepts, senses_in_context, similar_terms
 from termweights.operators.latent import latent_vectors
@@ -624,6 +625,12 @@ def similar_documents_top5(spark: SparkSession, folder: str) -> DataFrame:
     return SM.nearest_neighbours(SJ.corpus_tfidf_job(_lines(spark, folder)), 5)
 
 
+def associated_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """For each term of ``count_lines`` the ten that share its documents more often than chance explains."""
+    kept = SJ.document_cut_job(_lines(spark, folder))
+    return terms_tied_to(kept.where("n > 0"), new_run_dir(spark, "associated-terms"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Document pairs of ``documents`` whose term sets nearly coincide."""
     return SM.minhash_near_duplicates(P.text_table_terms(_t(spark, folder, "documents")))

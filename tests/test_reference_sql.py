@@ -57,6 +57,7 @@ CASES = {
     "similar_documents_top5": (runs.similar_documents_top5, R.NEIGHBOURS_SQL),
     "approx_document_frequency": (runs.approx_document_frequency, R.DOCUMENT_FREQUENCY_ESTIMATE_SQL),
     "approx_top_terms_by_df": (runs.approx_top_terms_by_df, R.TOP_TERMS_BY_DF_SQL),
+    "associated_terms": (runs.associated_terms, R.ASSOCIATED_TERMS_SQL),
     "corpus_term_statistics": (runs.corpus_term_statistics, R.TERM_STATISTICS_SQL),
 }
 
@@ -65,7 +66,7 @@ CASES = {
 # chain also runs on the larger corpus.
 LARGER = ["tokenize", "featurize_text_table", "corpus_tfidf_job", "document_cut_job", "read_stage_text_scores",
           "parse_tagged", "tag_lookup_accuracy", "first_sense_synonyms", "featurize_tagged_texts", "lemmatize",
-          "relation_closure", "similar_documents_top5", "related_terms_one_hop"]
+          "relation_closure", "similar_documents_top5", "related_terms_one_hop", "associated_terms"]
 PAIRS = [(n, "odd") for n in sorted(CASES)] + [(n, "sf0.01") for n in LARGER]
 
 
