@@ -1,18 +1,31 @@
 """Document similarity on TF-IDF vectors and term sets: cosine pairs, nearest neighbours,
 near-duplicates and k-means clusters.
 
-Cosine pairs above a threshold use prefix filtering: terms are ordered rarest first, and each
-document indexes only the shortest prefix of its unit vector whose remaining norm is below the
-threshold. Two documents with cosine at least the threshold must share a prefix term, so candidate
-pairs come from prefix terms only (mostly rare ones) and are then scored exactly.
+Most documents share some common term, so no rows are made for single meetings of two documents. Documents are
+dealt into blocks; a task holds one block by term, multiplies other documents with all of it, one after the other,
+and gives back only the pairs or neighbours that are asked for.
 Near-duplicates use MinHash signatures and banding, again with exact verification.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termweights.config import broadcast_if_small, new_run_dir
+from termweights.operators.vectors import write_numbered_vocabulary
+
+#: Terms of documents that a task holds in one block, about so many.
+BLOCK_ENTRIES = 4_000_000
+#: Pairs handed back to Spark at once, about so many.
+ROWS = 1 << 16
+_PAIRS = "doc_a string, doc_b string, cosine double"
+
 
 def unit_vectors(scores: DataFrame, doc_col: str = "doc_name") -> DataFrame:
     """``doc, term, df, w, norm``: TF-IDF scaled to unit length; zero entries and zero-norm documents dropped."""
@@ -21,67 +34,144 @@ def unit_vectors(scores: DataFrame, doc_col: str = "doc_name") -> DataFrame:
     return nz.join(norms, doc_col).where(F.col("norm") > 0).withColumn("w", F.col("tfidf") / F.col("norm"))
 
 
-def _prefix(vec: DataFrame, threshold: float, doc_col: str) -> DataFrame:
-    w = Window.partitionBy(doc_col).orderBy(F.col("df").desc(), F.col("term").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    rest = F.sum(F.col("w") * F.col("w")).over(w)
-    return vec.withColumn("_rest", rest).where(F.col("_rest") >= threshold * threshold - 1e-9).drop("_rest")
-
-
-def _exact_cosine(pairs: DataFrame, vec: DataFrame, doc_col: str) -> DataFrame:
-    a = vec.select(F.col(doc_col).alias("doc_a"), "term", F.col("tfidf").alias("xa"), F.col("norm").alias("na"))
-    b = vec.select(F.col(doc_col).alias("doc_b"), "term", F.col("tfidf").alias("xb"), F.col("norm").alias("nb"))
-    j = pairs.join(a, "doc_a").join(b, ["doc_b", "term"])
-    return j.groupBy("doc_a", "doc_b").agg(
-        (F.sum(F.col("xa") * F.col("xb")) / (F.first("na") * F.first("nb"))).alias("cosine"))
+class _Block:
+    """Documents held by term, in order of their names, to be multiplied with others."""
+
+    def __init__(self, parts: list[pa.RecordBatch]):
+        names = [name for part in parts for name in part.column("doc").to_pylist()]
+        order = sorted(range(len(names)), key=names.__getitem__)
+        self.names = [names[i] for i in order]
+        self.norms = np.concatenate([part.column("norm").to_numpy() for part in parts])[order]
+        place = np.empty(len(names), np.int64)
+        place[order] = np.arange(len(names))
+        sizes = np.concatenate([part.column("terms").value_lengths().to_numpy() for part in parts])
+        terms = np.concatenate([part.column("terms").flatten().to_numpy() for part in parts])
+        values = np.concatenate([part.column("values").flatten().to_numpy() for part in parts])
+        docs = np.repeat(place, sizes)
+        by_term = np.lexsort((docs, terms))
+        terms, docs, values = terms[by_term], docs[by_term], values[by_term]
+        if len(terms):  # a term given twice for a document counts with its sum
+            first = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (docs[1:] != docs[:-1])])
+            terms, docs, values = terms[first], docs[first], np.add.reduceat(values, first)
+        self.docs, self.values = docs, values
+        self.terms, starts = np.unique(terms, return_index=True)
+        self.bounds = np.append(starts, len(terms))
+
+    def cosines(self, terms: np.ndarray, values: np.ndarray, norm: float) -> np.ndarray:
+        """The cosine of one document with each of the block."""
+        sums = np.zeros(len(self.names))
+        at = np.searchsorted(self.terms, terms)
+        known = at < len(self.terms)
+        known[known] = self.terms[at[known]] == terms[known]
+        at = at[known]
+        for start, end, value in zip(self.bounds[at].tolist(), self.bounds[at + 1].tolist(), values[known].tolist()):
+            sums[self.docs[start:end]] += value * self.values[start:end]
+        return sums / (norm * self.norms)
+
+
+def _multiply(choose: Callable[[_Block, str, np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cosines of a partition's documents with its block, whose rows come first; ``choose`` picks places in the block."""
+    def rows(found: list[tuple[str, list[str], np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array([a for a, names, _ in found for _ in names], pa.string()),
+            pa.array([b for _, names, _ in found for b in names], pa.string()),
+            pa.array(np.concatenate([cosines for *_, cosines in found]))], ["doc_a", "doc_b", "cosine"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, block, found, held = [], None, [], 0
+        for batch in batches:
+            own = batch.column("own").to_numpy(zero_copy_only=False)
+            inside = int(own.sum())
+            if inside:
+                parts.append(batch.slice(0, inside))
+            others = batch.slice(inside)
+            if not others.num_rows or not parts:
+                continue
+            block = block or _Block(parts)
+            ends = np.cumsum(others.column("terms").value_lengths().to_numpy())
+            terms, values = (others.column(c).flatten().to_numpy() for c in ("terms", "values"))
+            start = 0
+            for name, norm, end in zip(others.column("doc").to_pylist(), others.column("norm").to_pylist(), ends.tolist()):
+                cosines = block.cosines(terms[start:end], values[start:end], norm)
+                start = end
+                chosen = choose(block, name, cosines)
+                for at in range(0, len(chosen), ROWS):
+                    some = chosen[at:at + ROWS]
+                    found.append((name, [block.names[i] for i in some.tolist()], cosines[some]))
+                    held += len(some)
+                    if held >= ROWS:
+                        yield rows(found)
+                        found, held = [], 0
+        if held:
+            yield rows(found)
+
+    return run
+
+
+def _vectors(scores: DataFrame, doc_col: str) -> DataFrame:
+    """``doc, norm, terms, values``: one stored row per document whose norm is not 0, with numbers for terms."""
+    spark, path = scores.sparkSession, new_run_dir(scores.sparkSession, "vectors")
+    entries = scores.where((F.col("tfidf") != 0) & F.col(doc_col).isNotNull()).select(F.col(doc_col).alias("doc"), "term", "tfidf")
+    entries.write.parquet(f"{path}/entries")
+    entries = spark.read.schema(entries.schema).parquet(f"{path}/entries")
+    numbers = broadcast_if_small(write_numbered_vocabulary(entries, path))
+    entry = F.when(F.col("index").isNotNull(), F.struct(F.col("index").cast("int").alias("index"), "tfidf"))
+    vectors = entries.join(numbers, "term", "left").groupBy("doc").agg(
+        F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm"), F.sort_array(F.collect_list(entry)).alias("e")).where("norm > 0")
+    vectors = vectors.select("doc", "norm", F.col("e.index").alias("terms"), F.col("e.tfidf").alias("values"))
+    vectors.write.parquet(f"{path}/documents")
+    return spark.read.schema(vectors.schema).parquet(f"{path}/documents")
+
+
+def _compare(vectors: DataFrame, choose: Callable[[_Block, str, np.ndarray], np.ndarray]) -> DataFrame:
+    """``doc_a, doc_b, cosine``: every document against every block, each in a task of its own."""
+    entries = vectors.agg(F.sum(F.size("terms"))).first()[0] or 0
+    blocks = -(-entries // BLOCK_ENTRIES) or 1
+    slices = -(-2 * vectors.sparkSession.sparkContext.defaultParallelism // blocks)
+
+    def dealt(own: bool, mine: int, others: int, task: Callable[[F.Column, F.Column], F.Column]) -> DataFrame:
+        part = F.pmod(F.xxhash64("doc"), F.lit(mine))
+        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("other")
+        return vectors.select("*", F.lit(own).alias("own"), every).withColumn("task", task(part, F.col("other")).cast("int")).drop("other")
+
+    rows = dealt(True, blocks, slices, lambda block, part: block * slices + part).unionByName(
+        dealt(False, slices, blocks, lambda part, block: block * slices + part))
+    rows = rows.repartitionById(blocks * slices, F.col("task")).sortWithinPartitions(F.desc("own"))
+    return rows.drop("task").mapInArrow(_multiply(choose), _PAIRS)
 
 
 def cosine_pairs(scores: DataFrame, threshold: float = 0.5, doc_col: str = "doc_name") -> DataFrame:
     """``doc_a, doc_b, cosine`` for every pair with ``doc_a < doc_b`` and cosine at least ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    vec = unit_vectors(scores, doc_col).checkpoint()
-    pre = _prefix(vec, threshold, doc_col).select(doc_col, "term")
-    l = pre.select(F.col(doc_col).alias("doc_a"), "term")
-    r = pre.select(F.col(doc_col).alias("doc_b"), "term")
-    cand = l.join(r, "term").where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
-    return _exact_cosine(cand, vec, doc_col).where(F.col("cosine") >= threshold - 1e-12)
+
+    def alike(block: _Block, name: str, cosines: np.ndarray) -> np.ndarray:
+        later = bisect_right(block.names, name)
+        return later + np.flatnonzero(cosines[later:] >= threshold - 1e-12)
+
+    return _compare(_vectors(scores, doc_col), alike)
 
 
-def nearest_neighbours(scores: DataFrame, k: int = 5, doc_col: str = "doc_name",
-                       thresholds: tuple[float, ...] = (0.5, 0.2)) -> DataFrame:
+def nearest_neighbours(scores: DataFrame, k: int = 5, doc_col: str = "doc_name") -> DataFrame:
     """``doc, rank, neighbor, cosine``: each document's ``k`` most similar others (ties by name),
     padded with cosine-0 documents in name order when fewer than ``k`` share a weighted term.
 
-    Exact, by rounds of prefix filtering with falling thresholds: a round at threshold ``t`` finds
-    every pair with cosine at least ``t``, so a document with ``k`` such neighbours is final. Only
-    documents still open after the last threshold take part in a join over all their terms.
+    Exact: each block gives its ``k`` nearest documents, and the best of these are kept.
     """
-    vec = unit_vectors(scores, doc_col).checkpoint()
-    open_docs = vec.select(F.col(doc_col).alias("doc_a")).distinct().checkpoint()
+    def nearest(block: _Block, name: str, cosines: np.ndarray) -> np.ndarray:
+        own = bisect_left(block.names, name)
+        if own < len(block.names) and block.names[own] == name:
+            cosines[own] = 0
+        near = np.flatnonzero(cosines > 0)
+        if len(near) > k:
+            near = near[cosines[near] >= np.partition(cosines[near], -k)[-k]]
+        return near[np.lexsort((near, -cosines[near]))[:k]]
+
+    vec = _vectors(scores, doc_col)
     rw = Window.partitionBy("doc_a").orderBy(F.col("cosine").desc(), F.col("doc_b").asc())
-    done = []
-    for t in thresholds:
-        pre = _prefix(vec, t, doc_col).select(doc_col, "term")
-        l = pre.select(F.col(doc_col).alias("doc_a"), "term").join(open_docs, "doc_a", "left_semi")
-        r = pre.select(F.col(doc_col).alias("doc_b"), "term")
-        cand = l.join(r, "term").where(F.col("doc_a") != F.col("doc_b")).select("doc_a", "doc_b").distinct()
-        hits = _exact_cosine(cand, vec, doc_col).where(F.col("cosine") >= t - 1e-12).checkpoint()
-        closed = hits.groupBy("doc_a").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= k).select("doc_a")
-        done.append(hits.join(closed, "doc_a", "left_semi").withColumn("rank", F.row_number().over(rw))
-                    .where(F.col("rank") <= k))
-        open_docs = open_docs.join(closed, "doc_a", "left_anti").checkpoint()
-        if open_docs.isEmpty():
-            break
-    l = vec.select(F.col(doc_col).alias("doc_a"), "term", F.col("w").alias("wa")).join(open_docs, "doc_a", "left_semi")
-    r = vec.select(F.col(doc_col).alias("doc_b"), "term", F.col("w").alias("wb"))
-    dots = l.join(r, "term").where(F.col("doc_a") != F.col("doc_b")).groupBy("doc_a", "doc_b").agg(
-        F.sum(F.col("wa") * F.col("wb")).alias("cosine")).where(F.col("cosine") > 0)
-    rest = dots.withColumn("rank", F.row_number().over(rw)).where(F.col("rank") <= k)
-    top = rest
-    for d in done:
-        top = top.unionByName(d)
+    top = _compare(vec, nearest).withColumn("rank", F.row_number().over(rw)).where(F.col("rank") <= k)
     per = top.groupBy("doc_a").agg(F.array_sort(F.collect_list(F.struct("rank", "doc_b", "cosine"))).alias("pos"))
-    docs = vec.select(F.col(doc_col).alias("doc_a")).distinct()
+    docs = vec.select(F.col("doc").alias("doc_a"))
     # At most 2k+1 names (bounded by k, not by the corpus) are needed to pad any document.
     first_names = [r[0] for r in docs.orderBy("doc_a").limit(2 * k + 1).collect()]
     smallest = F.array(*[F.lit(n) for n in first_names]) if first_names else F.array().cast("array<string>")

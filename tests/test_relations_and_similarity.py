@@ -6,6 +6,8 @@ import math
 import os
 from collections import defaultdict
 
+import pytest
+
 from termweights.operators import relations as RL
 from termweights.operators import similarity as SM
 from termweights.operators import sketches as SK
@@ -101,6 +103,21 @@ def test_cosine_pairs_and_neighbours_match_brute_force(spark):
         assert [n for _, n, _ in mine] == [o for _, o in others]
 
 
+def test_documents_compared_in_several_blocks(spark, monkeypatch):
+    # All share the term "all", so no term rules a pair out; b0 to b5 are copies of a0 to a5.
+    monkeypatch.setattr(SM, "BLOCK_ENTRIES", 7)
+    rows = [(f"{side}{i}", term, 1, x) for side in "ab" for i in range(6) for term, x in (("all", 0.5), (f"t{i}", 1.0), (f"t{i // 2}x", 0.4))]
+    scores = spark.createDataFrame(rows, "doc_name string, term string, df int, tfidf double")
+    vec = _vectors(scores.collect())
+    brute = {(a, b): _cos(vec[a], vec[b]) for a, b in itertools.combinations(sorted(vec), 2)}
+    got = {(r.doc_a, r.doc_b): r.cosine for r in SM.cosine_pairs(scores, 0.25).collect()}
+    assert got == pytest.approx({pair: c for pair, c in brute.items() if c >= 0.25})
+    near = {(r.doc_name, r.rank): r.neighbor for r in SM.nearest_neighbours(scores, 4).collect()}
+    for d in vec:
+        others = sorted((-round(brute.get((d, o)) or brute[o, d], 9), o) for o in vec if o != d)[:4]
+        assert [near[d, rank] for rank in range(1, 5)] == [o for _, o in others]
+
+
 def test_kmeans_is_a_fixed_point(spark):
     scores = _scores(spark)
     vec = _vectors(scores.collect())
