@@ -1,8 +1,9 @@
 """Structured Streaming jobs over PDF records arriving in a folder.
 
-Each job is a streaming aggregation in update mode (state kept by Spark, checkpointed) with no
-watermark, so a late record still updates its own key, however late. Updated rows of every
-micro-batch go through ``foreachBatch`` into a changelog folder: one folder per epoch, one attempt
+Ingestion figures, copies of records and first days of terms are streaming aggregations in update mode
+(state kept by Spark, checkpointed) with no watermark, so a late record still updates its own key,
+however late. Counts per document and term are as many as the corpus has terms, too many for that state:
+each micro-batch is counted by itself, and readers add the counts up. Rows of every micro-batch go through ``foreachBatch`` into a changelog folder: one folder per epoch, one attempt
 subfolder per execution of that epoch. A replayed epoch writes a new attempt; readers take the newest
 complete attempt of each epoch and the newest epoch of each key, so a restart neither loses nor
 double counts. Static inputs (stop list, tag lexicon, lexicon) join the stream as broadcast tables.
@@ -58,6 +59,13 @@ class Changelog:
         found = (self._newest_complete(f"{self.root}/{name}") for name in list_dir(self.spark, self.root))
         return [path for path in found if path]
 
+    def total(self, schema: str) -> DataFrame:
+        """The sum of every value over all epochs, for batches that hold what they add."""
+        paths = self.complete_paths()
+        rows = self.spark.read.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        values = [c for c in rows.columns if c not in self.keys and c != "_epoch"]
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
     def latest(self, schema: str | None = None) -> DataFrame:
         paths = self.complete_paths()
         if not paths:
@@ -123,28 +131,13 @@ def term_counts_stream(stream: DataFrame, stopwords, word_tags, lexicon, keep: t
     return pdf_terms(accepted, stopwords, word_tags, lexicon, keep=keep), rejected.select(DOC, "length", "modified_at", "reason")
 
 
-def term_trends(records: DataFrame, stopwords, word_tags, lexicon) -> DataFrame:
-    """Streaming aggregate per term and UTC month of modification: ``term, month, docs, occurrences``.
-
-    Spark keeps two levels of state: the documents already seen with a term in a month, and the counts
-    above them. Neither has a watermark, so a record counts in its own month however late it comes.
-    """
-    accepted, _ = split_records(records)
-    terms = pdf_terms(accepted, stopwords, word_tags, lexicon, keep=("modified_at",)).select(
-        "term", month_of("modified_at").alias("month"), DOC)
-    first = terms.dropDuplicates(["term", "month", DOC])
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    counted = first.select("term", "month", one.alias("docs"), none.alias("occurrences")).unionByName(
-        terms.select("term", "month", none.alias("docs"), one.alias("occurrences")))
-    return counted.groupBy("term", "month").agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("occurrences"))
-
-
 class RecordStream:
     """Base of jobs over PDF records as they arrive, below ``root``.
 
     A first stream parses every record once and appends it to ``records``, exactly once also after a
-    restart. What follows reads from there: one stream keeps the job's results current, with its counts in
-    Spark's own state, and another passes rejected records on to ``quarantine``.
+    restart. What follows reads from there: one stream counts each micro-batch and stores the counts, and another
+    passes rejected records on to ``quarantine``. A batch that runs again replaces its own counts, so none is lost or
+    counted twice.
     """
 
     keys: list[str]
@@ -153,8 +146,8 @@ class RecordStream:
         self.spark, self.root, self.lists = spark, root.rstrip("/"), (stopwords, word_tags, lexicon)
         self.results = Changelog(spark, f"{self.root}/results", self.keys)
 
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        """The streaming aggregate that the job keeps, from parsed records."""
+    def count(self, records: DataFrame) -> DataFrame:
+        """What one batch of parsed records adds to the counts: the keys and ``n``."""
         raise NotImplementedError
 
     def run(self, stream: DataFrame) -> None:
@@ -162,7 +155,9 @@ class RecordStream:
         records = _records(stream)
         append_to_end(records, f"{self.root}/records", f"{self.root}/checkpoint-records")
         parsed = self.spark.readStream.schema(records.schema).parquet(f"{self.root}/records")
-        run_to_end(self.aggregate(parsed), self.results, f"{self.root}/checkpoint-results")
+        query = (parsed.writeStream.option("checkpointLocation", f"{self.root}/checkpoint-results").trigger(availableNow=True)
+                 .foreachBatch(lambda batch, epoch: self.results.write_batch(self.count(batch), epoch)).start())
+        query.awaitTermination()
         append_to_end(split_records(parsed)[1].drop("text"), f"{self.root}/quarantine", f"{self.root}/checkpoint-quarantine")
 
     def rejected(self) -> DataFrame:
@@ -173,13 +168,16 @@ class RecordStream:
 class TermTrends(RecordStream):
     """Documents and occurrences per term and month."""
 
-    keys = ["term", "month"]
+    keys = ["term", "month", DOC]
 
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        return term_trends(records, *self.lists)
+    def count(self, records: DataFrame) -> DataFrame:
+        terms = pdf_terms(split_records(records)[0], *self.lists, keep=("modified_at",))
+        return terms.groupBy("term", month_of("modified_at").alias("month"), DOC).agg(F.count(F.lit(1)).alias("n"))
 
     def current(self) -> DataFrame:
-        return self.results.latest("term string, month date, docs bigint, occurrences bigint")
+        """``term, month, docs, occurrences``; a document counts once, in however many batches it came."""
+        seen = self.results.total(f"term string, month date, {DOC} string, n bigint")
+        return seen.groupBy("term", "month").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("occurrences"))
 
 
 class TermCounts(RecordStream):
@@ -187,11 +185,11 @@ class TermCounts(RecordStream):
 
     keys = [DOC, "term"]
 
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        return pdf_terms(split_records(records)[0], *self.lists).groupBy(DOC, "term").agg(F.count(F.lit(1)).alias("n"))
+    def count(self, records: DataFrame) -> DataFrame:
+        return W.term_counts(pdf_terms(split_records(records)[0], *self.lists), DOC)
 
     def current(self) -> DataFrame:
-        return self.results.latest(f"{DOC} string, term string, n bigint")
+        return self.results.total(f"{DOC} string, term string, n bigint")
 
     def scores(self, cut_percent: float = 0.04) -> DataFrame:
         """TF-IDF of the whole corpus as of now: ``doc_name, term, n, doc_len, df, tf, idf, tfidf``.

@@ -25,3 +25,15 @@ def test_streamed_trends_equal_a_batch(spark, sf0001, scratch):
     job.run(stream)
     assert sorted(map(tuple, job.current().collect())) == want
     assert spark.read.parquet(f"{scratch}/job/quarantine").count() == rejected
+
+
+def test_counts_of_terms_stay_out_of_the_stream_state(spark, sf0001, scratch):
+    # A batch stores its own counts; state per document and term would outgrow the memory of the executors.
+    pdf = read_table(spark, sf0001, "pdf_files")
+    pdf.limit(3).write.parquet(f"{scratch}/in")
+    for job in (SS.TermTrends, SS.TermCounts):
+        started = job(spark, f"{scratch}/{job.__name__}", *(read_table(spark, sf0001, t) for t in ("stop_words", "word_tags")),
+                      Lexicon.from_folder(spark, sf0001))
+        started.run(SS.read_pdf_stream(spark, f"{scratch}/in", pdf.schema))
+        assert os.listdir(f"{scratch}/{job.__name__}/checkpoint-results/commits")
+        assert not os.path.exists(f"{scratch}/{job.__name__}/checkpoint-results/state")
