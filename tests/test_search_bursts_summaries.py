@@ -108,3 +108,9 @@ def test_best_passages(spark):
     scores = spark.createDataFrame([("d", "one", 0.25), ("d", "four", 0.5), ("e", "two", 9.0)], "doc_name string, term string, tfidf double")
     assert sorted(map(tuple, RP.best_passages(terms, scores, 1).collect())) == [("d", 1, "four five", 0.5)]
     assert RP.best_passages(terms, scores).count() == 2
+
+
+def test_numbered_passages_give_the_same_summaries(spark):
+    found = spark.createDataFrame([("d", "two b"), ("d", "one a"), ("d", "two b"), ("e", "two b")], "doc_name string, passage string")
+    numbered = RP.numbered_passages(found)
+    assert sorted(map(tuple, numbered.collect())) == [("d", 1, "one a"), ("d", 2, "two b"), ("e", 1, "two b")]
