@@ -1,6 +1,7 @@
 """PDF records, stage-folder layouts and the resumable feature run."""
 
 import math
+import os
 
 import pytest
 
@@ -11,7 +12,7 @@ from termweights.operators import weights as W
 from termweights.plans.pipeline import FeatureRun
 from termweights.sources.pdf import extract_pdf_records, split_records
 from termweights.sources.stage_text import format_stage_lines, parse_stage_lines
-from termweights.sources.tables import Lexicon
+from termweights.sources.tables import Lexicon, read_table
 
 from pdfmaker import make_pdf
 
@@ -161,3 +162,10 @@ def test_rejected_tagged_documents(spark):
     from termweights.operators.tagging import rejected_tagged
     docs = spark.createDataFrame([(1, "a_NN b c_d_e"), (2, "a_NN"), (3, None), (4, " ")], "doc_id long, tagged string")
     assert [tuple(r) for r in rejected_tagged(docs).collect()] == [(1, "a_NN b c_d_e", ["b", "c_d_e"])]
+
+
+def test_only_valid_bytes_reach_the_parser(spark):
+    records = spark.createDataFrame([("a", bytearray(b"12345678"), 3), ("b", bytearray(b"12"), 0), ("c", None, 5)],
+                                    "doc_name string, content binary, length int")
+    got = extract_pdf_records(records, lambda content, length: (f"{content and len(content)} {length}", None))
+    assert {r.doc_name: r.text for r in got.collect()} == {"a": "3 3", "b": "b'' 0", "c": "None 5"}
