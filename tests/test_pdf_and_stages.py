@@ -169,3 +169,12 @@ def test_only_valid_bytes_reach_the_parser(spark):
                                     "doc_name string, content binary, length int")
     got = extract_pdf_records(records, lambda content, length: (f"{content and len(content)} {length}", None))
     assert {r.doc_name: r.text for r in got.collect()} == {"a": "3 3", "b": "b'' 0", "c": "None 5"}
+
+
+def test_stage_lines_are_compressed(spark, sf0001, scratch):
+    tables = [read_table(spark, sf0001, t) for t in ("pdf_files", "stop_words", "word_tags")]
+    run = FeatureRun(spark, scratch)
+    run.run(tables[0].limit(5), *tables[1:], Lexicon.from_folder(spark, sf0001), stop_after="counts")
+    files = [name for name in os.listdir(run.complete_path("counts_text").removeprefix("file:")) if name.startswith("part-")]
+    assert files and all(name.endswith(".txt.gz") for name in files)
+    assert run.output("counts_text").count() == run.output("counts").count()
