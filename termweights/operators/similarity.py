@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweights.config import broadcast_if_small, new_run_dir
@@ -24,6 +24,8 @@ from termweights.operators.vectors import write_numbered_vocabulary
 BLOCK_ENTRIES = 4_000_000
 #: Pairs handed back to Spark at once, about so many.
 ROWS = 1 << 16
+#: Hashed terms that are signed at once, about so many.
+SIGNED = 1 << 15
 _PAIRS = "doc_a string, doc_b string, cosine double"
 
 
@@ -186,30 +188,78 @@ def nearest_neighbours(scores: DataFrame, k: int = 5, doc_col: str = "doc_name")
                       F.col("p.neighbor").alias("neighbor"), F.col("p.cosine").alias("cosine"))
 
 
+def _band_values(bands: int, rows: int) -> Callable[[Column], Column]:
+    """The hashes of a MinHash signature's bands, for arrays of hashed terms; none is empty."""
+    factors = np.random.default_rng(7).integers(1, 1 << 63, (2, bands * rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    @F.arrow_udf("array<bigint>")
+    def values(sets: pa.Array) -> pa.Array:
+        ends = np.cumsum(sets.value_lengths().to_numpy(), dtype=np.int64)
+        hashes, starts = sets.flatten().to_numpy().view(np.uint64), np.append(0, ends)[:-1]
+        found = np.zeros((len(sets), bands), np.uint64)
+        at = 0
+        while at < len(sets):  # a run of documents whose terms fit the processor's cache
+            end = max(at + 1, int(np.searchsorted(ends, starts[at] + SIGNED, "right")))
+            run = hashes[starts[at]:ends[end - 1]]
+            for i, (factor, weight) in enumerate(factors.T):
+                mixed = run * factor
+                mixed ^= mixed >> np.uint64(32)
+                mixed *= weight
+                lowest = np.minimum.reduceat(mixed, starts[at:end] - starts[at])
+                band = found[at:end, i // rows]
+                band ^= lowest ^ (lowest >> np.uint64(29))
+                band *= weight
+            at = end
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands), pa.array(found.ravel().view(np.int64)))
+
+    return values
+
+
+def signed_sets(term_sets: DataFrame, doc_col: str = "doc_id", bands: int = 20, rows: int = 5) -> DataFrame:
+    """``doc, mark, terms, bands``: one stored row per document with terms.
+
+    ``terms`` holds the 64-bit hashes of its distinct terms in order, ``mark`` is equal for equal sets. Signatures are
+    made from whole sets, so nothing but the hashes is shuffled, into however many partitions.
+    """
+    spark, path = term_sets.sparkSession, new_run_dir(term_sets.sparkSession, "term-sets")
+    hashed = term_sets.where(F.col(doc_col).isNotNull() & F.col("term").isNotNull()).select(doc_col, F.xxhash64("term").alias("h"))
+    sets = hashed.groupBy(doc_col).agg(F.sort_array(F.collect_set("h")).alias("terms"))
+    sets = sets.select(doc_col, F.xxhash64("terms").alias("mark"), "terms", _band_values(bands, rows)("terms").alias("bands"))
+    sets.write.parquet(path)
+    return spark.read.schema(sets.schema).parquet(path)
+
+
 def minhash_near_duplicates(term_sets: DataFrame, doc_col: str = "doc_id", bands: int = 20, rows: int = 5,
                             min_jaccard: float = 0.7) -> DataFrame:
     """``doc_a, doc_b, similarity``: pairs whose exact Jaccard is at least ``min_jaccard`` among
     MinHash-banding candidates. With 20 bands of 5 rows a pair at Jaccard 0.8 becomes a candidate
-    with probability above 0.999."""
-    distinct = term_sets.select(doc_col, "term").distinct().checkpoint()
-    k = bands * rows
-    # Each term is hashed once; the registers mix that number.
-    hashed = distinct.select(doc_col, F.xxhash64("term").alias("h"))
-    sig = hashed.groupBy(doc_col).agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"h{i}") for i in range(k)])
-    band_keys = F.array(*[F.struct(F.lit(b).alias("band"),
-                                   F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("key"))
-                          for b in range(bands)])
-    keyed = sig.select(doc_col, F.explode(band_keys).alias("bk")).select(doc_col, "bk.band", "bk.key")
-    a = keyed.select(F.col(doc_col).alias("doc_a"), "band", "key")
-    b = keyed.select(F.col(doc_col).alias("doc_b"), "band", "key")
-    cand = a.join(b, ["band", "key"]).where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
-    sets = distinct.groupBy(doc_col).agg(F.collect_set("term").alias("s"))
-    sa = sets.select(F.col(doc_col).alias("doc_a"), F.col("s").alias("sa"))
-    sb = sets.select(F.col(doc_col).alias("doc_b"), F.col("s").alias("sb"))
+    with probability above 0.999.
+
+    Equal sets are compared with others once, and their documents are paired at the end.
+    """
+    spark, path = term_sets.sparkSession, new_run_dir(term_sets.sparkSession, "near-duplicates")
+    signed = signed_sets(term_sets, doc_col, bands, rows)
+    size = F.size("terms").alias("size")
+    single = signed.select("mark", size, "bands").distinct().select("mark", "size", F.posexplode("bands").alias("band", "value"))
+    x, y = single.alias("x"), single.alias("y")
+    alike = (F.col("x.mark") < F.col("y.mark")) & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * min_jaccard - 1e-6)
+    x.join(y, ["band", "value"]).where(alike).select(F.col("x.mark").alias("a"), F.col("y.mark").alias("b")).distinct().write.parquet(f"{path}/pairs")
+    pairs = spark.read.schema("a long, b long").parquet(f"{path}/pairs")
+
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
+    signed.join(asked, "mark", "left_semi").select("mark", "terms").dropDuplicates(["mark"]).write.parquet(f"{path}/sets")
+    sets = spark.read.schema("mark long, terms array<long>").parquet(f"{path}/sets")
+    one, two = (sets.select(F.col("mark").alias(k), F.col("terms").alias(f"s{k}")) for k in ("a", "b"))
     inter = F.size(F.array_intersect("sa", "sb"))
     jac = inter / (F.size("sa") + F.size("sb") - inter)
-    return (cand.join(sa, "doc_a").join(sb, "doc_b").select("doc_a", "doc_b", jac.cast("double").alias("similarity"))
-            .where(F.col("similarity") >= min_jaccard))
+    links = pairs.join(one, "a").join(two, "b").select("a", "b", jac.cast("double").alias("similarity")).where(F.col("similarity") >= min_jaccard)
+
+    docs = signed.select("mark", F.col(doc_col).alias("doc"))
+    first, second = (docs.select(F.col("mark").alias(k), F.col("doc").alias(f"doc_{k}")) for k in ("a", "b"))
+    between = links.join(first, "a").join(second, "b").select(
+        F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b"), "similarity")
+    equal = first.join(second, F.col("a") == F.col("b")).where("doc_a < doc_b").select("doc_a", "doc_b", F.lit(1.0).alias("similarity"))
+    return between.unionByName(equal)
 
 
 def kmeans(scores: DataFrame, k: int = 20, doc_col: str = "doc_name", max_rounds: int | None = None) -> DataFrame:

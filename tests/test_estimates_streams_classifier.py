@@ -125,3 +125,13 @@ def test_streamed_counts_and_scores_equal_batch(spark, scratch):
         assert a[:5] == b[:5] and all(abs(x - y) < 1e-12 for x, y in zip(a[5:], b[5:]))
     assert sorted(map(tuple, job.current().collect())) == sorted(map(tuple, P.pdf_word_counts(pdf, stop, tags, lex).collect()))
     assert job.rejected().count() == quarantine_rejected(pdf).count()
+
+
+def test_near_duplicates_sign_whole_sets_and_pair_copies(spark):
+    texts = {1: "a b c d e f g h i j", 2: "j i h g f e d c b a a", 3: "a b c d e f g h i x", 4: "p q r", 5: "p q r"}
+    terms = spark.createDataFrame([(d, w) for d, t in texts.items() for w in t.split()], "doc_id long, term string").repartition(16)
+    signed = {r.doc_id: r for r in SM.signed_sets(terms).collect()}
+    assert {d: len(r.terms) for d, r in signed.items()} == {1: 10, 2: 10, 3: 10, 4: 3, 5: 3}
+    assert signed[1].mark == signed[2].mark != signed[3].mark and signed[1].bands == signed[2].bands and len(signed[1].bands) == 20
+    got = {(r.doc_a, r.doc_b): r.similarity for r in SM.minhash_near_duplicates(terms, bands=100, rows=1).collect()}
+    assert got == {(1, 2): 1.0, (4, 5): 1.0, (1, 3): 9 / 11, (2, 3): 9 / 11}
