@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termweights.functions.pdfparse import extract
 from termweights.operators import weights as W
+from termweights.plans import pipeline as P
 from termweights.plans.pipeline import FeatureRun
 from termweights.sources.pdf import extract_pdf_records, split_records
 from termweights.sources.stage_text import format_stage_lines, parse_stage_lines
@@ -178,3 +179,20 @@ def test_stage_lines_are_compressed(spark, sf0001, scratch):
     files = [name for name in os.listdir(run.complete_path("counts_text").removeprefix("file:")) if name.startswith("part-")]
     assert files and all(name.endswith(".txt.gz") for name in files)
     assert run.output("counts_text").count() == run.output("counts").count()
+
+
+def test_counts_of_a_document_lie_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(P, "WHOLE", 2)
+    rows = [(f"d{i % 7}", "graph spark table") for i in range(14)] + [("large", "graph graph")] * 9 + [(None, "spark")] * 3
+    records = spark.createDataFrame(rows, "doc_name string, text string").repartition(5)
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        P.counts_together(records, lambda r: r.select("doc_name", F.explode(F.split("text", " ")).alias("term"))).write.parquet(f"{tmp_path}/counts")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    stored = spark.read.parquet(f"{tmp_path}/counts").withColumn("file", F.input_file_name()).collect()
+    small = {f"d{i}" for i in range(7)}
+    assert sorted((str(r.doc_name), r.term, r.n) for r in stored) == sorted(
+        [(d, t, 2) for d in small for t in ("graph", "spark", "table")] + [("large", "graph", 18), ("None", "spark", 3)])
+    assert len({(r.doc_name, r.file) for r in stored if r.doc_name in small}) == len(small)
