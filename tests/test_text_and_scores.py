@@ -84,3 +84,11 @@ def test_maps_share_keys_and_tf_sums_to_one_without_cut(spark):
     for r in maps:
         assert set(r.tfidf_map) == set(r.tf_map)
         assert math.isclose(sum(r.tf_map.values()), 1.0)
+
+
+def test_scores_of_a_text_table_do_not_count_it_again(spark):
+    docs = spark.createDataFrame([(1, "Graph table graph"), (1, "table"), (2, "graph"), (3, None)], "doc_id long, text string")
+    scores = featurize_text_table(docs)
+    assert "regexp_extract_all" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((r.doc_id, r.term, r.n, r.doc_len, r.df, round(r.idf, 6)) for r in scores.collect())
+    assert got == [(1, "graph", 2, 4, 2, 0.176091), (1, "table", 2, 4, 1, 0.477121), (2, "graph", 1, 1, 2, 0.176091)]
