@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from termweights.config import is_complete, list_dir
 from termweights.functions.text import month_of
 from termweights.operators import weights as W
-from termweights.plans.pipeline import pdf_terms
+from termweights.plans.pipeline import counts_together, pdf_terms
 from termweights.sources.pdf import extract_pdf_records, split_records
 
 DOC = "doc_name"
@@ -48,7 +48,7 @@ class Changelog:
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         path = f"{self.root}/epoch={epoch_id:012d}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        batch.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.parquet(path)
+        batch.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.parquet(path, compression="zstd")
 
     def _newest_complete(self, folder: str) -> str | None:
         done = [a for a in sorted(list_dir(self.spark, folder)) if is_complete(self.spark, f"{folder}/{a}")]
@@ -60,9 +60,11 @@ class Changelog:
         return [path for path in found if path]
 
     def total(self, schema: str) -> DataFrame:
-        """The sum of every value over all epochs, for batches that hold what they add."""
+        """The sum of every value over all epochs, for batches that hold what they add, one row for each key."""
         paths = self.complete_paths()
         rows = self.spark.read.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if len(paths) == 1:
+            return rows.drop("_epoch")
         values = [c for c in rows.columns if c not in self.keys and c != "_epoch"]
         return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
 
@@ -186,7 +188,7 @@ class TermCounts(RecordStream):
     keys = [DOC, "term"]
 
     def count(self, records: DataFrame) -> DataFrame:
-        return W.term_counts(pdf_terms(split_records(records)[0], *self.lists), DOC)
+        return counts_together(split_records(records)[0], lambda accepted: pdf_terms(accepted, *self.lists))
 
     def current(self) -> DataFrame:
         return self.results.total(f"{DOC} string, term string, n bigint")

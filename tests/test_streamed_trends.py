@@ -37,3 +37,19 @@ def test_counts_of_terms_stay_out_of_the_stream_state(spark, sf0001, scratch):
         started.run(SS.read_pdf_stream(spark, f"{scratch}/in", pdf.schema))
         assert os.listdir(f"{scratch}/{job.__name__}/checkpoint-results/commits")
         assert not os.path.exists(f"{scratch}/{job.__name__}/checkpoint-results/state")
+
+
+def test_streamed_counts_of_a_document_lie_together(spark, sf0001, scratch):
+    pdf = read_table(spark, sf0001, "pdf_files")
+    pdf.limit(20).write.parquet(f"{scratch}/in")
+    job = SS.TermCounts(spark, f"{scratch}/job", *(read_table(spark, sf0001, t) for t in ("stop_words", "word_tags")),
+                        Lexicon.from_folder(spark, sf0001))
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        job.run(SS.read_pdf_stream(spark, f"{scratch}/in", pdf.schema))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    rows = spark.read.parquet(*job.results.complete_paths()).select("doc_name", F.input_file_name().alias("file")).distinct().collect()
+    assert len({r.file for r in rows}) > 1
+    assert len(rows) == len({r.doc_name for r in rows})
