@@ -196,3 +196,11 @@ def test_counts_of_a_document_lie_together(spark, tmp_path, monkeypatch):
     assert sorted((str(r.doc_name), r.term, r.n) for r in stored) == sorted(
         [(d, t, 2) for d in small for t in ("graph", "spark", "table")] + [("large", "graph", 18), ("None", "spark", 3)])
     assert len({(r.doc_name, r.file) for r in stored if r.doc_name in small}) == len(small)
+
+
+def test_larger_texts_are_counted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(P, "TEXT_BYTES", 100)
+    records = spark.createDataFrame([(f"d{i}", "graph spark table") for i in range(200)], "doc_name string, text string")
+    counts = P.counts_together(records, lambda r: r.select("doc_name", F.explode(F.split("text", " ")).alias("term")))
+    assert counts.rdd.getNumPartitions() == 34  # 200 texts of 17 bytes
+    assert counts.count() == 600
