@@ -3,6 +3,7 @@
 import math
 import os
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from termweights.functions.pdfparse import extract
 from termweights.operators import weights as W
 from termweights.plans import pipeline as P
 from termweights.plans.pipeline import FeatureRun
-from termweights.sources.pdf import extract_pdf_records, split_records
+from termweights.sources.pdf import RUN, _make_udf, extract_pdf_records, split_records
 from termweights.sources.stage_text import format_stage_lines, parse_stage_lines
 from termweights.sources.tables import Lexicon, read_table
 
@@ -172,6 +173,15 @@ def test_only_valid_bytes_reach_the_parser(spark):
     assert {r.doc_name: r.text for r in got.collect()} == {"a": "3 3", "b": "b'' 0", "c": "None 5"}
 
 
+def test_texts_leave_python_in_small_runs():
+    parsed = []
+    udf = _make_udf(lambda content, length: (parsed.append(length) or content.decode(), None))
+    batch = pa.array([b"text"] * (RUN + 5), pa.binary()), pa.array(range(RUN + 5), pa.int32())
+    texts = udf.func(iter([batch, batch]))
+    assert len(next(texts)) == len(parsed) == RUN  # the rest of the batch has not been parsed yet
+    assert [len(some) for some in texts] == [5, RUN, 5]
+
+
 def test_stage_lines_are_compressed(spark, sf0001, scratch):
     tables = [read_table(spark, sf0001, t) for t in ("pdf_files", "stop_words", "word_tags")]
     run = FeatureRun(spark, scratch)
